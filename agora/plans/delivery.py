@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agora.functions.dates import later_text, parse_time, whole_days
 from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.shares import reviews_per_order
+from agora.operators.versions import latest_order_versions
 from agora.plans.common import is_delivered
 from agora.sources.tables import Tables
 
@@ -136,3 +137,29 @@ def late_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def late_rate_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return late_rate_by_state(t.shop_orders, t.shop_customers)
+
+
+def delivery_days_quantiles_by_state(orders: DataFrame, customers: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per customer state: current delivered orders with valid times, approximate median and 90th percentile days.
+
+    ``percentile_approx`` keeps one mergeable sketch per state, so a state with
+    most of the orders is still aggregated partially on every partition.
+    """
+    kept = (
+        latest_order_versions(orders)
+        .where(is_delivered())
+        .select("customer_id", delivery_days().alias("_days"))
+        .where(F.col("_days").isNotNull())
+        .join(customers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state"), "customer_id")
+    )
+    grouped = kept.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.percentile_approx("_days", [0.5, 0.9], accuracy).alias("_q")
+    )
+    return grouped.select(
+        "state", "order_count", F.col("_q")[0].cast("int").alias("median_days"), F.col("_q")[1].cast("int").alias("p90_days")
+    ).orderBy(F.asc_nulls_last("state"))
+
+
+def delivery_days_quantiles_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery_days_quantiles_by_state(t.shop_orders, t.shop_customers)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.functions.dates import month_start, parse_time, weekday_name, weekday_number
 from agora.functions.numbers import exact_mean
+from agora.functions.numbers import percent_of
 from agora.operators.shares import order_rows, payments_per_order, share_of_total
+from agora.operators.versions import distinct_payments, latest_order_versions
 from agora.plans.common import is_delivered, result_money
 from agora.sources.tables import Tables
 
@@ -164,3 +166,108 @@ def weekday_sales(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def weekday_sales_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return weekday_sales(t.shop_orders, t.order_payments)
+
+
+def _monthly_paid_value(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month of a valid purchase of current orders: the orders' non-NULL payment value (0 if none)."""
+    current = latest_order_versions(orders).select(
+        "order_id", month_start(parse_time(F.col("order_purchase_timestamp"))).alias("order_month")
+    ).where(F.col("order_month").isNotNull())
+    paid = distinct_payments(payments).groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    return (
+        current.join(paid, "order_id", "left")
+        .groupBy("order_month")
+        .agg(result_money(F.coalesce(F.sum("_paid"), F.lit(0))).alias("revenue"))
+    )
+
+
+def monthly_revenue_growth(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid value per purchase month and its change against the previous calendar month.
+
+    The month series is tiny after aggregation, so the ordered window over it
+    is cheap; a gap month leaves ``prev_revenue`` NULL.
+    """
+    monthly = _monthly_paid_value(orders, payments)
+    w = Window.orderBy("order_month")
+    prev_month = F.lag("order_month").over(w)
+    prev = F.when(prev_month == F.add_months(F.col("order_month"), -1), F.lag("revenue").over(w))
+    with_prev = monthly.withColumn("prev_revenue", prev)
+    return with_prev.select(
+        "order_month",
+        "revenue",
+        "prev_revenue",
+        percent_of(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"), scale=2).alias("growth_pct"),
+    ).orderBy("order_month")
+
+
+def monthly_revenue_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return monthly_revenue_growth(t.shop_orders, t.order_payments)
+
+
+def cumulative_monthly_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid value per purchase month and its running total from the first month."""
+    monthly = _monthly_paid_value(orders, payments)
+    running = F.sum("revenue").over(Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.select("order_month", "revenue", result_money(running).alias("cumulative_revenue")).orderBy(
+        "order_month"
+    )
+
+
+def cumulative_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cumulative_monthly_revenue(t.shop_orders, t.order_payments)
+
+
+def installments_profile(payments: DataFrame) -> DataFrame:
+    """Per number of installments on card payments: payments, total value and mean value."""
+    cards = distinct_payments(payments).where(F.col("payment_type") == F.lit("credit_card"))
+    grouped = cards.groupBy("payment_installments").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        result_money(F.sum("payment_value")).alias("total_value"),
+        F.count("payment_value").alias("_valued"),
+    )
+    return grouped.select(
+        "payment_installments",
+        "payment_count",
+        "total_value",
+        exact_mean(F.col("total_value"), F.col("_valued"), total_scale=2).alias("avg_value"),
+    ).orderBy("payment_installments")
+
+
+def installments_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return installments_profile(Tables(spark, root).order_payments)
+
+
+ORDER_VALUE_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
+
+
+def order_value_quantiles(
+    orders: DataFrame, payments: DataFrame, quantiles=ORDER_VALUE_QUANTILES, accuracy: int = 10000
+) -> DataFrame:
+    """Approximate quantiles of paid value per current order with a non-NULL payment.
+
+    ``percentile_approx`` returns values found in the data, within ``1/accuracy``
+    of the requested rank; it runs as a mergeable sketch per partition.
+    """
+    current = latest_order_versions(orders).select("order_id")
+    paid = (
+        distinct_payments(payments)
+        .where(F.col("payment_value").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("payment_value").alias("paid"))
+        .join(current, "order_id", "left_semi")
+    )
+    summary = paid.agg(
+        F.percentile_approx(F.col("paid").cast("double"), list(quantiles), accuracy).alias("_v"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), F.col("_v").alias("value"))
+    return summary.select(F.explode(pairs).alias("_q"), "order_count").select(
+        F.col("_q.quantile").alias("quantile"), F.col("_q.value").alias("value"), "order_count"
+    )
+
+
+def order_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return order_value_quantiles(t.shop_orders, t.order_payments)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agora.functions.numbers import exact_mean
+from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.shares import order_rows, payments_per_order, reviews_per_order
+from agora.operators.versions import distinct_lines, latest_order_versions
 from agora.plans.common import is_delivered, result_money
+from agora.plans.delivery import is_late_text
 from agora.sources.tables import Tables
 
 
@@ -80,3 +82,145 @@ def revenue_by_seller_state(items: DataFrame, sellers: DataFrame, payments: Data
 def revenue_by_seller_state_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return revenue_by_seller_state(t.order_items, t.sellers, t.order_payments, t.shop_orders)
+
+
+def avg_item_price_by_seller(items: DataFrame) -> DataFrame:
+    """Line rows and exact mean line price per seller, over all rows as given."""
+    grouped = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_count"), F.sum("price").alias("_p"))
+    return grouped.select(
+        "seller_id", "item_count", exact_mean(F.col("_p"), F.col("item_count"), total_scale=2).alias("avg_price")
+    ).orderBy("seller_id")
+
+
+def avg_item_price_by_seller_job(spark: SparkSession, root: str) -> DataFrame:
+    return avg_item_price_by_seller(Tables(spark, root).order_items)
+
+
+def seller_scorecard(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller with lines: state, orders, distinct lines, item value, mean review score.
+
+    Each line counts once; each distinct review row of one of the seller's
+    orders counts once for that seller.
+    """
+    lines = distinct_lines(items)
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("line_count"),
+        result_money(F.sum("price")).alias("items_value"),
+    )
+    seller_orders = lines.select("seller_id", "order_id").distinct()
+    scores = (
+        reviews.distinct()
+        .select("order_id", "review_score")
+        .join(seller_orders, "order_id")
+        .groupBy("seller_id")
+        .agg(F.sum("review_score").alias("_s"), F.count("review_score").alias("_n"))
+    )
+    joined = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").join(scores, "seller_id", "left")
+    return joined.select(
+        "seller_id",
+        "seller_state",
+        "order_count",
+        "line_count",
+        "items_value",
+        exact_mean(F.col("_s"), F.col("_n")).alias("avg_score"),
+    ).orderBy("seller_id")
+
+
+def seller_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_scorecard(t.order_items, t.sellers, t.order_reviews)
+
+
+def seller_rank_within_state(items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Sellers ranked by sold item value within their state; ties share a rank, the next is skipped."""
+    values = (
+        distinct_lines(items)
+        .groupBy("seller_id")
+        .agg(result_money(F.sum("price")).alias("items_value"))
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+    )
+    ranked = values.withColumn(
+        "state_rank", F.rank().over(Window.partitionBy("seller_state").orderBy(F.desc_nulls_last("items_value"))).cast("int")
+    )
+    return ranked.select("seller_id", "seller_state", "items_value", "state_rank").orderBy(
+        F.asc_nulls_last("seller_state"), "state_rank", "seller_id"
+    )
+
+
+def seller_rank_within_state_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_rank_within_state(t.order_items, t.sellers)
+
+
+def seller_late_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: current delivered orders with a delivery date and the share delivered late."""
+    delivered = (
+        latest_order_versions(orders)
+        .where(is_delivered() & F.col("order_delivered_customer_date").isNotNull())
+        .select("order_id", is_late_text().alias("_late"))
+    )
+    seller_orders = distinct_lines(items).select("seller_id", "order_id").distinct()
+    grouped = seller_orders.join(delivered, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.count_if("_late").alias("late_count")
+    )
+    return grouped.select(
+        "seller_id", "order_count", "late_count", percent_of(F.col("late_count"), F.col("order_count")).alias("late_pct")
+    ).orderBy("seller_id")
+
+
+def seller_late_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_late_rate(t.order_items, t.shop_orders)
+
+
+def _located_lines(items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct lines of current orders with the seller's and the buyer's state; lines missing either drop."""
+    buyers = latest_order_versions(orders).select("order_id", "customer_id").join(
+        customers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state"), "customer_id"
+    )
+    return (
+        distinct_lines(items)
+        .select("order_id", "seller_id", "price")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .join(buyers, "order_id")
+    )
+
+
+def state_to_state_flows(items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines, orders and item value from each seller state to each customer state."""
+    lines = _located_lines(items, sellers, orders, customers)
+    return (
+        lines.groupBy("seller_state", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            result_money(F.sum("price")).alias("items_value"),
+        )
+        .orderBy(F.desc("line_count"), F.asc_nulls_last("seller_state"), F.asc_nulls_last("customer_state"))
+    )
+
+
+def state_to_state_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return state_to_state_flows(t.order_items, t.sellers, t.shop_orders, t.shop_customers)
+
+
+def same_state_sales_share(items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller state: lines sold and the share bought by customers of the same state."""
+    lines = _located_lines(items, sellers, orders, customers)
+    grouped = lines.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("customer_state") == F.col("seller_state")).alias("same_state_lines"),
+    )
+    return grouped.select(
+        "seller_state",
+        "line_count",
+        "same_state_lines",
+        percent_of(F.col("same_state_lines"), F.col("line_count")).alias("same_state_pct"),
+    ).orderBy(F.desc("line_count"), F.asc_nulls_last("seller_state"))
+
+
+def same_state_sales_share_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return same_state_sales_share(t.order_items, t.sellers, t.shop_orders, t.shop_customers)

@@ -1,0 +1,78 @@
+"""Curated tables kept as numbered, immutable snapshots.
+
+A curated table lives in one folder; each commit writes a complete new
+snapshot ``v=<number>`` next to the old ones and Spark's ``_SUCCESS`` marker
+completes it.  Readers take the highest complete snapshot, so a failed write
+is never seen, and rewriting the same snapshot number from the same input is
+idempotent.  That is what upserts need without a table format on the
+classpath: merge the previous snapshot with a batch and commit the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from agora.workspace import list_names, path_exists
+
+_PREFIX = "v="
+
+
+class SnapshotTable:
+    """A folder of snapshots ``v=000000001``, ``v=000000002``, ..."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version:09d}"
+
+    def versions(self) -> list[int]:
+        """Complete snapshot numbers, oldest first."""
+        found = []
+        for name in list_names(self.spark, self.path):
+            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        eligible = [v for v in self.versions() if below is None or v < below]
+        return eligible[-1] if eligible else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The given snapshot, or the latest complete one; None when the table is empty."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._folder(version))
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as snapshot ``version`` (replacing a partial or earlier attempt) and read it back."""
+        folder = self._folder(version)
+        df.write.mode("overwrite").parquet(folder)
+        return self.spark.read.parquet(folder)
+
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
+        """Commit ``merge(previous ∪ batch)`` as the next snapshot (or as ``version``).
+
+        ``merge`` reduces rows to one per key and must be idempotent, so
+        re-committing the same batch changes nothing.
+        """
+        if version is None:
+            last = self.latest_version()
+            version = 1 if last is None else last + 1
+        previous = self.read(self.latest_version(below=version))
+        rows = batch if previous is None else previous.unionByName(batch)
+        return self.commit(merge(rows), version)
+
+    def replace_keys(self, updates: DataFrame, keys: list[str], version: int) -> DataFrame:
+        """Commit the previous snapshot with the rows of ``updates`` replacing those with equal ``keys``."""
+        previous = self.read(self.latest_version(below=version))
+        if previous is None:
+            rows = updates
+        else:
+            kept = previous.join(updates.select(*keys), [previous[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
+            rows = kept.unionByName(updates)
+        return self.commit(rows, version)
