@@ -1,0 +1,231 @@
+-- Rows of each of the fifteen report analyses.
+SELECT 'order_status_mix' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH g AS (
+  SELECT order_status AS status, count(*)::BIGINT AS order_count FROM shop_orders GROUP BY order_status
+), t AS (SELECT status, order_count, sum(order_count) OVER () AS total FROM g)
+SELECT status, order_count,
+  CAST(CAST((20000 * order_count::HUGEINT + total) // (2 * total) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS order_pct
+FROM t
+)
+UNION ALL
+SELECT 'late_delivery_summary' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH k AS (
+  SELECT order_delivered_customer_date > order_estimated_delivery_date AS late
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+), c AS (
+  SELECT count(*) FILTER (WHERE late)::BIGINT AS late_count,
+         count(*) FILTER (WHERE NOT late)::BIGINT AS on_time_count,
+         count(*)::BIGINT AS order_count
+  FROM k
+)
+SELECT late_count, on_time_count, order_count,
+  CAST(CAST((20000 * late_count::HUGEINT + order_count) // NULLIF(2 * order_count, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS late_pct
+FROM c
+)
+UNION ALL
+SELECT 'revenue_by_customer_state' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT c.customer_state AS state, o.order_id, CAST(p.payment_value AS DECIMAL(12,2)) AS v
+  FROM shop_orders o
+  JOIN shop_customers c ON o.customer_id = c.customer_id
+  JOIN order_payments p ON p.order_id = o.order_id
+  WHERE o.order_status = 'delivered'
+), g AS (
+  SELECT state, count(DISTINCT order_id)::BIGINT AS order_count, CAST(sum(v) AS DECIMAL(22,2)) AS revenue
+  FROM j GROUP BY state
+)
+SELECT state, order_count, revenue,
+  CAST(CAST((2 * CAST(revenue * 100 AS HUGEINT) + order_count) // (2 * order_count) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_order_value
+FROM g
+)
+UNION ALL
+SELECT 'monthly_order_volume' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM shop_orders
+)
+SELECT CAST(date_trunc('month', ts) AS DATE) AS order_month, count(*)::BIGINT AS order_count
+FROM t WHERE ts IS NOT NULL GROUP BY 1
+)
+UNION ALL
+SELECT 'top_categories_by_revenue' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT pr.product_category_name AS category, i.order_id,
+         CAST(i.price AS DECIMAL(12,2)) AS price, CAST(p.payment_value AS DECIMAL(12,2)) AS v
+  FROM order_items i
+  JOIN products pr ON i.product_id = pr.product_id
+  JOIN order_payments p ON p.order_id = i.order_id
+  JOIN shop_orders o ON o.order_id = i.order_id
+  WHERE o.order_status = 'delivered' AND pr.product_category_name IS NOT NULL
+), g AS (
+  SELECT category, count(DISTINCT order_id)::BIGINT AS order_count, CAST(sum(v) AS DECIMAL(22,2)) AS revenue,
+         sum(price) AS ps, count(price) AS pn
+  FROM j GROUP BY category
+)
+SELECT category, order_count, revenue,
+  CAST(CAST((2 * CAST(ps * 100 AS HUGEINT) + pn) // (2 * pn) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_item_price
+FROM g ORDER BY revenue DESC NULLS FIRST, category ASC LIMIT 10
+)
+UNION ALL
+SELECT 'category_review_scores' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT pr.product_category_name AS category, r.review_id, r.review_score
+  FROM order_reviews r
+  JOIN shop_orders o ON o.order_id = r.order_id
+  JOIN order_items i ON i.order_id = r.order_id
+  JOIN products pr ON pr.product_id = i.product_id
+  WHERE pr.product_category_name IS NOT NULL
+), g AS (
+  SELECT category, sum(review_score)::HUGEINT AS s, count(review_score) AS n, count(review_id)::BIGINT AS review_count
+  FROM j GROUP BY category
+)
+SELECT category,
+  CAST(CAST((200 * s + n) // NULLIF(2 * n, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_score,
+  review_count
+FROM g WHERE review_count >= 50
+)
+UNION ALL
+SELECT 'top_sellers_with_scores' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT i.seller_id, i.order_id, CAST(p.payment_value AS DECIMAL(12,2)) AS v, r.review_score
+  FROM order_items i
+  JOIN order_payments p ON p.order_id = i.order_id
+  JOIN shop_orders o ON o.order_id = i.order_id
+  LEFT JOIN order_reviews r ON r.order_id = i.order_id
+  WHERE o.order_status = 'delivered'
+), g AS (
+  SELECT seller_id, count(DISTINCT order_id)::BIGINT AS order_count, CAST(sum(v) AS DECIMAL(22,2)) AS revenue,
+         sum(review_score)::HUGEINT AS s, count(review_score) AS n
+  FROM j GROUP BY seller_id
+)
+SELECT seller_id, order_count, revenue,
+  CAST(CAST((200 * s + n) // NULLIF(2 * n, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_score
+FROM g ORDER BY revenue DESC NULLS FIRST, seller_id ASC LIMIT 5
+)
+UNION ALL
+SELECT 'payment_method_mix' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH g AS (
+  SELECT payment_type, count(*)::BIGINT AS payment_count,
+         CAST(sum(CAST(payment_value AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS revenue,
+         count(DISTINCT order_id) AS orders
+  FROM order_payments GROUP BY payment_type
+), t AS (SELECT *, CAST(sum(revenue) OVER () * 100 AS HUGEINT) AS total_cents FROM g)
+SELECT payment_type, payment_count, revenue,
+  CAST(CAST((2 * CAST(revenue * 100 AS HUGEINT) + orders) // (2 * orders) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_order_value,
+  CAST(CAST((20000 * CAST(revenue * 100 AS HUGEINT) + total_cents) // NULLIF(2 * total_cents, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS revenue_pct
+FROM t
+)
+UNION ALL
+SELECT 'delivery_time_by_state' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH o AS (
+  SELECT customer_id,
+    CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS bought,
+    CASE WHEN regexp_full_match(order_delivered_customer_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS arrived
+  FROM shop_orders WHERE order_status = 'delivered'
+), j AS (
+  SELECT c.customer_state AS state, date_sub('day', bought, arrived) AS days
+  FROM o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE bought IS NOT NULL AND arrived IS NOT NULL
+), g AS (SELECT state, sum(days)::HUGEINT AS s, count(*)::BIGINT AS order_count FROM j GROUP BY state)
+SELECT state,
+  CAST(CAST(sign(s) * ((20 * abs(s) + order_count) // (2 * order_count)) AS DECIMAL(20,0)) * 0.1 AS DECIMAL(22,1)) AS avg_delivery_days,
+  order_count
+FROM g
+)
+UNION ALL
+SELECT 'score_by_delivery_band' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH o AS (
+  SELECT order_id,
+    CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS bought,
+    CASE WHEN regexp_full_match(order_delivered_customer_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS arrived
+  FROM shop_orders WHERE order_status = 'delivered'
+), j AS (
+  SELECT date_sub('day', bought, arrived) AS days, r.review_score
+  FROM o JOIN order_reviews r ON r.order_id = o.order_id
+  WHERE bought IS NOT NULL AND arrived IS NOT NULL
+), b AS (
+  SELECT CASE WHEN days <= 7 THEN '01 - up to 7 days' WHEN days <= 14 THEN '02 - 8 to 14 days'
+              WHEN days <= 20 THEN '03 - 15 to 20 days' ELSE '04 - over 20 days' END AS delivery_band,
+         review_score
+  FROM j
+), g AS (SELECT delivery_band, sum(review_score)::HUGEINT AS s, count(review_score) AS n, count(*)::BIGINT AS review_count FROM b GROUP BY 1)
+SELECT delivery_band,
+  CAST(CAST((200 * s + n) // NULLIF(2 * n, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_score,
+  review_count
+FROM g
+)
+UNION ALL
+SELECT 'basket_size_profile' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT i.order_id, i.order_item_id, CAST(p.payment_value AS DECIMAL(12,2)) AS v
+  FROM order_items i JOIN order_payments p ON p.order_id = i.order_id
+), per_order AS (
+  SELECT order_id, count(order_item_id)::BIGINT AS item_count, sum(v) AS value FROM j GROUP BY order_id
+), g AS (
+  SELECT item_count, count(*)::BIGINT AS order_count, CAST(sum(value) * 100 AS HUGEINT) AS cents, count(value) AS n
+  FROM per_order GROUP BY item_count
+)
+SELECT item_count, order_count,
+  CAST(CAST((2 * cents + n) // NULLIF(2 * n, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS avg_order_value
+FROM g
+)
+UNION ALL
+SELECT 'purchase_frequency' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH per_person AS (
+  SELECT c.customer_unique_id, count(DISTINCT o.order_id)::BIGINT AS n
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  GROUP BY c.customer_unique_id
+), g AS (SELECT n AS orders_per_customer, count(*)::BIGINT AS customer_count FROM per_person GROUP BY n),
+t AS (SELECT *, sum(customer_count) OVER () AS total FROM g)
+SELECT orders_per_customer, customer_count,
+  CAST(CAST((20000 * customer_count::HUGEINT + total) // (2 * total) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS customer_pct
+FROM t
+)
+UNION ALL
+SELECT 'late_rate_by_state' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT c.customer_state AS state, o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+), g AS (SELECT state, count(*)::BIGINT AS order_count, count(*) FILTER (WHERE late)::BIGINT AS late_count FROM j GROUP BY state)
+SELECT state, order_count, late_count,
+  CAST(CAST((20000 * late_count::HUGEINT + order_count) // NULLIF(2 * order_count, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS late_pct
+FROM g
+)
+UNION ALL
+SELECT 'weekday_sales' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH o AS (
+  SELECT order_id,
+    CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM shop_orders
+)
+SELECT rpad(dayname(ts), 9, ' ') AS weekday_name, CAST(dayofweek(ts) AS INTEGER) AS weekday_number,
+       count(*)::BIGINT AS payment_count, CAST(sum(CAST(p.payment_value AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS revenue
+FROM o JOIN order_payments p ON p.order_id = o.order_id
+WHERE ts IS NOT NULL
+GROUP BY 1, 2
+)
+UNION ALL
+SELECT 'revenue_by_seller_state' AS analysis, count(*)::BIGINT AS row_count FROM (
+WITH j AS (
+  SELECT s.seller_state, i.seller_id, CAST(p.payment_value AS DECIMAL(12,2)) AS v
+  FROM order_items i
+  JOIN sellers s ON s.seller_id = i.seller_id
+  JOIN order_payments p ON p.order_id = i.order_id
+  JOIN shop_orders o ON o.order_id = i.order_id
+  WHERE o.order_status = 'delivered'
+), g AS (
+  SELECT seller_state, count(DISTINCT seller_id)::BIGINT AS seller_count, CAST(sum(v) AS DECIMAL(22,2)) AS revenue
+  FROM j GROUP BY seller_state
+)
+SELECT seller_state, seller_count, revenue,
+  CAST(CAST((2 * CAST(revenue * 100 AS HUGEINT) + seller_count) // NULLIF(2 * seller_count, 0) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS revenue_per_seller
+FROM g
+)

@@ -134,16 +134,25 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazily loaded extracts under one root; ``tables.shop_orders`` reads on first use."""
+    """Lazily loaded extracts under one root; ``tables.shop_orders`` reads on first use.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``files`` pins each table to an explicit list of files (a snapshot), so
+    every analysis of a run reads the same input even if new files land.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, files: dict[str, list[str]] | None = None):
         self._spark = spark
         self._root = root
+        self._files = files
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load_table(self._spark, self._root, name)
+            if self._files is None:
+                self._cache[name] = load_table(self._spark, self._root, name)
+            else:
+                raw = self._spark.read.schema(SCHEMAS[name]).parquet(*self._files[name])
+                self._cache[name] = with_money(raw, name)
         return self._cache[name]
