@@ -1,0 +1,33 @@
+"""Upserts give the same table for any batch split and are idempotent on rerun."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from agora.operators.versions import latest_order_versions
+from agora.plans.orders import upsert_latest_orders
+from agora.plans.reviews import latest_reviews, upsert_latest_reviews
+from agora.sources.tables import read_table
+from tests.oracle import assert_same_rows
+
+
+def test_orders_upsert_in_batches(spark, data_dir, scratch_dir):
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    table = os.path.join(scratch_dir, "orders")
+    late_first = orders.where(F.col("order_id") % 3 == 0)
+    rest = orders.where(F.col("order_id") % 3 != 0)
+    upsert_latest_orders(spark, rest, table)
+    upsert_latest_orders(spark, late_first, table)
+    again = upsert_latest_orders(spark, late_first, table)
+    assert_same_rows(again.collect(), latest_order_versions(orders).collect())
+
+
+def test_reviews_upsert_in_batches(spark, data_dir, scratch_dir):
+    reviews = read_table(spark, f"{data_dir}/odd", "order_reviews")
+    table = os.path.join(scratch_dir, "reviews")
+    for part in range(3):
+        upsert_latest_reviews(spark, reviews.where(F.abs(F.col("review_id")) % 3 == part), table)
+    again = upsert_latest_reviews(spark, reviews.where(F.abs(F.col("review_id")) % 3 == 0), table)
+    assert_same_rows(again.collect(), latest_reviews(reviews).collect())
