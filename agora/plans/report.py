@@ -74,18 +74,25 @@ def snapshot_manifest(spark: SparkSession, root: str, out: str) -> dict[str, lis
     return {name: [f["path"] for f in files] for name, files in manifest.items()}
 
 
-def marketplace_report_run(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Run (or finish) the report into ``out``; returns ``(analysis, row_count)`` per analysis."""
+def marketplace_report_run(spark: SparkSession, root: str, out: str, only: list[str] | None = None) -> DataFrame:
+    """Run (or finish) the report into ``out``; returns ``(analysis, row_count)`` per analysis.
+
+    ``only`` limits this call to some analyses (as a run stopped part-way
+    would have done); a later call without it finishes the rest.
+    """
     files = snapshot_manifest(spark, root, out)
     files.update({name: [table_path(root, name)] for name in SCHEMAS if name not in files})
     tables = Tables(spark, root, files)
     for name, analysis in REPORT_ANALYSES.items():
+        if only is not None and name not in only:
+            continue
         folder = f"{out}/{name}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
             analysis(tables).write.mode("overwrite").parquet(folder)
     counts = [
         spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"))
         for name in REPORT_ANALYSES
+        if only is None or name in only
     ]
     return reduce(DataFrame.unionByName, counts)
 
