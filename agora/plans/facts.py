@@ -17,7 +17,10 @@ from agora.plans.common import result_money
 from agora.plans.delivery import is_late_text
 from agora.sources.tables import Tables
 
-ZERO_MONEY = F.lit(0).cast("decimal(22,2)")
+
+
+def _zero_money():
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def order_facts(
@@ -58,10 +61,10 @@ def order_facts(
         bought.alias("purchased_at"),
         arrived.alias("delivered_at"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-        F.coalesce("items_value", ZERO_MONEY).alias("items_value"),
-        F.coalesce("freight_value", ZERO_MONEY).alias("freight_value"),
+        F.coalesce("items_value", _zero_money()).alias("items_value"),
+        F.coalesce("freight_value", _zero_money()).alias("freight_value"),
         F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"),
-        F.coalesce("paid_value", ZERO_MONEY).alias("paid_value"),
+        F.coalesce("paid_value", _zero_money()).alias("paid_value"),
         F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
         exact_mean(F.col("_s"), F.col("_n")).alias("avg_score"),
         is_late_text().alias("is_late"),
