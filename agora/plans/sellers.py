@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.numbers import exact_mean, percent_of
+from agora.operators.ranking import rank_within_group
 from agora.operators.shares import order_rows, payments_per_order, reviews_per_order
 from agora.operators.versions import distinct_lines, latest_order_versions
 from agora.plans.common import is_delivered, result_money
@@ -133,16 +134,18 @@ def seller_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_rank_within_state(items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Sellers ranked by sold item value within their state; ties share a rank, the next is skipped."""
+    """Sellers ranked by sold item value within their state; ties share a rank, the next is skipped.
+
+    The rank is range-partitioned (see :mod:`agora.operators.ranking`), so a
+    state holding most sellers is still ranked across many tasks.
+    """
     values = (
         distinct_lines(items)
         .groupBy("seller_id")
         .agg(result_money(F.sum("price")).alias("items_value"))
         .join(sellers.select("seller_id", "seller_state"), "seller_id")
     )
-    ranked = values.withColumn(
-        "state_rank", F.rank().over(Window.partitionBy("seller_state").orderBy(F.desc_nulls_last("items_value"))).cast("int")
-    )
+    ranked = rank_within_group(values, "seller_state", "items_value", "state_rank")
     return ranked.select("seller_id", "seller_state", "items_value", "state_rank").orderBy(
         F.asc_nulls_last("seller_state"), "state_rank", "seller_id"
     )
