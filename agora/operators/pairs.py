@@ -1,40 +1,155 @@
-"""Pairs of products bought in the same order.
+"""Pairs of products bought in the same order, without listing the pairs of large orders.
 
-The pair count is a self-join of (order, product) on the order.  Two steps
-keep it output-sensitive:
+A pair's count is the number of orders holding both products.  Listing each
+order's pairs costs the square of its size, so one order holding a large share
+of all lines would dominate the whole job.  Orders are therefore split by their
+number of distinct products:
 
-1. Each (order, product) is kept once, and products found in fewer than
-   ``min_orders`` orders are dropped first: a pair can never be more frequent
-   than either of its products (the Apriori rule), so this loses no pair.
-2. Orders left with a single product cannot form a pair and are dropped.
+- *Small orders* (at most ``large_order`` products) list their pairs through a
+  self-join on the order.  This costs at most ``large_order`` times their
+  lines.
+- *Large orders* never list pairs.  Every product in one carries a
+  *signature*: the sorted ids of the large orders holding it.  Two products
+  share exactly ``size(array_intersect(sig_a, sig_b))`` large orders.  A pair
+  found in a small order adds that number to its small-order count.  A pair
+  found in no small order lives only in large orders: products with equal
+  signatures form a group, and only group pairs whose signatures share enough
+  large orders are expanded into product pairs, each of which then meets the
+  threshold, so nothing is listed that is not part of the result.
 
-A very large order still yields all its pairs, since they are part of the
-result; adaptive execution splits a skewed join partition across tasks.
+There are at most (lines / ``large_order``) large orders, so signatures are
+short, and with few large orders there are few distinct signatures.  Products
+in fewer than ``min_orders`` orders are dropped first: a pair is never more
+frequent than either of its products (the Apriori rule), so this loses no pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Orders with more distinct products than this never list their pairs.
+LARGE_ORDER_PRODUCTS = 1000
+
 
 def order_products(items: DataFrame) -> DataFrame:
     """Distinct ``(order_id, product_id)`` of the lines."""
     return items.select("order_id", "product_id").distinct()
 
 
-def copurchase_pairs(items: DataFrame, min_orders: int = 1) -> DataFrame:
-    """``product_a < product_b`` with ``orders_together`` >= ``min_orders``."""
-    baskets = order_products(items)
+def baskets(items: DataFrame, min_orders: int = 1) -> DataFrame:
+    """``(order_id, product_id, basket_size)`` for orders with two or more products.
+
+    With ``min_orders`` > 1, products in fewer orders are removed first and the
+    basket sizes count what is left.
+    """
+    kept = order_products(items)
     if min_orders > 1:
         frequent = (
-            baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders).select("product_id")
+            kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders).select("product_id")
         )
-        baskets = baskets.join(frequent, "product_id", "left_semi")
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("order_id")
-    baskets = baskets.join(sizes, "order_id", "left_semi")
-    left = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    right = baskets.select("order_id", F.col("product_id").alias("product_b"))
+        kept = kept.join(frequent, "product_id", "left_semi")
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size")).where(F.col("basket_size") > 1)
+    return kept.join(sizes, "order_id")
+
+
+def small_order_pairs(basket_rows: DataFrame, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
+    """``(product_a < product_b, small_orders)``: pairs listed from orders of at most ``large_order`` products."""
+    small = basket_rows.where(F.col("basket_size") <= large_order)
+    left = small.select("order_id", F.col("product_id").alias("product_a"))
+    right = small.select("order_id", F.col("product_id").alias("product_b"))
     pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    return counted.where(F.col("orders_together") >= min_orders)
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("small_orders"))
+
+
+def large_order_signatures(basket_rows: DataFrame, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
+    """``(product_id, signature)``: the sorted large orders holding each product found in one."""
+    large = basket_rows.where(F.col("basket_size") > large_order)
+    return large.groupBy("product_id").agg(F.array_sort(F.collect_set("order_id")).alias("signature"))
+
+
+def shared_orders(sig_a: Column, sig_b: Column) -> Column:
+    """Large orders two signatures share; 0 when either product is in none."""
+    return F.when(sig_a.isNull() | sig_b.isNull(), F.lit(0)).otherwise(F.size(F.array_intersect(sig_a, sig_b)))
+
+
+def signature_pairs(signatures: DataFrame, min_shared: int = 1) -> DataFrame:
+    """``(sig_1 <= sig_2, shared, members_1, members_2)`` for signatures sharing ``min_shared`` or more large orders.
+
+    ``members`` counts the products holding a signature.
+    """
+    groups = signatures.groupBy("signature").agg(F.count(F.lit(1)).alias("members"))
+    spread = groups.select("signature", F.explode("signature").alias("_large"))
+    one = spread.select(F.col("signature").alias("sig_1"), "_large")
+    two = spread.select(F.col("signature").alias("sig_2"), "_large")
+    met = one.join(two, "_large").where(F.col("sig_1") <= F.col("sig_2")).select("sig_1", "sig_2").distinct()
+    met = met.withColumn("shared", F.size(F.array_intersect("sig_1", "sig_2"))).where(F.col("shared") >= min_shared)
+    return met.join(groups.select(F.col("signature").alias("sig_1"), F.col("members").alias("members_1")), "sig_1").join(
+        groups.select(F.col("signature").alias("sig_2"), F.col("members").alias("members_2")), "sig_2"
+    )
+
+
+def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``pairs`` plus ``large_orders``: the large orders holding both products."""
+    sig_a = signatures.select(F.col("product_id").alias("product_a"), F.col("signature").alias("_sig_a"))
+    sig_b = signatures.select(F.col("product_id").alias("product_b"), F.col("signature").alias("_sig_b"))
+    joined = pairs.join(sig_a, "product_a", "left").join(sig_b, "product_b", "left")
+    return joined.withColumn("large_orders", shared_orders(F.col("_sig_a"), F.col("_sig_b"))).drop("_sig_a", "_sig_b")
+
+
+def copurchase_pairs(items: DataFrame, min_orders: int = 1, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
+    """``(product_a < product_b, orders_together)`` with ``orders_together`` >= ``min_orders``."""
+    rows = baskets(items, min_orders)
+    small = small_order_pairs(rows, large_order)
+    signatures = large_order_signatures(rows, large_order)
+    found = _with_signatures(small, signatures).select(
+        "product_a", "product_b", (F.col("small_orders") + F.col("large_orders")).alias("orders_together")
+    )
+    products = signatures.select("product_id", "signature")
+    one = products.select(F.col("product_id").alias("_p1"), F.col("signature").alias("sig_1"))
+    two = products.select(F.col("product_id").alias("_p2"), F.col("signature").alias("sig_2"))
+    groups = signature_pairs(signatures, max(min_orders, 1)).select("sig_1", "sig_2", "shared")
+    expanded = (
+        groups.join(one, "sig_1")
+        .join(two, "sig_2")
+        .where((F.col("sig_1") < F.col("sig_2")) | (F.col("_p1") < F.col("_p2")))
+        .select(
+            F.least("_p1", "_p2").alias("product_a"),
+            F.greatest("_p1", "_p2").alias("product_b"),
+            F.col("shared").alias("orders_together"),
+        )
+    )
+    large_only = expanded.join(small.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
+    return found.unionByName(large_only).where(F.col("orders_together") >= min_orders)
+
+
+def copurchase_degrees(items: DataFrame, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
+    """``(product_id, degree)``: distinct other products sharing an order, for products with any.
+
+    Neighbours through large orders are counted per signature: every product
+    whose signature meets the product's own, less the product itself.  Small
+    order neighbours are added only when they share no large order, so no
+    neighbour is counted twice and no large order's pairs are listed.
+    """
+    rows = baskets(items)
+    nodes = rows.select("product_id").distinct()
+    signatures = large_order_signatures(rows, large_order)
+    small = _with_signatures(small_order_pairs(rows, large_order), signatures).where(F.col("large_orders") == 0)
+    outside = (
+        small.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_outside"))
+    )
+    met = signature_pairs(signatures)
+    reach = (
+        met.select(F.col("sig_1").alias("signature"), F.col("members_2").alias("_m"))
+        .unionByName(met.where(F.col("sig_1") != F.col("sig_2")).select(F.col("sig_2").alias("signature"), F.col("members_1").alias("_m")))
+        .groupBy("signature")
+        .agg(F.sum("_m").alias("_reach"))
+    )
+    inside = signatures.join(reach, "signature").select("product_id", (F.col("_reach") - 1).alias("_inside"))
+    return (
+        nodes.join(inside, "product_id", "left")
+        .join(outside, "product_id", "left")
+        .select("product_id", (F.coalesce("_inside", F.lit(0)) + F.coalesce("_outside", F.lit(0))).alias("degree"))
+    )

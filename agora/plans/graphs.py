@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators.graph import min_label_components, weighted_pagerank
-from agora.operators.pairs import copurchase_pairs
+from agora.operators.graph import group_pagerank, min_label_components
+from agora.operators.pairs import copurchase_degrees, order_products
 from agora.sources.tables import Tables
 
 
@@ -14,13 +14,13 @@ def copurchase_product_rank(items: DataFrame, damping: float = 0.85) -> DataFram
     """Weighted PageRank of products on the graph of products bought together.
 
     Edge weight is the number of distinct orders holding both products; nodes
-    are products sharing an order with another product.
+    are products sharing an order with another product.  The rank is iterated
+    on the order-product memberships and the degree counted from signatures
+    of large orders, so no order's product pairs are ever listed.
     """
-    edges = copurchase_pairs(items).select(
-        F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("orders_together").alias("weight")
-    )
-    ranked = weighted_pagerank(edges, damping)
-    return ranked.select(F.col("node").alias("product_id"), "rank_value", "degree").orderBy(F.desc("rank_value"), "product_id")
+    memberships = order_products(items).select(F.col("order_id").alias("group"), F.col("product_id").alias("node"))
+    ranked = group_pagerank(memberships, damping).select(F.col("node").alias("product_id"), "rank_value")
+    return ranked.join(copurchase_degrees(items), "product_id").orderBy(F.desc("rank_value"), "product_id")
 
 
 def copurchase_product_rank_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from agora.operators.graph import min_label_components, weighted_pagerank
-from agora.operators.pairs import copurchase_pairs
-from agora.plans.graphs import seller_customer_components
+from agora.operators.graph import group_pagerank, min_label_components, weighted_pagerank
+from agora.operators.pairs import copurchase_degrees, copurchase_pairs
+from agora.plans.graphs import copurchase_product_rank, seller_customer_components
 from agora.sources.tables import Tables
 from tests.fixtures import frame
 
@@ -64,6 +68,69 @@ def test_copurchase_pairs_brute_force(spark, data_dir):
     assert got == expected
 
 
+def _made_up_baskets(spark):
+    # Made-up orders of 1 to 12 lines over 25 products, some lines repeated.
+    rnd = random.Random(7)
+    rows = []
+    for order in range(60):
+        for line, product in enumerate(rnd.randint(1, 25) for _ in range(rnd.choice([1, 2, 2, 3, 3, 4, 6, 9, 12]))):
+            rows.append((order, line, product))
+            if rnd.random() < 0.1:
+                rows.append((order, line, product))
+    baskets = {}
+    for order, _, product in rows:
+        baskets.setdefault(order, set()).add(product)
+    counts = {}
+    for products in baskets.values():
+        for pair in itertools.combinations(sorted(products), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    items = spark.createDataFrame(rows, "order_id long, order_item_id int, product_id long")
+    return items, counts
+
+
+@pytest.mark.parametrize("large_order", [2, 3, 5, 1000])
+def test_pairs_of_large_orders_brute_force(spark, large_order):
+    items, counts = _made_up_baskets(spark)
+    for min_orders in (1, 2, 3):
+        got = {(r.product_a, r.product_b): r.orders_together for r in copurchase_pairs(items, min_orders, large_order).collect()}
+        assert got == {k: v for k, v in counts.items() if v >= min_orders}
+
+
+@pytest.mark.parametrize("large_order", [2, 4, 1000])
+def test_degrees_brute_force(spark, large_order):
+    items, counts = _made_up_baskets(spark)
+    neighbours = {}
+    for a, b in counts:
+        neighbours.setdefault(a, set()).add(b)
+        neighbours.setdefault(b, set()).add(a)
+    got = {r.product_id: r.degree for r in copurchase_degrees(items, large_order).collect()}
+    assert got == {k: len(v) for k, v in neighbours.items()}
+
+
+@pytest.mark.parametrize("chunk", [2, 1000])
+def test_group_pagerank_equals_edge_pagerank(spark, chunk):
+    items, counts = _made_up_baskets(spark)
+    memberships = items.select(F.col("order_id").alias("group"), F.col("product_id").alias("node")).distinct()
+    got = {r.node: r.rank_value for r in group_pagerank(memberships, chunk=chunk).collect()}
+    exact = _exact_pagerank([(a, b, w) for (a, b), w in counts.items()])
+    assert set(got) == set(exact)
+    assert max(abs(got[k] - v) / v for k, v in exact.items()) <= 1e-4
+
+
+def test_copurchase_rank_on_odd_rows(spark, data_dir):
+    items = Tables(spark, f"{data_dir}/odd").order_items
+    edges = [(r.product_a, r.product_b, r.orders_together) for r in copurchase_pairs(items).collect()]
+    exact = _exact_pagerank(edges)
+    degree = {}
+    for a, b, _ in edges:
+        degree[a] = degree.get(a, 0) + 1
+        degree[b] = degree.get(b, 0) + 1
+    got = {r.product_id: (r.rank_value, r.degree) for r in copurchase_product_rank(items).collect()}
+    assert set(got) == set(exact)
+    assert max(abs(got[k][0] - v) / v for k, v in exact.items()) <= 1e-4
+    assert {k: d for k, (_, d) in got.items()} == degree
+
+
 def _union_find(links):
     parent = {}
 
