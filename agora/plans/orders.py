@@ -136,7 +136,7 @@ def upsert_latest_orders(spark: SparkSession, batch: DataFrame, table_path: str)
 
     Re-running with the same batch commits an identical snapshot.
     """
-    return SnapshotTable(spark, table_path).upsert(batch, latest_order_versions)
+    return SnapshotTable(spark, table_path, ["order_id"]).upsert(batch, latest_order_versions)
 
 
 def orders_latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:

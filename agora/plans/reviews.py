@@ -90,7 +90,7 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
 
 def upsert_latest_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
     """Merge a batch of review rows into the curated reviews table keyed by review and order."""
-    return SnapshotTable(spark, table_path).upsert(batch.select(*REVIEW_COLUMNS), latest_reviews)
+    return SnapshotTable(spark, table_path, ["review_id", "order_id"]).upsert(batch.select(*REVIEW_COLUMNS), latest_reviews)
 
 
 def reviews_upsert_job(spark: SparkSession, root: str) -> DataFrame:

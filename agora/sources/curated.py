@@ -1,78 +1,182 @@
-"""Curated tables kept as numbered, immutable snapshots.
-
-A curated table lives in one folder; each commit writes a complete new
-snapshot ``v=<number>`` next to the old ones and Spark's ``_SUCCESS`` marker
-completes it.  Readers take the highest complete snapshot, so a failed write
-is never seen, and rewriting the same snapshot number from the same input is
-idempotent.  That is what upserts need without a table format on the
-classpath: merge the previous snapshot with a batch and commit the result.
+"""Curated tables kept as numbered, immutable, hash-bucketed snapshots.
+
+A curated table lives in one folder.  Its rows are spread over a fixed number
+of buckets by a hash of the table's key, so every key lives in exactly one
+bucket.  Commit ``n`` writes a folder ``v=<n>`` holding only the buckets that
+the commit changed (``_bucket=<b>`` sub-folders, one file per bucket), then a
+small manifest ``_manifest-v=<n>.json`` naming, for every bucket, the
+snapshot folder that holds its current rows.  A snapshot is complete once its
+manifest exists, so a failed write is never seen, and rewriting the same
+snapshot number from the same input is idempotent.
+
+An upsert therefore reads and rewrites only the buckets its batch touches:
+a small batch against a large table costs the batch, not the table.  The
+manifest has one entry per bucket, so its size is bounded by the bucket count
+and never by the data.  Older snapshot folders stay readable for time travel;
+removing superseded ones is left to the table's owner.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agora.workspace import list_names, path_exists
+from agora.workspace import list_names, read_text, write_text
 
 _PREFIX = "v="
+_MANIFEST = "_manifest-v="
+_BUCKET = "_bucket"
+
+# Bucket count chosen when a table is created without one: Spark's size
+# estimate of the first batch over the target bucket size, within the bounds.
+# Each commit rewrites whole buckets, so more buckets make small upserts
+# cheaper and the manifest (one entry per bucket) larger.
+TARGET_BUCKET_BYTES = 128 * 1024 * 1024
+MIN_BUCKETS = 16
+MAX_BUCKETS = 4096
+# Used when the first batch has no size estimate (a stream's micro-batch).
+UNKNOWN_SIZE_BUCKETS = 256
 
 
 class SnapshotTable:
-    """A folder of snapshots ``v=000000001``, ``v=000000002``, ..."""
+    """A folder of bucketed snapshots ``v=000000001``, ``v=000000002``, ... keyed by ``keys``.
+
+    ``buckets`` fixes the bucket count of a new table; an existing table keeps
+    the count recorded in its manifests.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keys = list(keys or [])
+        self.buckets = buckets
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:09d}"
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/{_MANIFEST}{version:09d}.json"
+
+    def bucket_of(self) -> Column:
+        """The bucket of a row, from its key columns."""
+        if not self.keys:
+            raise ValueError("a table written to needs its key columns")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
     def versions(self) -> list[int]:
         """Complete snapshot numbers, oldest first."""
         found = []
         for name in list_names(self.spark, self.path):
-            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(name[len(_PREFIX):]))
+            if name.startswith(_MANIFEST) and name.endswith(".json"):
+                found.append(int(name[len(_MANIFEST) : -len(".json")]))
         return sorted(found)
 
     def latest_version(self, below: int | None = None) -> int | None:
         eligible = [v for v in self.versions() if below is None or v < below]
         return eligible[-1] if eligible else None
 
+    def _read_manifest(self, version: int | None) -> dict:
+        if version is None:
+            return {"bucket_count": None, "buckets": {}}
+        return json.loads(read_text(self.spark, self._manifest_path(version)))
+
+    def manifest(self, version: int | None) -> dict[int, int]:
+        """Bucket -> snapshot number holding its rows, as of ``version`` (empty for none)."""
+        return {int(b): int(v) for b, v in self._read_manifest(version)["buckets"].items()}
+
+    def _settle_buckets(self, previous_version: int | None, first_batch: DataFrame) -> None:
+        """Take the table's recorded bucket count, or choose one for a new table."""
+        recorded = self._read_manifest(previous_version)["bucket_count"]
+        if recorded is not None:
+            self.buckets = int(recorded)
+        elif self.buckets is None:
+            self.buckets = buckets_for(first_batch)
+
+    def _paths(self, manifest: dict[int, int]) -> list[str]:
+        return [f"{self._folder(v)}/{_BUCKET}={b}" for b, v in sorted(manifest.items())]
+
+    def _read_paths(self, paths: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given snapshot, or the latest complete one; None when the table is empty."""
         version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._folder(version))
+        return self._read_paths(self._paths(self.manifest(version)))
 
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as snapshot ``version`` (replacing a partial or earlier attempt) and read it back."""
+    def _touched(self, batch: DataFrame) -> list[int]:
+        """Distinct buckets of a batch: at most ``buckets`` small integers reach the driver."""
+        return sorted(r[0] for r in batch.select(self.bucket_of().alias(_BUCKET)).distinct().collect())
+
+    def _commit(self, rows: DataFrame, version: int, previous: dict[int, int], touched: list[int]) -> DataFrame:
+        """Write the touched buckets of ``rows`` as snapshot ``version``, then its manifest."""
         folder = self._folder(version)
-        df.write.mode("overwrite").parquet(folder)
-        return self.spark.read.parquet(folder)
+        if touched:
+            # An explicit partition count keeps adaptive execution from folding
+            # a small commit into one task that writes every bucket file in turn.
+            writers = max(1, min(len(touched), int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+            bucketed = rows.withColumn(_BUCKET, self.bucket_of())
+            (
+                bucketed.repartition(writers, F.col(_BUCKET))
+                .write.mode("overwrite")
+                .partitionBy(_BUCKET)
+                .parquet(folder)
+            )
+            written = {int(name.split("=", 1)[1]) for name in list_names(self.spark, folder) if name.startswith(f"{_BUCKET}=")}
+        else:
+            written = set()
+        current = dict(previous)
+        current.update({b: version for b in written})
+        entries = {"bucket_count": self.buckets, "buckets": {str(b): v for b, v in sorted(current.items())}}
+        write_text(self.spark, self._manifest_path(version), json.dumps(entries))
+        return self._read_paths(self._paths(current))
+
+    def _next_version(self, version: int | None) -> int:
+        if version is not None:
+            return version
+        last = self.latest_version()
+        return 1 if last is None else last + 1
 
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
-        """Commit ``merge(previous ∪ batch)`` as the next snapshot (or as ``version``).
+        """Commit ``merge(previous ∪ batch)`` over the buckets the batch touches, as the next snapshot (or ``version``).
 
-        ``merge`` reduces rows to one per key and must be idempotent, so
-        re-committing the same batch changes nothing.
+        ``merge`` reduces rows to one per key, keeps every key it is given and
+        must be idempotent, so re-committing the same batch changes nothing.
         """
-        if version is None:
-            last = self.latest_version()
-            version = 1 if last is None else last + 1
-        previous = self.read(self.latest_version(below=version))
-        rows = batch if previous is None else previous.unionByName(batch)
-        return self.commit(merge(rows), version)
-
-    def replace_keys(self, updates: DataFrame, keys: list[str], version: int) -> DataFrame:
-        """Commit the previous snapshot with the rows of ``updates`` replacing those with equal ``keys``."""
-        previous = self.read(self.latest_version(below=version))
-        if previous is None:
+        version = self._next_version(version)
+        before = self.latest_version(below=version)
+        self._settle_buckets(before, batch)
+        previous = self.manifest(before)
+        touched = self._touched(batch)
+        old = self._read_paths(self._old_paths(previous, touched))
+        rows = batch if old is None else old.unionByName(batch)
+        return self._commit(merge(rows), version, previous, touched)
+
+    def replace_keys(self, updates: DataFrame, version: int) -> DataFrame:
+        """Commit the previous snapshot with the rows of ``updates`` replacing those with equal keys."""
+        before = self.latest_version(below=version)
+        self._settle_buckets(before, updates)
+        previous = self.manifest(before)
+        touched = self._touched(updates)
+        old = self._read_paths(self._old_paths(previous, touched))
+        if old is None:
             rows = updates
         else:
-            kept = previous.join(updates.select(*keys), [previous[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
+            keys = self.keys
+            kept = old.join(updates.select(*keys), [old[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
             rows = kept.unionByName(updates)
-        return self.commit(rows, version)
+        return self._commit(rows, version, previous, touched)
+
+    def _old_paths(self, previous: dict[int, int], touched: list[int]) -> list[str]:
+        return self._paths({b: previous[b] for b in touched if b in previous})
+
+
+def buckets_for(batch: DataFrame) -> int:
+    """Bucket count for a table first built from ``batch``, from Spark's size estimate of it."""
+    size = batch._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = int(str(size))
+    if size >= 2**62:
+        return UNKNOWN_SIZE_BUCKETS
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // TARGET_BUCKET_BYTES)))

@@ -5,7 +5,8 @@ its progress in a checkpoint folder, and either appends to a Parquet table
 (the file sink's log makes that exactly-once) or upserts into a
 :class:`~agora.sources.curated.SnapshotTable` from ``foreachBatch``.  The
 snapshot for micro-batch ``b`` is always built from snapshot ``b - 1`` and
-batch ``b``, so a batch replayed after a failure rewrites the same snapshot.
+batch ``b``, so a batch replayed after a failure rewrites the same snapshot;
+only the buckets holding the batch's keys are read and rewritten.
 
 No job sets a watermark: the contracts count rows however late they arrive,
 so aggregation state is kept for every key.  The keys are small (statuses,
@@ -13,6 +14,11 @@ months, payment types, days, seller-days) except where a job must remember
 every line or order; there the state store should be the RocksDB provider
 on a cluster.
 
+Result tables keyed by orders or seller-days grow with the whole history;
+their ``run_*`` functions take ``buckets`` to fix the table's bucket count
+when it is created (by default it is sized from the first micro-batch, which
+suits a table loaded in one batch, not a long-lived stream).
+
 ``run_*`` functions start a query and return its ``StreamingQuery``;
 ``*_job(spark, root)`` run one over an extract folder to completion and
 return the resulting table.
@@ -58,11 +64,18 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch: Callable[[DataFrame
     return writer.start()
 
 
-def _keyed_upsert(spark: SparkSession, table_path: str, keys: list[str], finish: Callable[[DataFrame], DataFrame]):
-    table = SnapshotTable(spark, table_path)
+# Bucket count for result tables keyed by a small domain (statuses, months,
+# payment types, days): the whole table stays a handful of small files.
+SMALL_KEY_BUCKETS = 16
+
+
+def _keyed_upsert(
+    spark: SparkSession, table_path: str, keys: list[str], finish: Callable[[DataFrame], DataFrame], buckets: int | None = None
+):
+    table = SnapshotTable(spark, table_path, keys, buckets)
 
     def batch(updates: DataFrame, batch_id: int) -> None:
-        table.replace_keys(finish(updates), keys, batch_id + 1)
+        table.replace_keys(finish(updates), batch_id + 1)
 
     return batch
 
@@ -74,7 +87,7 @@ def run_order_status_counts(spark, source, checkpoint, table_path, once=True, ma
         .groupBy(F.col("order_status").alias("status"))
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    return _start(counts, checkpoint, "update", _keyed_upsert(spark, table_path, ["status"], lambda d: d), once)
+    return _start(counts, checkpoint, "update", _keyed_upsert(spark, table_path, ["status"], lambda d: d, SMALL_KEY_BUCKETS), once)
 
 
 def run_monthly_orders(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
@@ -86,7 +99,7 @@ def run_monthly_orders(spark, source, checkpoint, table_path, once=True, max_fil
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    return _start(counts, checkpoint, "update", _keyed_upsert(spark, table_path, ["window_start"], lambda d: d), once)
+    return _start(counts, checkpoint, "update", _keyed_upsert(spark, table_path, ["window_start"], lambda d: d, SMALL_KEY_BUCKETS), once)
 
 
 def run_payment_totals(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
@@ -96,10 +109,10 @@ def run_payment_totals(spark, source, checkpoint, table_path, once=True, max_fil
         .groupBy("payment_type")
         .agg(F.count(F.lit(1)).alias("payment_count"), result_money(F.sum("payment_value")).alias("revenue"))
     )
-    return _start(totals, checkpoint, "update", _keyed_upsert(spark, table_path, ["payment_type"], lambda d: d), once)
+    return _start(totals, checkpoint, "update", _keyed_upsert(spark, table_path, ["payment_type"], lambda d: d, SMALL_KEY_BUCKETS), once)
 
 
-def run_late_delivery_alerts(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_late_delivery_alerts(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
     """One alert row per order with a delivered row whose delivery text is after its estimate text.
 
     The alert keeps the triggering row with the greatest delivery, then
@@ -123,10 +136,10 @@ def run_late_delivery_alerts(spark, source, checkpoint, table_path, once=True, m
             "alert_count",
         )
 
-    return _start(alerts, checkpoint, "update", _keyed_upsert(spark, table_path, ["order_id"], finish), once)
+    return _start(alerts, checkpoint, "update", _keyed_upsert(spark, table_path, ["order_id"], finish, buckets), once)
 
 
-def run_daily_seller_revenue(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_daily_seller_revenue(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
     """Lines and item value per seller and day of the shipping deadline, each line once.
 
     Repeated lines are dropped by the stream's deduplication state on
@@ -139,7 +152,7 @@ def run_daily_seller_revenue(spark, source, checkpoint, table_path, once=True, m
         .groupBy("seller_id", "day")
         .agg(F.count(F.lit(1)).alias("line_count"), result_money(F.sum("price")).alias("items_value"))
     )
-    return _start(daily, checkpoint, "update", _keyed_upsert(spark, table_path, ["seller_id", "day"], lambda d: d), once)
+    return _start(daily, checkpoint, "update", _keyed_upsert(spark, table_path, ["seller_id", "day"], lambda d: d, buckets), once)
 
 
 def run_review_score_by_day(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
@@ -155,17 +168,17 @@ def run_review_score_by_day(spark, source, checkpoint, table_path, once=True, ma
     def finish(d: DataFrame) -> DataFrame:
         return d.select("day", "review_count", exact_mean(F.col("_s"), F.col("_n")).alias("avg_score"))
 
-    return _start(daily, checkpoint, "update", _keyed_upsert(spark, table_path, ["day"], finish), once)
+    return _start(daily, checkpoint, "update", _keyed_upsert(spark, table_path, ["day"], finish, SMALL_KEY_BUCKETS), once)
 
 
-def run_order_current_state(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_order_current_state(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
     """One current row per order as versions arrive; an older version never replaces a newer one.
 
     Each micro-batch is merged with the previous snapshot by the same rule as
     the batch snapshot, which is order-independent, so arrival order and
     batch sizes do not change the table.
     """
-    table = SnapshotTable(spark, table_path)
+    table = SnapshotTable(spark, table_path, ["order_id"], buckets)
     rows = extract_stream(spark, source, "shop_orders", max_files_per_trigger)
 
     def batch(updates: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from agora.operators.versions import latest_order_versions
 from agora.plans.orders import upsert_latest_orders
 from agora.plans.reviews import latest_reviews, upsert_latest_reviews
+from agora.sources.curated import SnapshotTable
 from agora.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -31,3 +32,34 @@ def test_reviews_upsert_in_batches(spark, data_dir, scratch_dir):
         upsert_latest_reviews(spark, reviews.where(F.abs(F.col("review_id")) % 3 == part), table)
     again = upsert_latest_reviews(spark, reviews.where(F.abs(F.col("review_id")) % 3 == 0), table)
     assert_same_rows(again.collect(), latest_reviews(reviews).collect())
+
+
+def test_small_upsert_rewrites_only_touched_buckets(spark, data_dir, scratch_dir):
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    path = os.path.join(scratch_dir, "orders-bucketed")
+    table = SnapshotTable(spark, path, ["order_id"], buckets=16)
+    table.upsert(orders, latest_order_versions)
+    first = table.manifest(table.latest_version())
+    few = orders.where(F.col("order_id") == orders.agg(F.min("order_id")).first()[0])
+    merged = table.upsert(few, latest_order_versions)
+    second = table.manifest(table.latest_version())
+    changed = {b for b, v in second.items() if v == 2}
+    assert len(changed) == 1
+    assert {b: v for b, v in second.items() if b not in changed} == {b: first[b] for b in first if b not in changed}
+    written = sorted(n for n in os.listdir(os.path.join(path, "v=000000002")) if n.startswith("_bucket="))
+    assert written == [f"_bucket={b}" for b in changed]
+    assert_same_rows(merged.collect(), latest_order_versions(orders).collect())
+
+
+def test_interrupted_commit_is_invisible(spark, data_dir, scratch_dir):
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    path = os.path.join(scratch_dir, "orders-partial")
+    table = SnapshotTable(spark, path, ["order_id"], buckets=8)
+    table.upsert(orders.where(F.col("order_id") % 2 == 0), latest_order_versions)
+    # A second commit whose data landed but whose manifest was never written.
+    orders.where(F.col("order_id") % 2 != 0).write.parquet(os.path.join(path, "v=000000002", "_bucket=0"))
+    assert table.versions() == [1]
+    assert_same_rows(table.read().collect(), latest_order_versions(orders.where(F.col("order_id") % 2 == 0)).collect())
+    table.upsert(orders.where(F.col("order_id") % 2 != 0), latest_order_versions)
+    assert table.versions() == [1, 2]
+    assert_same_rows(table.read().collect(), latest_order_versions(orders).collect())
