@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.dates import parse_time, whole_hours
-from agora.functions.numbers import exact_mean
+from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.shares import reviews_per_order, share_of_total
 from agora.sources.curated import SnapshotTable
 from agora.sources.tables import Tables
@@ -97,3 +97,38 @@ def reviews_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the review extract into a fresh curated table and return it."""
     table = run_folder(spark, "reviews-latest")
     return upsert_latest_reviews(spark, Tables(spark, root).order_reviews, table)
+
+
+# Days a survey may stay unanswered before it counts as backlog.
+ANSWER_WINDOW_DAYS = 7
+
+
+def review_answer_backlog(reviews: DataFrame, days: int = ANSWER_WINDOW_DAYS) -> DataFrame:
+    """Per survey creation day: surveys, those still unanswered ``days`` days after creation, and the share.
+
+    A survey is one review and order pair in its latest version (as in the
+    curated reviews table), so a later answered version clears the backlog.
+    It is backlog when it has no valid answer time or was answered more than
+    ``days`` whole days after its creation time.  Surveys without a valid
+    creation time have no day and are left out.
+    """
+    current = latest_reviews(reviews)
+    sent = parse_time(F.col("review_creation_date"))
+    answered = parse_time(F.col("review_answer_timestamp"))
+    late = answered.isNull() | (answered > sent + F.make_dt_interval(days=F.lit(days)))
+    surveys = current.select(sent.cast("date").alias("creation_day"), late.alias("_backlog")).where(
+        F.col("creation_day").isNotNull()
+    )
+    grouped = surveys.groupBy("creation_day").agg(
+        F.count(F.lit(1)).alias("survey_count"), F.count_if("_backlog").alias("backlog_count")
+    )
+    return grouped.select(
+        "creation_day",
+        "survey_count",
+        "backlog_count",
+        percent_of(F.col("backlog_count"), F.col("survey_count")).alias("backlog_pct"),
+    ).orderBy("creation_day")
+
+
+def review_answer_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_answer_backlog(Tables(spark, root).order_reviews)

@@ -239,6 +239,46 @@ def installments_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return installments_profile(Tables(spark, root).order_payments)
 
 
+def installment_mix_by_state(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state and number of installments: card payments, their total value and mean value.
+
+    Card payments are ``credit_card`` payments, each once per order and
+    sequence number.  The buyer's state comes from the order's current
+    version and its account (repeated account rows are copies); payments of
+    orders or accounts missing from their extracts are left out, and a
+    missing state is its own group.  Both joins are one row per key on the
+    parent side, so no payment is counted twice.
+    """
+    buyers = (
+        latest_order_versions(orders)
+        .select("order_id", "customer_id")
+        .join(customers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state"), "customer_id")
+    )
+    cards = distinct_payments(payments).where(F.col("payment_type") == F.lit("credit_card"))
+    grouped = (
+        cards.select("order_id", "payment_installments", "payment_value")
+        .join(buyers, "order_id")
+        .groupBy("customer_state", "payment_installments")
+        .agg(
+            F.count(F.lit(1)).alias("payment_count"),
+            result_money(F.sum("payment_value")).alias("total_value"),
+            F.count("payment_value").alias("_valued"),
+        )
+    )
+    return grouped.select(
+        "customer_state",
+        "payment_installments",
+        "payment_count",
+        "total_value",
+        exact_mean(F.col("total_value"), F.col("_valued"), total_scale=2).alias("avg_value"),
+    ).orderBy(F.asc_nulls_last("customer_state"), "payment_installments")
+
+
+def installment_mix_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return installment_mix_by_state(t.order_payments, t.shop_orders, t.shop_customers)
+
+
 ORDER_VALUE_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 

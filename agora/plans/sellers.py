@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.dates import parse_time
 from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.ranking import rank_within_group
 from agora.operators.shares import order_rows, payments_per_order, reviews_per_order
@@ -227,3 +228,38 @@ def same_state_sales_share(items: DataFrame, sellers: DataFrame, orders: DataFra
 def same_state_sales_share_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return same_state_sales_share(t.order_items, t.sellers, t.shop_orders, t.shop_customers)
+
+
+def seller_on_time_handover(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: lines handed to the carrier, how many after the shipping deadline, and the share.
+
+    Each line counts once (repeated line rows are copies).  A line is handed
+    over when its order's current version carries a valid carrier time; it is
+    late when that time is after the line's valid shipping deadline.  Lines of
+    orders missing from the order extract, or never handed over, are left
+    out.  The current versions are one row per order, so the join cannot fan
+    out; a seller holding many lines is pre-aggregated in every task before
+    the shuffle on ``seller_id``.
+    """
+    handed = (
+        latest_order_versions(orders)
+        .select("order_id", parse_time(F.col("order_delivered_carrier_date")).alias("_handed"))
+        .where(F.col("_handed").isNotNull())
+    )
+    lines = (
+        distinct_lines(items)
+        .select("order_id", "seller_id", parse_time(F.col("shipping_limit_date")).alias("_deadline"))
+        .where(F.col("_deadline").isNotNull())
+        .join(handed, "order_id")
+    )
+    grouped = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if(F.col("_handed") > F.col("_deadline")).alias("late_count")
+    )
+    return grouped.select(
+        "seller_id", "line_count", "late_count", percent_of(F.col("late_count"), F.col("line_count")).alias("late_pct")
+    ).orderBy("seller_id")
+
+
+def seller_on_time_handover_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_on_time_handover(t.order_items, t.shop_orders)

@@ -152,3 +152,36 @@ def test_orders_missing_from_orders_count_only_where_orders_are_not_read(spark):
     assert sales.payment_method_mix(pays).count() == 1
     assert customers.basket_size_profile(lines, pays).count() == 1
     assert sellers.revenue_by_seller_state(lines, frame(spark, "sellers", [{"seller_id": 1, "seller_state": "SP"}]), pays, orders_).count() == 0
+
+
+def test_review_backlog_counts_the_seventh_day_as_answered(spark):
+    from agora.plans.reviews import review_answer_backlog
+
+    day = "2018-03-01 00:00:00"
+    rows = [
+        {"review_id": 1, "order_id": 1, "review_creation_date": day, "review_answer_timestamp": "2018-03-08 00:00:00"},
+        {"review_id": 2, "order_id": 2, "review_creation_date": day, "review_answer_timestamp": "2018-03-08 00:00:01"},
+        {"review_id": 3, "order_id": 3, "review_creation_date": day, "review_answer_timestamp": None},
+        # Two versions of one survey: the answered one is the latest and clears it.
+        {"review_id": 4, "order_id": 4, "review_creation_date": day, "review_answer_timestamp": None},
+        {"review_id": 4, "order_id": 4, "review_creation_date": day, "review_answer_timestamp": "2018-03-02 10:00:00"},
+        {"review_id": 5, "order_id": 5, "review_creation_date": "01/03/2018", "review_answer_timestamp": None},
+    ]
+    got = review_answer_backlog(frame(spark, "order_reviews", rows)).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2018, 3, 1), 4, 2, D("50.00"))]
+
+
+def test_handover_needs_a_valid_carrier_time(spark):
+    order_rows = [
+        {**_order(1, "2018-01-01 10:00:00", None, status="shipped"), "order_delivered_carrier_date": "2018-01-03 10:00:00"},
+        {**_order(2, "2018-01-01 10:00:00", None, status="shipped"), "order_delivered_carrier_date": ""},
+    ]
+    line_rows = [
+        {"order_id": 1, "order_item_id": 1, "product_id": 1, "seller_id": 9, "shipping_limit_date": "2018-01-03 10:00:00", "price": 1.0, "freight_value": 0.0},
+        {"order_id": 1, "order_item_id": 2, "product_id": 1, "seller_id": 9, "shipping_limit_date": "2018-01-03 09:59:59", "price": 1.0, "freight_value": 0.0},
+        {"order_id": 1, "order_item_id": 2, "product_id": 1, "seller_id": 9, "shipping_limit_date": "2018-01-03 09:59:59", "price": 1.0, "freight_value": 0.0},
+        {"order_id": 2, "order_item_id": 1, "product_id": 1, "seller_id": 9, "shipping_limit_date": "2018-01-03 10:00:00", "price": 1.0, "freight_value": 0.0},
+        {"order_id": 3, "order_item_id": 1, "product_id": 1, "seller_id": 9, "shipping_limit_date": "2018-01-03 10:00:00", "price": 1.0, "freight_value": 0.0},
+    ]
+    got = sellers.seller_on_time_handover(frame(spark, "order_items", line_rows), frame(spark, "shop_orders", order_rows)).collect()
+    assert [tuple(r) for r in got] == [(9, 2, 1, D("50.00"))]
