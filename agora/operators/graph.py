@@ -184,8 +184,13 @@ def min_label_components(links: DataFrame) -> DataFrame:
     Returns ``(node_side, node, component)`` for every node, with ``node_side``
     ``'left'`` or ``'right'``.  Each round gives every right node the smallest
     label of its left neighbours and every left node the smallest label of
-    its right neighbours; rounds stop when no left label changes, after about
-    half the component diameter.
+    its right neighbours, then every left node takes its label's own label
+    when that is smaller (pointer jumping: a label is always a left node of
+    the same component and never grows, so the fixed point is the component
+    minimum, but labels travel by doubling instead of one hop per round).
+    Rounds stop when no left label changes.  The jump joins the left label
+    table with itself on the label; the component's minimum is a hot label,
+    which adaptive execution splits when the table is too large to broadcast.
     """
     links = links.select("left", "right").distinct().repartition("left").checkpoint()
     labels = links.select(F.col("left").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
@@ -196,10 +201,19 @@ def min_label_components(links: DataFrame) -> DataFrame:
         pulled = (
             links.join(right_labels, "right").groupBy(F.col("left").alias("node")).agg(F.min("label").alias("_pulled"))
         )
-        new = labels.join(pulled, "node", "left").select(
+        pulled_labels = labels.join(pulled, "node", "left").select(
             "node", F.least("label", F.coalesce("_pulled", "label")).alias("label"), (F.col("_pulled") < F.col("label")).alias("_changed")
+        ).checkpoint()
+        targets = pulled_labels.select(F.col("node").alias("_target"), F.col("label").alias("_jump"))
+        new = (
+            pulled_labels.join(targets, F.col("label") == F.col("_target"), "left")
+            .select(
+                "node",
+                F.least("label", F.coalesce("_jump", "label")).alias("label"),
+                (F.col("_changed") | F.coalesce(F.col("_jump") < F.col("label"), F.lit(False))).alias("_changed"),
+            )
+            .checkpoint()
         )
-        new = new.checkpoint()
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:

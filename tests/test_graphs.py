@@ -162,6 +162,27 @@ def test_components_brute_force(spark):
             assert got[("left" if side == "s" else "right", n)] == smallest
 
 
+@pytest.mark.parametrize("order", ["falling", "shuffled"])
+def test_components_on_long_chains(spark, order):
+    # Made-up chains of 40 sellers joined through one person between neighbours,
+    # with the smallest id at the far end or anywhere, plus a separate pair.
+    import random
+
+    ids = list(range(100, 140))
+    if order == "falling":
+        ids.reverse()
+    else:
+        random.Random(7).shuffle(ids)
+    links = [(s, 1000 + i) for i, s in enumerate(ids)] + [(s, 1000 + i - 1) for i, s in enumerate(ids) if i > 0]
+    links += [(7, 5000), (8, 5000)]
+    df = spark.createDataFrame(links, "left long, right long")
+    got = {(r.node_side, r.node): r.component for r in min_label_components(df).collect()}
+    for members in _union_find(links).values():
+        smallest = min(n for side, n in members if side == "s")
+        for side, n in members:
+            assert got[("left" if side == "s" else "right", n)] == smallest
+
+
 def test_seller_components_on_odd_rows(spark, data_dir):
     t = Tables(spark, f"{data_dir}/odd")
     got = seller_customer_components(t.order_items, t.shop_orders, t.shop_customers).collect()
