@@ -31,6 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from agora.functions.dates import later_text, month_start, parse_time
 from agora.functions.numbers import exact_mean
@@ -75,7 +76,13 @@ def _keyed_upsert(
     table = SnapshotTable(spark, table_path, keys, buckets)
 
     def batch(updates: DataFrame, batch_id: int) -> None:
-        table.replace_keys(finish(updates), batch_id + 1)
+        # The commit reads the micro-batch twice (its buckets, then its rows);
+        # keeping its changed keys avoids re-running the stateful aggregation.
+        changed = finish(updates).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.replace_keys(changed, batch_id + 1)
+        finally:
+            changed.unpersist()
 
     return batch
 
