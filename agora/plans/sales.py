@@ -279,6 +279,39 @@ def installment_mix_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     return installment_mix_by_state(t.order_payments, t.shop_orders, t.shop_customers)
 
 
+def payment_parts_profile(payments: DataFrame) -> DataFrame:
+    """Per number of payment parts of an order: orders, their share, orders using a voucher, and mean paid value.
+
+    Parts are an order's distinct payment sequence numbers (repeated payment
+    rows are copies); every order with a payment row counts, whether or not it
+    is in the order extract.  The mean is over orders with a non-NULL paid
+    value.  Two aggregates: per order (partial before the shuffle on
+    ``order_id``), then per part count over one row per order.
+    """
+    per_order = distinct_payments(payments).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("parts"),
+        F.max((F.col("payment_type") == F.lit("voucher")).cast("int")).alias("_voucher"),
+        F.sum("payment_value").alias("_paid"),
+    )
+    grouped = per_order.groupBy("parts").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("_voucher").alias("voucher_orders"),
+        result_money(F.sum("_paid")).alias("_total"),
+        F.count("_paid").alias("_valued"),
+    )
+    return grouped.select(
+        F.col("parts").alias("payment_parts"),
+        "order_count",
+        share_of_total("order_count").alias("order_pct"),
+        F.col("voucher_orders").cast("bigint").alias("voucher_orders"),
+        exact_mean(F.col("_total"), F.col("_valued"), total_scale=2).alias("avg_paid"),
+    ).orderBy("payment_parts")
+
+
+def payment_parts_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_parts_profile(Tables(spark, root).order_payments)
+
+
 ORDER_VALUE_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 

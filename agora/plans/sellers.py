@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.dates import parse_time
+from agora.functions.dates import parse_time, whole_days
 from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.ranking import rank_within_group
 from agora.operators.shares import order_rows, payments_per_order, reviews_per_order
@@ -263,3 +263,40 @@ def seller_on_time_handover(items: DataFrame, orders: DataFrame) -> DataFrame:
 def seller_on_time_handover_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return seller_on_time_handover(t.order_items, t.shop_orders)
+
+
+def seller_handling_time_by_state(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller state: seller-order pairs handed to the carrier, mean and longest whole days from approval.
+
+    A pair is a seller with at least one line in an order (repeated lines
+    count once); its handling time is the whole days from the current
+    version's approval to its carrier handover, both valid times (negative
+    when the carrier date precedes approval).  Sellers missing from the seller
+    extract are left out.  The state holding most sellers is pre-aggregated in
+    every task before the shuffle on ``seller_state``.
+    """
+    handled = (
+        latest_order_versions(orders)
+        .select(
+            "order_id",
+            whole_days(parse_time(F.col("order_approved_at")), parse_time(F.col("order_delivered_carrier_date"))).alias("_days"),
+        )
+        .where(F.col("_days").isNotNull())
+    )
+    pairs = (
+        items.select("seller_id", "order_id")
+        .distinct()
+        .join(handled, "order_id")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+    )
+    grouped = pairs.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("_days").alias("_total"), F.max("_days").alias("max_days")
+    )
+    return grouped.select(
+        "seller_state", "order_count", exact_mean(F.col("_total"), F.col("order_count")).alias("avg_days"), "max_days"
+    ).orderBy(F.desc("order_count"), F.asc_nulls_last("seller_state"))
+
+
+def seller_handling_time_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_handling_time_by_state(t.order_items, t.sellers, t.shop_orders)

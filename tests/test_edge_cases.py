@@ -185,3 +185,33 @@ def test_handover_needs_a_valid_carrier_time(spark):
     ]
     got = sellers.seller_on_time_handover(frame(spark, "order_items", line_rows), frame(spark, "shop_orders", order_rows)).collect()
     assert [tuple(r) for r in got] == [(9, 2, 1, D("50.00"))]
+
+
+def test_payment_parts_count_copies_once(spark):
+    def pay(oid, seq, kind, value):
+        return {"order_id": oid, "payment_sequential": seq, "payment_type": kind, "payment_installments": 1, "payment_value": value}
+
+    rows = [
+        pay(1, 1, "voucher", 10.0), pay(1, 2, "credit_card", 20.5), pay(1, 2, "credit_card", 20.5),
+        pay(2, 1, "boleto", 5.0),
+        pay(3, 1, "credit_card", None),
+    ]
+    got = [tuple(r) for r in sales.payment_parts_profile(frame(spark, "order_payments", rows)).collect()]
+    assert got == [(1, 2, D("66.67"), 0, D("5.00")), (2, 1, D("33.33"), 1, D("30.50"))]
+
+
+def test_handling_days_truncate_toward_zero(spark):
+    order_rows = [
+        {**_order(1, "2018-01-01 10:00:00", None, status="shipped"), "order_approved_at": "2018-01-01 10:00:00", "order_delivered_carrier_date": "2018-01-03 09:59:59"},
+        {**_order(2, "2018-01-01 10:00:00", None, status="shipped"), "order_approved_at": "2018-01-05 10:00:00", "order_delivered_carrier_date": "2018-01-03 10:00:00"},
+    ]
+    line = {"order_item_id": 1, "product_id": 1, "shipping_limit_date": "2018-01-09 00:00:00", "price": 1.0, "freight_value": 0.0}
+    line_rows = [{**line, "order_id": 1, "seller_id": 9}, {**line, "order_id": 2, "seller_id": 9}, {**line, "order_id": 2, "seller_id": 8}]
+    seller_rows = [
+        {"seller_id": 9, "seller_zip_code_prefix": "01000", "seller_city": "x", "seller_state": "SP"},
+        {"seller_id": 8, "seller_zip_code_prefix": "01000", "seller_city": "x", "seller_state": "RJ"},
+    ]
+    got = sellers.seller_handling_time_by_state(
+        frame(spark, "order_items", line_rows), frame(spark, "sellers", seller_rows), frame(spark, "shop_orders", order_rows)
+    ).collect()
+    assert [tuple(r) for r in got] == [("SP", 2, D("-0.50"), 1), ("RJ", 1, D("-2.00"), -2)]
