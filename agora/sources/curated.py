@@ -30,15 +30,13 @@ _PREFIX = "v="
 _MANIFEST = "_manifest-v="
 _BUCKET = "_bucket"
 
-# Bucket count chosen when a table is created without one: Spark's size
-# estimate of the first batch over the target bucket size, within the bounds.
-# Each commit rewrites whole buckets, so more buckets make small upserts
-# cheaper and the manifest (one entry per bucket) larger.
-TARGET_BUCKET_BYTES = 128 * 1024 * 1024
+# Bucket count chosen when a table is created without one: the first batch's
+# rows over the target rows per bucket, within the bounds.  Each commit
+# rewrites whole buckets, so more buckets make small upserts cheaper and the
+# manifest (one entry per bucket) larger.
+TARGET_BUCKET_ROWS = 1_000_000
 MIN_BUCKETS = 16
 MAX_BUCKETS = 4096
-# Used when the first batch has no size estimate (a stream's micro-batch).
-UNKNOWN_SIZE_BUCKETS = 256
 
 
 class SnapshotTable:
@@ -174,9 +172,6 @@ class SnapshotTable:
 
 
 def buckets_for(batch: DataFrame) -> int:
-    """Bucket count for a table first built from ``batch``, from Spark's size estimate of it."""
-    size = batch._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = int(str(size))
-    if size >= 2**62:
-        return UNKNOWN_SIZE_BUCKETS
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // TARGET_BUCKET_BYTES)))
+    """Bucket count for a table first built from ``batch``: one bucket per ``TARGET_BUCKET_ROWS`` rows, bounded."""
+    rows = batch.count()
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // TARGET_BUCKET_ROWS)))
