@@ -63,3 +63,14 @@ def test_interrupted_commit_is_invisible(spark, data_dir, scratch_dir):
     table.upsert(orders.where(F.col("order_id") % 2 != 0), latest_order_versions)
     assert table.versions() == [1, 2]
     assert_same_rows(table.read().collect(), latest_order_versions(orders).collect())
+
+
+def test_reopened_table_keeps_its_bucket_count(spark, data_dir, scratch_dir):
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    path = os.path.join(scratch_dir, "orders-reopened")
+    SnapshotTable(spark, path, ["order_id"], buckets=4).upsert(orders.where(F.col("order_id") % 2 == 0), latest_order_versions)
+    reopened = SnapshotTable(spark, path, ["order_id"], buckets=64)
+    merged = reopened.upsert(orders, latest_order_versions)
+    assert reopened.buckets == 4
+    assert set(reopened.manifest(reopened.latest_version())) <= set(range(4))
+    assert_same_rows(merged.collect(), latest_order_versions(orders).collect())
