@@ -2,12 +2,13 @@
 
 A curated table lives in one folder.  Its rows are spread over a fixed number
 of buckets by a hash of the table's key, so every key lives in exactly one
-bucket.  Commit ``n`` writes a folder ``v=<n>`` holding only the buckets that
-the commit changed (``_bucket=<b>`` sub-folders, one file per bucket), then a
-small manifest ``_manifest-v=<n>.json`` naming, for every bucket, the
-snapshot folder that holds its current rows.  A snapshot is complete once its
-manifest exists, so a failed write is never seen, and rewriting the same
-snapshot number from the same input is idempotent.
+bucket.  Commit ``n`` writes a fresh folder ``v=<n>-<attempt>`` holding only
+the buckets that the commit changed (``_bucket=<b>`` sub-folders, one file per
+bucket), then a small manifest ``_manifest-v=<n>.json`` naming, for every
+bucket, the folder that holds its current rows.  A snapshot is complete once
+its manifest exists, so a failed attempt is never seen and is never written
+over; committing snapshot ``n`` again (a replayed micro-batch) finds its
+manifest and changes nothing.
 
 An upsert therefore reads and rewrites only the buckets its batch touches:
 a small batch against a large table costs the batch, not the table.  The
@@ -19,6 +20,7 @@ removing superseded ones is left to the table's owner.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,8 +54,9 @@ class SnapshotTable:
         self.keys = list(keys or [])
         self.buckets = buckets
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:09d}"
+    def _new_folder_name(self, version: int) -> str:
+        """A folder name for one attempt at committing ``version``, unused by any other attempt."""
+        return f"{_PREFIX}{version:09d}-{uuid.uuid4().hex[:12]}"
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/{_MANIFEST}{version:09d}.json"
@@ -81,9 +84,9 @@ class SnapshotTable:
             return {"bucket_count": None, "buckets": {}}
         return json.loads(read_text(self.spark, self._manifest_path(version)))
 
-    def manifest(self, version: int | None) -> dict[int, int]:
-        """Bucket -> snapshot number holding its rows, as of ``version`` (empty for none)."""
-        return {int(b): int(v) for b, v in self._read_manifest(version)["buckets"].items()}
+    def manifest(self, version: int | None) -> dict[int, str]:
+        """Bucket -> name of the folder holding its rows, as of ``version`` (empty for none)."""
+        return {int(b): str(f) for b, f in self._read_manifest(version)["buckets"].items()}
 
     def _settle_buckets(self, previous_version: int | None, first_batch: DataFrame) -> None:
         """Take the table's recorded bucket count, or choose one for a new table."""
@@ -93,8 +96,8 @@ class SnapshotTable:
         elif self.buckets is None:
             self.buckets = buckets_for(first_batch)
 
-    def _paths(self, manifest: dict[int, int]) -> list[str]:
-        return [f"{self._folder(v)}/{_BUCKET}={b}" for b, v in sorted(manifest.items())]
+    def _paths(self, manifest: dict[int, str]) -> list[str]:
+        return [f"{self.path}/{folder}/{_BUCKET}={b}" for b, folder in sorted(manifest.items())]
 
     def _read_paths(self, paths: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*paths) if paths else None
@@ -108,9 +111,10 @@ class SnapshotTable:
         """Distinct buckets of a batch: at most ``buckets`` small integers reach the driver."""
         return sorted(r[0] for r in batch.select(self.bucket_of().alias(_BUCKET)).distinct().collect())
 
-    def _commit(self, rows: DataFrame, version: int, previous: dict[int, int], touched: list[int]) -> DataFrame:
-        """Write the touched buckets of ``rows`` as snapshot ``version``, then its manifest."""
-        folder = self._folder(version)
+    def _commit(self, rows: DataFrame, version: int, previous: dict[int, str], touched: list[int]) -> DataFrame:
+        """Write the touched buckets of ``rows`` into a fresh folder, then the manifest of ``version``."""
+        name = self._new_folder_name(version)
+        folder = f"{self.path}/{name}"
         if touched:
             # An explicit partition count keeps adaptive execution from folding
             # a small commit into one task that writes every bucket file in turn.
@@ -118,7 +122,7 @@ class SnapshotTable:
             bucketed = rows.withColumn(_BUCKET, self.bucket_of())
             (
                 bucketed.repartition(writers, F.col(_BUCKET))
-                .write.mode("overwrite")
+                .write.mode("errorifexists")
                 .partitionBy(_BUCKET)
                 .parquet(folder)
             )
@@ -126,7 +130,7 @@ class SnapshotTable:
         else:
             written = set()
         current = dict(previous)
-        current.update({b: version for b in written})
+        current.update({b: name for b in written})
         entries = {"bucket_count": self.buckets, "buckets": {str(b): v for b, v in sorted(current.items())}}
         write_text(self.spark, self._manifest_path(version), json.dumps(entries))
         return self._read_paths(self._paths(current))
@@ -137,6 +141,9 @@ class SnapshotTable:
         last = self.latest_version()
         return 1 if last is None else last + 1
 
+    def _committed(self, version: int) -> bool:
+        return version in self.versions()
+
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
         """Commit ``merge(previous ∪ batch)`` over the buckets the batch touches, as the next snapshot (or ``version``).
 
@@ -144,6 +151,8 @@ class SnapshotTable:
         must be idempotent, so re-committing the same batch changes nothing.
         """
         version = self._next_version(version)
+        if self._committed(version):
+            return self.read(version)
         before = self.latest_version(below=version)
         self._settle_buckets(before, batch)
         previous = self.manifest(before)
@@ -153,7 +162,13 @@ class SnapshotTable:
         return self._commit(merge(rows), version, previous, touched)
 
     def replace_keys(self, updates: DataFrame, version: int) -> DataFrame:
-        """Commit the previous snapshot with the rows of ``updates`` replacing those with equal keys."""
+        """Commit the previous snapshot with the rows of ``updates`` replacing those with equal keys.
+
+        A ``version`` already committed is left as it is: the same micro-batch
+        was committed before a restart.
+        """
+        if self._committed(version):
+            return self.read(version)
         before = self.latest_version(below=version)
         self._settle_buckets(before, updates)
         previous = self.manifest(before)
@@ -167,7 +182,7 @@ class SnapshotTable:
             rows = kept.unionByName(updates)
         return self._commit(rows, version, previous, touched)
 
-    def _old_paths(self, previous: dict[int, int], touched: list[int]) -> list[str]:
+    def _old_paths(self, previous: dict[int, str], touched: list[int]) -> list[str]:
         return self._paths({b: previous[b] for b in touched if b in previous})
 
 

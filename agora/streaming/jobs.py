@@ -78,8 +78,11 @@ def _keyed_upsert(
     def batch(updates: DataFrame, batch_id: int) -> None:
         # The commit reads the micro-batch twice (its buckets, then its rows);
         # keeping its changed keys avoids re-running the stateful aggregation.
+        # Counting first runs the aggregation over every partition even when a
+        # replayed batch finds its snapshot already committed.
         changed = finish(updates).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            changed.count()
             table.replace_keys(changed, batch_id + 1)
         finally:
             changed.unpersist()

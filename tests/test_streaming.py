@@ -67,3 +67,28 @@ def test_incremental_load_keeps_each_distinct_row_once(spark, data_dir, scratch_
     jobs.run_orders_incremental_load(spark, landing, table, checkpoint).awaitTermination()
     got = spark.read.parquet(table).collect()
     assert_same_rows(got, duckdb_rows(root, reference_sql("orders_incremental_load")))
+
+
+@pytest.mark.parametrize("name", ["streaming_order_status_counts", "streaming_order_current_state"])
+def test_replayed_batch_after_published_snapshot(spark, data_dir, scratch_dir, name):
+    table, run = STREAMS[name]
+    root = f"{data_dir}/odd"
+    files = _arrival_files(spark, root, table, scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    result = os.path.join(scratch_dir, "result")
+    _land(files, landing)
+    run(spark, landing, checkpoint, result, max_files_per_trigger=2).awaitTermination()
+    # Forget the last batch's commit, as if the run stopped after the snapshot
+    # was published but before the stream recorded the batch as done.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    before = SnapshotTable(spark, result).versions()
+    run(spark, landing, checkpoint, result, max_files_per_trigger=2).awaitTermination()
+    assert SnapshotTable(spark, result).versions() == before
+    got = SnapshotTable(spark, result).read().collect()
+    assert_same_rows(got, duckdb_rows(root, reference_sql(name)))

@@ -43,11 +43,12 @@ def test_small_upsert_rewrites_only_touched_buckets(spark, data_dir, scratch_dir
     few = orders.where(F.col("order_id") == orders.agg(F.min("order_id")).first()[0])
     merged = table.upsert(few, latest_order_versions)
     second = table.manifest(table.latest_version())
-    changed = {b for b, v in second.items() if v == 2}
+    changed = {b for b, folder in second.items() if folder != first.get(b)}
     assert len(changed) == 1
-    assert {b: v for b, v in second.items() if b not in changed} == {b: first[b] for b in first if b not in changed}
-    written = sorted(n for n in os.listdir(os.path.join(path, "v=000000002")) if n.startswith("_bucket="))
-    assert written == [f"_bucket={b}" for b in changed]
+    assert {b: f for b, f in second.items() if b not in changed} == {b: first[b] for b in first if b not in changed}
+    (bucket,) = changed
+    written = sorted(n for n in os.listdir(os.path.join(path, second[bucket])) if n.startswith("_bucket="))
+    assert written == [f"_bucket={bucket}"]
     assert_same_rows(merged.collect(), latest_order_versions(orders).collect())
 
 
@@ -74,3 +75,15 @@ def test_reopened_table_keeps_its_bucket_count(spark, data_dir, scratch_dir):
     assert reopened.buckets == 4
     assert set(reopened.manifest(reopened.latest_version())) <= set(range(4))
     assert_same_rows(merged.collect(), latest_order_versions(orders).collect())
+
+
+def test_recommitting_a_version_changes_nothing(spark, data_dir, scratch_dir):
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    path = os.path.join(scratch_dir, "orders-replayed")
+    table = SnapshotTable(spark, path, ["order_id"], buckets=8)
+    table.upsert(orders.where(F.col("order_id") % 2 == 0), latest_order_versions, version=1)
+    folders = sorted(os.listdir(path))
+    # A replay of version 1 with other rows: the committed snapshot stands.
+    again = table.upsert(orders, latest_order_versions, version=1)
+    assert sorted(os.listdir(path)) == folders
+    assert_same_rows(again.collect(), latest_order_versions(orders.where(F.col("order_id") % 2 == 0)).collect())
