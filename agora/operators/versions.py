@@ -5,9 +5,12 @@ earlier versions (for example ``shipped`` before ``delivered``).  The current
 version is chosen per ``order_id`` by stage, then by the latest delivery,
 carrier and approval texts.  The choice is a ``max`` over a struct, which
 Spark runs as a partial (map-side) aggregate followed by one shuffle on
-``order_id``: no sort, no window, and a hot ``order_id`` collapses to one row
-per partition before the shuffle.  ``max`` is associative and commutative, so
-merging versions in any order or batch split gives the same table.
+``order_id``: no window, and a hot ``order_id`` collapses to one row per
+partition before the shuffle.  Spark's hash aggregate takes only fixed-width
+buffers, so this one is sort-based: each partition is sorted on ``order_id``
+(spilling as needed) before and after the shuffle.  ``max`` is associative and
+commutative, so merging versions in any order or batch split gives the same
+table.
 """
 
 from __future__ import annotations
