@@ -257,14 +257,23 @@ def repeat_purchase_interval_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_city_counts(customers: DataFrame) -> DataFrame:
-    """Accounts and raw spellings per (state, normalized city key)."""
-    keyed = _accounts(customers).select(
-        F.col("customer_state").alias("state"), "customer_id", "customer_city", fold_text(F.col("customer_city")).alias("city_key")
+    """Accounts and raw spellings per (state, normalized city key).
+
+    Accounts are first counted per state and raw spelling (a partial
+    aggregate before the shuffle), so the Python accent folding runs once per
+    distinct spelling rather than once per account; the spellings of a key are
+    then the rows summed into it.
+    """
+    per_spelling = (
+        _accounts(customers)
+        .groupBy(F.col("customer_state").alias("state"), "customer_city")
+        .agg(F.count("customer_id").alias("_accounts"))
     )
+    keyed = per_spelling.select("state", "customer_city", "_accounts", fold_text(F.col("customer_city")).alias("city_key"))
     return (
         keyed.where(F.col("city_key") != "")
         .groupBy("state", "city_key")
-        .agg(F.count("customer_id").alias("account_count"), F.count_distinct("customer_city").alias("spelling_count"))
+        .agg(F.sum("_accounts").alias("account_count"), F.count("customer_city").alias("spelling_count"))
         .orderBy(F.asc_nulls_last("state"), "city_key")
     )
 

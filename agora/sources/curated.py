@@ -42,7 +42,7 @@ MAX_BUCKETS = 4096
 
 
 class SnapshotTable:
-    """A folder of bucketed snapshots ``v=000000001``, ``v=000000002``, ... keyed by ``keys``.
+    """A folder of bucketed snapshots numbered 1, 2, ..., keyed by ``keys``.
 
     ``buckets`` fixes the bucket count of a new table; an existing table keeps
     the count recorded in its manifests.
@@ -126,7 +126,7 @@ class SnapshotTable:
                 .partitionBy(_BUCKET)
                 .parquet(folder)
             )
-            written = {int(name.split("=", 1)[1]) for name in list_names(self.spark, folder) if name.startswith(f"{_BUCKET}=")}
+            written = {int(entry.split("=", 1)[1]) for entry in list_names(self.spark, folder) if entry.startswith(f"{_BUCKET}=")}
         else:
             written = set()
         current = dict(previous)
