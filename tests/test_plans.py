@@ -48,3 +48,12 @@ def test_scans_read_only_needed_columns(t):
 def test_status_filter_reaches_the_scan(t):
     text = plan(delivery.late_delivery_summary(t.shop_orders))
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in text
+
+
+def test_city_folding_runs_on_aggregated_spellings(t):
+    text = plan(customers.normalized_city_counts(t.shop_customers))
+    python_at = text.index("ArrowEvalPython")
+    # Children print below their parent: the Python step must sit above an
+    # aggregate per (state, spelling), not on raw account rows.
+    below = text[python_at:]
+    assert "HashAggregate(keys=[customer_state" in below and "customer_city" in below.split("HashAggregate", 1)[1].split("\n", 1)[0]
