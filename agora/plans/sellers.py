@@ -300,3 +300,29 @@ def seller_handling_time_by_state(items: DataFrame, sellers: DataFrame, orders:
 def seller_handling_time_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return seller_handling_time_by_state(t.order_items, t.sellers, t.shop_orders)
+
+
+# Final statuses of an order that never reached the buyer, read trimmed and lower-cased.
+ENDED_STATUSES = ("canceled", "unavailable")
+
+
+def seller_cancellation_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: current orders holding a line of the seller, how many ended canceled or unavailable, and the share.
+
+    Each seller and order pair counts once however many lines it has; the
+    order's current version decides its status.  Lines of orders missing from
+    the order extract are left out.  The seller holding a tenth of all lines is
+    pre-aggregated in every task before the shuffle on ``seller_id``.
+    """
+    ended = F.lower(F.trim(F.col("order_status"))).isin(*ENDED_STATUSES)
+    status = latest_order_versions(orders).select("order_id", ended.alias("_ended"))
+    pairs = items.select("seller_id", "order_id").distinct().join(status, "order_id")
+    grouped = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("order_count"), F.count_if("_ended").alias("ended_count"))
+    return grouped.select(
+        "seller_id", "order_count", "ended_count", percent_of(F.col("ended_count"), F.col("order_count")).alias("ended_pct")
+    ).orderBy("seller_id")
+
+
+def seller_cancellation_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_cancellation_rate(t.order_items, t.shop_orders)

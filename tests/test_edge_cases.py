@@ -215,3 +215,15 @@ def test_handling_days_truncate_toward_zero(spark):
         frame(spark, "order_items", line_rows), frame(spark, "sellers", seller_rows), frame(spark, "shop_orders", order_rows)
     ).collect()
     assert [tuple(r) for r in got] == [("SP", 2, D("-0.50"), 1), ("RJ", 1, D("-2.00"), -2)]
+
+
+def test_cancellation_reads_the_current_status(spark):
+    order_rows = [
+        _order(1, "2018-01-01 10:00:00", None, status="shipped"),
+        _order(1, "2018-01-01 10:00:00", None, status=" Canceled "),
+        _order(2, "2018-01-01 10:00:00", "2018-01-05 10:00:00"),
+    ]
+    line = {"order_item_id": 1, "product_id": 1, "shipping_limit_date": "2018-01-03 00:00:00", "price": 1.0, "freight_value": 0.0}
+    line_rows = [{**line, "order_id": 1, "seller_id": 9}, {**line, "order_id": 1, "order_item_id": 2, "seller_id": 9}, {**line, "order_id": 2, "seller_id": 9}]
+    got = sellers.seller_cancellation_rate(frame(spark, "order_items", line_rows), frame(spark, "shop_orders", order_rows)).collect()
+    assert [tuple(r) for r in got] == [(9, 2, 1, D("50.00"))]
