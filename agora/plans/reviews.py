@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.dates import parse_time, whole_hours
+from agora.functions.dates import month_start, parse_time, whole_hours
 from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.shares import reviews_per_order, share_of_total
 from agora.sources.curated import SnapshotTable
@@ -132,3 +132,35 @@ def review_answer_backlog(reviews: DataFrame, days: int = ANSWER_WINDOW_DAYS) ->
 
 def review_answer_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     return review_answer_backlog(Tables(spark, root).order_reviews)
+
+
+def category_review_score_trend(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category and survey creation month: surveys and their mean score.
+
+    A survey is one review and order pair in its latest version, and counts
+    once in every category its order holds a product of (however many lines);
+    the mean is over surveys with a score.  Products without a category and
+    surveys without a valid creation time are left out.  Orders are reduced to
+    their distinct categories before the join, so a survey never meets its
+    order's lines one by one.
+    """
+    surveys = latest_reviews(reviews).select(
+        "order_id", month_start(parse_time(F.col("review_creation_date"))).alias("review_month"), "review_score"
+    ).where(F.col("review_month").isNotNull())
+    categories = (
+        items.select("order_id", "product_id")
+        .join(products.select("product_id", "product_category_name").where(F.col("product_category_name").isNotNull()), "product_id")
+        .select("order_id", F.col("product_category_name").alias("category"))
+        .distinct()
+    )
+    grouped = surveys.join(categories, "order_id").groupBy("category", "review_month").agg(
+        F.count(F.lit(1)).alias("review_count"), F.sum("review_score").alias("_s"), F.count("review_score").alias("_n")
+    )
+    return grouped.select(
+        "category", "review_month", "review_count", exact_mean(F.col("_s"), F.col("_n")).alias("avg_score")
+    ).orderBy("category", "review_month")
+
+
+def category_review_score_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return category_review_score_trend(t.order_reviews, t.order_items, t.products)

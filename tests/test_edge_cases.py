@@ -227,3 +227,21 @@ def test_cancellation_reads_the_current_status(spark):
     line_rows = [{**line, "order_id": 1, "seller_id": 9}, {**line, "order_id": 1, "order_item_id": 2, "seller_id": 9}, {**line, "order_id": 2, "seller_id": 9}]
     got = sellers.seller_cancellation_rate(frame(spark, "order_items", line_rows), frame(spark, "shop_orders", order_rows)).collect()
     assert [tuple(r) for r in got] == [(9, 2, 1, D("50.00"))]
+
+
+def test_review_trend_counts_a_survey_once_per_category(spark):
+    from agora.plans.reviews import category_review_score_trend
+
+    reviews = [{"review_id": 1, "order_id": 1, "review_score": 4, "review_creation_date": "2018-03-09 00:00:00"}]
+    line = {"order_id": 1, "seller_id": 9, "shipping_limit_date": "2018-03-01 00:00:00", "price": 1.0, "freight_value": 0.0}
+    lines = [{**line, "order_item_id": 1, "product_id": 1}, {**line, "order_item_id": 2, "product_id": 2}, {**line, "order_item_id": 3, "product_id": 3}]
+    products = [
+        {"product_id": 1, "product_category_name": "toys"},
+        {"product_id": 2, "product_category_name": "toys"},
+        {"product_id": 3, "product_category_name": "garden"},
+    ]
+    got = category_review_score_trend(
+        frame(spark, "order_reviews", reviews), frame(spark, "order_items", lines), frame(spark, "products", products)
+    ).collect()
+    month = dt.date(2018, 3, 1)
+    assert [tuple(r) for r in got] == [("garden", month, 1, D("4.00")), ("toys", month, 1, D("4.00"))]
