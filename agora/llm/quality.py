@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.corpus import read_corpus
+from agora.llm.corpus import read_corpus, written
 
 #: ASCII white space: the only characters that separate words.
 SPACE = r"[\x20\x09-\x0D]"
@@ -103,6 +103,7 @@ def ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     )
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     full = every.join(counts, "bucket", "left").select("bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("raw", "target")])
+    full = written(full, "ngram-counts")  # read three times below, counted once
     sums = full.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
     raw_sum, target_sum = sums.select("raw").scalar(), sums.select("target").scalar()
     ratio = F.log((F.col("target") + 1) / (target_sum + buckets)) - F.log((F.col("raw") + 1) / (raw_sum + buckets))
