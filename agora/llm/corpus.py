@@ -38,5 +38,6 @@ def rows_kept(docs: DataFrame, decide, name: str) -> DataFrame:
     """
     copy = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
     decided = decide(copy.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text")))
-    dropped = decided.where(~F.col("kept")).select("row")
+    # Written, so that Spark knows their size and moves the texts only if it has to.
+    dropped = written(decided.where(~F.col("kept")).select("row"), name + "-dropped")
     return copy.join(dropped, "row", "left_anti").select("doc.*")

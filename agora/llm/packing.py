@@ -142,8 +142,9 @@ def packed(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     whole = placed.where("crc >= 0").withColumnRenamed("crc", "ids_crc32").select(columns)
+    # Written, so that Spark sees how few they are before it decides how to join them with all ids.
     cut = (
-        placed.where("crc < 0")
+        written(placed.where("crc < 0"), "cut-remainders")
         .join(tokens.select("row", "ids"), "row")
         .withColumn("ids_crc32", F.crc32(F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))))
         .select(columns)
