@@ -26,6 +26,7 @@ _MARK = r"(/?s>|/?INST\]|/?SYS>>)"
 _ANY_MARK = re.compile(r"([<\[])(\\*)" + _MARK)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _MARK)
 _BARE = re.compile(r"[<\[]" + _MARK)
+_IN_ROLE = re.compile(r"\\(.)")
 _TURN = re.compile(r"<s>([^\n]*)\n(.*?)</s>", re.DOTALL)
 
 
@@ -44,7 +45,8 @@ def parsed(formatted: str) -> list[tuple[str, str]] | None:
         turn = _TURN.match(formatted, at)
         if turn is None:
             return None
-        turns.append((unescaped(turn[1]).replace("\\n", "\n").replace("\\\\", "\\") if "\\" in turn[1] else turn[1], unescaped(turn[2])))
+        role = _IN_ROLE.sub(lambda x: "\n" if x[1] == "n" else x[1], unescaped(turn[1]))
+        turns.append((role, unescaped(turn[2])))
         at = turn.end()
     return turns
 

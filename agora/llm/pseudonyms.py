@@ -31,7 +31,7 @@ _FOUND = re.compile(
     rf"""
     (?P<email>(?<![\w.+%-])[\w.+%-]{{1,64}}@[A-Za-z0-9-]{{1,63}}(?:\.[A-Za-z0-9-]{{1,63}}){{1,8}})
     |(?P<hex>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}})(?![0-9A-Za-z]))
-    |(?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d))
+    |(?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\.?\d))
     |(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))
     |(?P<date>(?<![\d./-])(?:\d{{4}}-\d\d-\d\d|\d\d([./])\d\d\g<dot>\d{{4}})(?![./-]?\d))
     |(?P<ssn>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d-]))
