@@ -160,6 +160,7 @@ def detoxified_mixture(docs: DataFrame, labels: DataFrame) -> DataFrame:
     copy = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents-to-mix")
     rows = copy.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
     found = mixed(rows, labels.select("doc_id", toxicity_domain().alias("domain")), TOXICITY_TARGETS)
-    changed = found.where("copies <> 1").select("row", "copies")
+    # Written, so that Spark knows their size and moves the texts only if it has to.
+    changed = written(found.where("copies <> 1").select("row", "copies"), "changed-copies")
     times = F.coalesce("copies", F.lit(1))
     return copy.join(changed, "row", "left").select("doc", F.explode(F.array_repeat(F.lit(0), times)).alias("copy")).select("doc.*")
