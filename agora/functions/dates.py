@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The one accepted written form of a date text: yyyy-MM-dd HH:mm:ss.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# The one accepted written form of a date text: yyyy-MM-dd HH:mm:ss, with nothing after it (``$`` would allow a line break).
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # English weekday names are right-padded with spaces to this width.
 WEEKDAY_NAME_WIDTH = 9

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from agora.operators.versions import distinct_lines, distinct_payments, latest_order_versions
 from agora.sources.tables import Tables
+from agora.workspace import run_folder
 
 # The accepted date text pattern, with braces doubled for ``spark.sql``'s templating.
-_VALID_TIME = r"'^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$'"
+_VALID_TIME = r"'^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\z'"
 
 
 def _purchase_ts(col: str) -> str:
@@ -103,7 +104,7 @@ def sellers_above_state_score(spark: SparkSession, t: Tables) -> DataFrame:
     return spark.sql(
         """
         WITH seller_scores AS (
-          SELECT s.seller_id, s.seller_state, avg(r.review_score) AS mean_score
+          SELECT s.seller_id, s.seller_state, CAST(sum(r.review_score) / count(r.review_score) AS DECIMAL(20,12)) AS mean_score  -- exact when compared
           FROM (SELECT DISTINCT seller_id, order_id FROM {lines}) l
           JOIN {sellers} s ON s.seller_id = l.seller_id
           JOIN (SELECT DISTINCT * FROM {reviews}) r ON r.order_id = l.order_id
@@ -142,7 +143,10 @@ def delivery_outcomes(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def monthly_orders_moving_average(spark: SparkSession, t: Tables) -> DataFrame:
-    """Current orders per purchase month and their three-month moving average (a window frame)."""
+    """Current orders per purchase month and the mean over three calendar months (a window frame).
+
+    A month without orders counts as 0; the first two months average those so far.
+    """
     return spark.sql(
         f"""
         WITH m AS (
@@ -150,7 +154,8 @@ def monthly_orders_moving_average(spark: SparkSession, t: Tables) -> DataFrame:
           FROM {{current}} GROUP BY 1
         )
         SELECT order_month, orders,
-               CAST(round(avg(orders) OVER (ORDER BY order_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS DECIMAL(22,2))
+               CAST(round(sum(orders) OVER (ORDER BY order_month RANGE BETWEEN INTERVAL '2' MONTH PRECEDING AND CURRENT ROW)
+                            / least(3, months_between(order_month, min(order_month) OVER ()) + 1), 2) AS DECIMAL(22,2))
                  AS moving_avg_3m
         FROM m WHERE order_month IS NOT NULL
         """,
@@ -179,7 +184,7 @@ def unreviewed_delivered_orders(spark: SparkSession, t: Tables) -> DataFrame:
         f"""
         SELECT trunc(CAST({_purchase_ts('o.order_purchase_timestamp')} AS DATE), 'MM') AS order_month, count(*) AS unreviewed_orders
         FROM {{current}} o
-        WHERE o.order_status = 'delivered'
+        WHERE o.order_status = 'delivered' AND {_purchase_ts('o.order_purchase_timestamp')} IS NOT NULL
           AND NOT EXISTS (SELECT 1 FROM {{reviews}} r WHERE r.order_id = o.order_id)
         GROUP BY 1
         """,
@@ -188,19 +193,21 @@ def unreviewed_delivered_orders(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def first_purchase_category(spark: SparkSession, t: Tables) -> DataFrame:
-    """Persons per category of the first line of their first purchase (a min-by aggregate, no sort per person)."""
+    """Persons per category of the first line of their first purchase (min-by aggregates, no sort per person).
+
+    A first purchase without lines, or of a product without category, counts under NULL.
+    """
     return spark.sql(
         f"""
-        WITH bought AS (
-          SELECT a.customer_unique_id, p.product_category_name AS category,
-                 struct({_purchase_ts('o.order_purchase_timestamp')} AS t, o.order_id AS order_id, l.order_item_id AS item) AS at
-          FROM {{current}} o
-          JOIN {{accounts}} a ON a.customer_id = o.customer_id
-          JOIN {{lines}} l ON l.order_id = o.order_id
-          JOIN {{products}} p ON p.product_id = l.product_id
+        WITH firsts AS (
+          SELECT a.customer_unique_id, min(struct({_purchase_ts('o.order_purchase_timestamp')} AS t, o.order_id AS order_id)).order_id AS order_id
+          FROM {{current}} o JOIN {{accounts}} a ON a.customer_id = o.customer_id
           WHERE {_purchase_ts('o.order_purchase_timestamp')} IS NOT NULL
-        ), firsts AS (SELECT customer_unique_id, min_by(category, at) AS category FROM bought GROUP BY customer_unique_id)
-        SELECT category, count(*) AS persons FROM firsts GROUP BY category
+          GROUP BY a.customer_unique_id
+        ), opening AS (SELECT order_id, min_by(product_id, order_item_id) AS product_id FROM {{lines}} GROUP BY order_id)
+        SELECT p.product_category_name AS category, count(*) AS persons
+        FROM firsts f LEFT JOIN opening l ON l.order_id = f.order_id LEFT JOIN {{products}} p ON p.product_id = l.product_id
+        GROUP BY 1
         """,
         **_frames(t),
     )
@@ -245,17 +252,17 @@ ADVANCED_QUERIES: dict[str, Callable[[SparkSession, Tables], DataFrame]] = {
 }
 
 
-def marketplace_advanced_queries(spark: SparkSession, t: Tables) -> DataFrame:
-    """Run the ten advanced queries; one row per query with the rows it returned."""
-    counts = [
-        query(spark, t).agg(F.lit(name).alias("query"), F.count(F.lit(1)).alias("row_count"))
-        for name, query in ADVANCED_QUERIES.items()
-    ]
+def marketplace_advanced_queries(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Write the ten advanced queries' results to folders of ``out``; one row per query with the rows it returned."""
+    counts = []
+    for name, query in ADVANCED_QUERIES.items():
+        query(spark, t).write.parquet(f"{out}/{name}")
+        counts.append(spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("query"), F.count(F.lit(1)).alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
 
 
 def marketplace_advanced_queries_job(spark: SparkSession, root: str) -> DataFrame:
-    return marketplace_advanced_queries(spark, Tables(spark, root))
+    return marketplace_advanced_queries(spark, Tables(spark, root), run_folder(spark, "advanced-queries"))
 
 
 def _job(query: Callable[[SparkSession, Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:

@@ -16,6 +16,7 @@ from agora.operators.versions import distinct_lines, distinct_payments, latest_o
 from agora.plans.common import result_money
 from agora.plans.delivery import is_late_text
 from agora.sources.tables import Tables
+from agora.workspace import run_folder
 
 
 
@@ -77,6 +78,11 @@ def order_facts_table(spark: SparkSession, root: str) -> DataFrame:
     return order_facts(t.shop_orders, t.shop_customers, t.order_items, t.order_payments, t.order_reviews)
 
 
+def order_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table, written to a new folder and read back."""
+    return write_order_facts(spark, root, run_folder(spark, "order-facts"))
+
+
 def write_order_facts(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Write the order fact table to ``out_path`` (replacing it) and return it as written."""
     order_facts_table(spark, root).write.mode("overwrite").parquet(out_path)

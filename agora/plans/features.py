@@ -115,7 +115,7 @@ def order_features(
         "seller_count": F.col("seller_count").cast("double"),
         "items_value": F.col("items_value"),
         "freight_value": F.col("freight_value"),
-        "freight_ratio": F.col("freight_value") / (F.col("items_value") + F.col("freight_value")),
+        "freight_ratio": F.coalesce(F.try_divide("freight_value", F.col("items_value") + F.col("freight_value")), F.lit(0)),
         "weight_total": F.col("weight_total"),
         "weight_max": F.col("weight_max"),
         "photos_mean": F.col("photos_mean"),

@@ -35,11 +35,13 @@ def top_products_by_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_item_threshold(items: DataFrame, products: DataFrame, minimum: int = 50) -> DataFrame:
     """Categories with at least ``minimum`` sold line rows, with their distinct products."""
-    joined = items.select("product_id").join(products.select("product_id", "product_category_name"), "product_id")
+    # Counted before they meet the products, so a popular product brings one row to the join.
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
     grouped = (
-        joined.where(F.col("product_category_name").isNotNull())
+        sold.join(products.select("product_id", "product_category_name"), "product_id")
+        .where(F.col("product_category_name").isNotNull())
         .groupBy(F.col("product_category_name").alias("category"))
-        .agg(F.count(F.lit(1)).alias("item_count"), F.count_distinct("product_id").alias("product_count"))
+        .agg(F.sum("_lines").alias("item_count"), F.count_distinct("product_id").alias("product_count"))
     )
     return grouped.where(F.col("item_count") >= minimum).orderBy(F.desc("item_count"), "category")
 

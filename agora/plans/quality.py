@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.dates import is_bad_time_text
 from agora.sources.tables import DATE_COLUMNS, Tables
+from agora.workspace import run_folder
 
 
 def quarantine_bad_order_dates(orders: DataFrame) -> DataFrame:
@@ -23,7 +24,10 @@ def quarantine_bad_order_dates(orders: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_order_dates_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_bad_order_dates(Tables(spark, root).shop_orders)
+    """The quarantined values, written to a table of their own and read back."""
+    folder = run_folder(spark, "bad-order-dates")
+    quarantine_bad_order_dates(Tables(spark, root).shop_orders).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def _orphans(name: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

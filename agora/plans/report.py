@@ -44,16 +44,15 @@ REPORT_ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
 
 
 def _list_files(spark: SparkSession, path: str) -> list[dict]:
+    """The data files of a table, in sub-folders too, but none that Spark takes for hidden."""
     fs, hpath = _fs_and_path(spark, path)
-    status = fs.getFileStatus(hpath)
-    found = []
-    if status.isDirectory():
-        for child in fs.listStatus(hpath):
-            name = child.getPath().getName()
-            if child.isFile() and not name.startswith(("_", ".")):
-                found.append(child)
-    else:
-        found.append(status)
+    top = fs.getFileStatus(hpath).getPath().toString()
+    found, listing = [], fs.listFiles(hpath, True)
+    while listing.hasNext():
+        status = listing.next()
+        inner = status.getPath().toString()[len(top) :].strip("/").split("/")
+        if not any(name.startswith(("_", ".")) for name in inner):
+            found.append(status)
     return [{"path": s.getPath().toString(), "size": s.getLen(), "mtime": s.getModificationTime()} for s in found]
 
 
@@ -67,9 +66,9 @@ def snapshot_manifest(spark: SparkSession, root: str, out: str) -> dict[str, lis
     else:
         manifest = json.loads(text)
         for name, files in manifest.items():
+            now = {entry["path"]: entry for entry in _list_files(spark, table_path(root, name))}
             for entry in files:
-                now = _list_files(spark, entry["path"])
-                if not now or (now[0]["size"], now[0]["mtime"]) != (entry["size"], entry["mtime"]):
+                if now.get(entry["path"]) != entry:
                     raise RuntimeError(f"input file changed since the run started: {entry['path']}")
     return {name: [f["path"] for f in files] for name, files in manifest.items()}
 

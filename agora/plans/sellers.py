@@ -62,14 +62,11 @@ def revenue_by_seller_state(items: DataFrame, sellers: DataFrame, payments: Data
     order row).  Highest total first.
     """
     lines = items.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
-    joined = (
-        lines.join(payments_per_order(payments), "order_id")
-        .join(order_rows(orders.where(is_delivered())), "order_id")
-        .join(sellers.select("seller_id", "seller_state"), "seller_id")
-    )
-    per_seller = joined.groupBy("seller_state", "seller_id").agg(
-        F.sum(F.col("pay_value") * (F.col("lines") * F.col("order_rows"))).alias("_revenue")
-    )
+    joined = lines.join(payments_per_order(payments), "order_id").join(order_rows(orders.where(is_delivered())), "order_id")
+    # Summed before it meets the sellers, so a seller with many orders brings one row to that join.
+    sold = joined.groupBy("seller_id").agg(F.sum(F.col("pay_value") * (F.col("lines") * F.col("order_rows"))).alias("_sold"))
+    places = sellers.groupBy("seller_id", "seller_state").agg(F.count(F.lit(1)).alias("_rows"))
+    per_seller = sold.join(places, "seller_id").select("seller_state", "seller_id", (F.col("_sold") * F.col("_rows")).alias("_revenue"))
     grouped = per_seller.groupBy("seller_state").agg(
         F.count("seller_id").alias("seller_count"), result_money(F.sum("_revenue")).alias("revenue")
     )

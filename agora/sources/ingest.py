@@ -50,11 +50,15 @@ def curated_columns(name: str) -> list[Column]:
 
 
 def ingest_table(spark: SparkSession, root: str, name: str, out: str) -> DataFrame:
-    """Ingest table ``name`` into ``out/curated/<name>`` and ``out/quarantine/<name>``; return its summary row."""
+    """Ingest table ``name`` into ``out/curated/<name>`` and ``out/quarantine/<name>``; return its summary row.
+
+    Repeats are dropped twice: as they came, and again once typed, when texts
+    such as ``''`` and NULL have become the same value.
+    """
     raw = read_table(spark, root, name)
     checked = raw.distinct().withColumn("_reject", rejection(name)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked.where(F.col("_reject").isNull()).select(*curated_columns(name)).write.mode("overwrite").parquet(
+        checked.where(F.col("_reject").isNull()).select(*curated_columns(name)).distinct().write.mode("overwrite").parquet(
             f"{out}/curated/{name}"
         )
         checked.where(F.col("_reject").isNotNull()).select(*raw.columns, "_reject.reject_column", "_reject.reject_reason").write.mode(

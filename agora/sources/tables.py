@@ -153,6 +153,10 @@ class Tables:
             if self._files is None:
                 self._cache[name] = load_table(self._spark, self._root, name)
             else:
-                raw = self._spark.read.schema(SCHEMAS[name]).parquet(*self._files[name])
+                reader, top = self._spark.read.schema(SCHEMAS[name]), f"/{name}.parquet/"
+                partitioned = next((f for f in self._files[name] if "=" in f.partition(top)[2]), None)
+                if partitioned:  # else a column told by its folder would be missing
+                    reader = reader.option("basePath", partitioned.partition(top)[0] + top)
+                raw = reader.parquet(*self._files[name])
                 self._cache[name] = with_money(raw, name)
         return self._cache[name]
