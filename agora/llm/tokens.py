@@ -14,7 +14,7 @@ from array import array
 from functools import lru_cache
 
 #: Words remembered per process; beyond that the memory starts anew.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
 #: How byte-level tokenizers of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
