@@ -31,8 +31,6 @@ NGRAM = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -1.0
-#: At most so many trusted documents describe the target; their ids are broadcast (8 bytes each).
-TRUSTED_DOCS = 20_000
 
 
 def words_of(text: Column) -> Column:
@@ -84,16 +82,16 @@ def ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     """``(bucket, weight)``: the log ratio of trusted to raw probability.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` holds the ids of trusted
-    documents, at most ``TRUSTED_DOCS`` of which are used (those with the
-    smallest hashes).  Counts cover every document.  A bucket's trusted
+    documents.  Both counts cover every document they speak of.  A bucket's trusted
     probability is smoothed towards its raw one, so unseen n-grams weigh
     nothing until the corpus has shown them often.  Without any trusted
     document all weights are 0.
     """
-    sample = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS)
+    # No broadcast hint: the ids grow with the corpus, so Spark decides by their size.
+    marks = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("_trusted", F.lit(1))
     counts = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(sample.select("doc_id", F.lit(1).alias("_trusted"))), "doc_id", "left")
+        .join(marks, "doc_id", "left")
         # explode() would first filter on the size of the array and so split every text twice.
         .select("_trusted", F.explode_outer(words_of(F.col("text"))).alias("word"))
         .where(F.col("word").isNotNull())
