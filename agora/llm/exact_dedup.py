@@ -113,13 +113,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .select("text_sha256", "keep_id", "group_size")
     )
     groups = written(equal, "equal-texts")
+    # Joined on the id too, so that the rows of a large group spread over the tasks.
+    own = signed.select(F.col("text_sha256").alias("digest"), "doc_id", "row")
     stays = (
-        signed.join(groups, "text_sha256")
-        .where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .groupBy("text_sha256")
+        groups.join(own, (F.col("text_sha256") == F.col("digest")) & F.col("keep_id").eqNullSafe(F.col("doc_id")))
+        .groupBy("text_sha256", "keep_id", "group_size")
         .agg(F.min("row").alias("keep_row"))
     )
-    known = groups.join(stays, "text_sha256")
+    # Written, so that the last join reads plain shuffles, whose skewed parts Spark can split.
+    known = written(stays, "copies-that-stay")
     alone = F.col("group_size").isNull()
     return signed.join(known, "text_sha256", "left").select(
         "row",
