@@ -1,15 +1,19 @@
 """Curated tables kept as numbered, immutable, hash-bucketed snapshots.
 
-A curated table lives in one folder.  Its rows are spread over a fixed number
-of buckets by a hash of the table's key, so every key lives in exactly one
+A curated table lives in one folder.  Its rows are spread over a number of
+buckets, which grows with the table, by a hash of the table's key, so every key lives in exactly one
 bucket.  Commit ``n`` writes a fresh folder ``v=<n>-<attempt>`` holding only
 the buckets that the commit changed (``_bucket=<b>`` sub-folders, one file per
 bucket), then a small manifest ``_manifest-v=<n>.json`` naming, for every
 bucket, the folder that holds its current rows.  A snapshot is complete once
-its manifest exists, so a failed attempt is never seen and is never written
-over; committing snapshot ``n`` again (a replayed micro-batch) finds its
+its manifest exists, and a manifest appears whole or not at all, so a failed
+attempt is never seen and is never written over.  Of two writers that commit
+the same ``n``, the second gets a ``FileExistsError``.  Committing snapshot ``n`` again (a replayed micro-batch) finds its
 manifest and changes nothing.
 
+The file ``_newest`` holds a recent version, from which the latest one is a few
+look-ups away, however many snapshots the folder holds.
+
 An upsert therefore reads and rewrites only the buckets its batch touches:
 a small batch against a large table costs the batch, not the table.  The
 manifest has one entry per bucket, so its size is bounded by the bucket count
@@ -26,19 +30,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.workspace import list_names, read_text, write_text
+from agora.workspace import list_names, path_exists, read_text, write_new_text, write_text
 
 _PREFIX = "v="
 _MANIFEST = "_manifest-v="
+_NEWEST = "_newest"
 _BUCKET = "_bucket"
 
 # Bucket count chosen when a table is created without one: the first batch's
 # rows over the target rows per bucket, within the bounds.  Each commit
 # rewrites whole buckets, so more buckets make small upserts cheaper and the
-# manifest (one entry per bucket) larger.
+# manifest (one entry per bucket) larger.  A table whose buckets have grown to
+# twice the target is dealt into more buckets by its next commit.
 TARGET_BUCKET_ROWS = 1_000_000
 MIN_BUCKETS = 16
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 65_536
 
 
 class SnapshotTable:
@@ -76,25 +82,41 @@ class SnapshotTable:
         return sorted(found)
 
     def latest_version(self, below: int | None = None) -> int | None:
-        eligible = [v for v in self.versions() if below is None or v < below]
-        return eligible[-1] if eligible else None
+        if below is not None:
+            if below > 1 and self._committed(below - 1):
+                return below - 1
+            return max((v for v in self.versions() if v < below), default=None) if below > 1 else None
+        newest = read_text(self.spark, f"{self.path}/{_NEWEST}") or ""
+        if not newest.isdigit() or not self._committed(int(newest)):
+            return max(self.versions(), default=None)
+        version = int(newest)
+        while self._committed(version + 1):
+            version += 1
+        return version
 
     def _read_manifest(self, version: int | None) -> dict:
         if version is None:
-            return {"bucket_count": None, "buckets": {}}
-        return json.loads(read_text(self.spark, self._manifest_path(version)))
+            return {"bucket_count": None, "buckets": {}, "rows": {}}
+        return {"rows": {}} | json.loads(read_text(self.spark, self._manifest_path(version)))
 
     def manifest(self, version: int | None) -> dict[int, str]:
         """Bucket -> name of the folder holding its rows, as of ``version`` (empty for none)."""
         return {int(b): str(f) for b, f in self._read_manifest(version)["buckets"].items()}
 
-    def _settle_buckets(self, previous_version: int | None, first_batch: DataFrame) -> None:
-        """Take the table's recorded bucket count, or choose one for a new table."""
-        recorded = self._read_manifest(previous_version)["bucket_count"]
-        if recorded is not None:
-            self.buckets = int(recorded)
-        elif self.buckets is None:
-            self.buckets = buckets_for(first_batch)
+    def _settle_buckets(self, previous: dict, first_batch: DataFrame) -> bool:
+        """Take the table's recorded bucket count, or choose one for a new or grown table.
+
+        True if the table has grown so much that all its rows have to be dealt anew.
+        """
+        if previous["bucket_count"] is None:
+            self.buckets = self.buckets or buckets_for(first_batch.count())
+            return False
+        self.buckets = int(previous["bucket_count"])
+        wanted = buckets_for(sum(previous["rows"].values()))
+        grown = wanted >= 2 * self.buckets and sum(previous["rows"].values()) >= 2 * TARGET_BUCKET_ROWS * self.buckets
+        if grown:
+            self.buckets = wanted
+        return grown
 
     def _paths(self, manifest: dict[int, str]) -> list[str]:
         return [f"{self.path}/{folder}/{_BUCKET}={b}" for b, folder in sorted(manifest.items())]
@@ -111,7 +133,7 @@ class SnapshotTable:
         """Distinct buckets of a batch: at most ``buckets`` small integers reach the driver."""
         return sorted(r[0] for r in batch.select(self.bucket_of().alias(_BUCKET)).distinct().collect())
 
-    def _commit(self, rows: DataFrame, version: int, previous: dict[int, str], touched: list[int]) -> DataFrame:
+    def _commit(self, rows: DataFrame, version: int, previous: dict, touched: list[int]) -> DataFrame:
         """Write the touched buckets of ``rows`` into a fresh folder, then the manifest of ``version``."""
         name = self._new_folder_name(version)
         folder = f"{self.path}/{name}"
@@ -126,14 +148,18 @@ class SnapshotTable:
                 .partitionBy(_BUCKET)
                 .parquet(folder)
             )
-            written = {int(entry.split("=", 1)[1]) for entry in list_names(self.spark, folder) if entry.startswith(f"{_BUCKET}=")}
-        else:
-            written = set()
-        current = dict(previous)
-        current.update({b: name for b in written})
-        entries = {"bucket_count": self.buckets, "buckets": {str(b): v for b, v in sorted(current.items())}}
-        write_text(self.spark, self._manifest_path(version), json.dumps(entries))
-        return self._read_paths(self._paths(current))
+        written = {}
+        if touched and any(entry.startswith(f"{_BUCKET}=") for entry in list_names(self.spark, folder)):
+            # Counted from the files' footers; one small row per bucket.
+            written = {str(b): n for b, n in self.spark.read.parquet(folder).groupBy(_BUCKET).count().collect()}
+        entries = {
+            "bucket_count": self.buckets,
+            "buckets": previous["buckets"] | {b: name for b in written},
+            "rows": previous["rows"] | written,
+        }
+        write_new_text(self.spark, self._manifest_path(version), json.dumps(entries))
+        write_text(self.spark, f"{self.path}/{_NEWEST}", str(version))
+        return self.read(version)
 
     def _next_version(self, version: int | None) -> int:
         if version is not None:
@@ -142,7 +168,7 @@ class SnapshotTable:
         return 1 if last is None else last + 1
 
     def _committed(self, version: int) -> bool:
-        return version in self.versions()
+        return path_exists(self.spark, self._manifest_path(version))
 
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
         """Commit ``merge(previous ∪ batch)`` over the buckets the batch touches, as the next snapshot (or ``version``).
@@ -153,11 +179,7 @@ class SnapshotTable:
         version = self._next_version(version)
         if self._committed(version):
             return self.read(version)
-        before = self.latest_version(below=version)
-        self._settle_buckets(before, batch)
-        previous = self.manifest(before)
-        touched = self._touched(batch)
-        old = self._read_paths(self._old_paths(previous, touched))
+        previous, touched, old = self._before(version, batch)
         rows = batch if old is None else old.unionByName(batch)
         return self._commit(merge(rows), version, previous, touched)
 
@@ -169,11 +191,7 @@ class SnapshotTable:
         """
         if self._committed(version):
             return self.read(version)
-        before = self.latest_version(below=version)
-        self._settle_buckets(before, updates)
-        previous = self.manifest(before)
-        touched = self._touched(updates)
-        old = self._read_paths(self._old_paths(previous, touched))
+        previous, touched, old = self._before(version, updates)
         if old is None:
             rows = updates
         else:
@@ -182,11 +200,16 @@ class SnapshotTable:
             rows = kept.unionByName(updates)
         return self._commit(rows, version, previous, touched)
 
-    def _old_paths(self, previous: dict[int, str], touched: list[int]) -> list[str]:
-        return self._paths({b: previous[b] for b in touched if b in previous})
+    def _before(self, version: int, batch: DataFrame) -> tuple[dict, list[int], DataFrame | None]:
+        """What a commit starts from: the manifest to build on, the buckets to write and their old rows."""
+        previous = self._read_manifest(self.latest_version(below=version))
+        folders = {int(b): f for b, f in previous["buckets"].items()}
+        if self._settle_buckets(previous, batch):
+            return self._read_manifest(None), list(range(self.buckets)), self._read_paths(self._paths(folders))
+        touched = self._touched(batch)
+        return previous, touched, self._read_paths(self._paths({b: folders[b] for b in touched if b in folders}))
 
 
-def buckets_for(batch: DataFrame) -> int:
-    """Bucket count for a table first built from ``batch``: one bucket per ``TARGET_BUCKET_ROWS`` rows, bounded."""
-    rows = batch.count()
+def buckets_for(rows: int) -> int:
+    """Bucket count for a table of ``rows`` rows: one bucket per ``TARGET_BUCKET_ROWS``, bounded."""
     return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // TARGET_BUCKET_ROWS)))

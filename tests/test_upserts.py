@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from agora.operators.versions import latest_order_versions
 from agora.plans.orders import upsert_latest_orders
 from agora.plans.reviews import latest_reviews, upsert_latest_reviews
+from agora.sources import curated
 from agora.sources.curated import SnapshotTable
 from agora.sources.tables import read_table
 from tests.oracle import assert_same_rows
@@ -87,3 +89,47 @@ def test_recommitting_a_version_changes_nothing(spark, data_dir, scratch_dir):
     again = table.upsert(orders, latest_order_versions, version=1)
     assert sorted(os.listdir(path)) == folders
     assert_same_rows(again.collect(), latest_order_versions(orders.where(F.col("order_id") % 2 == 0)).collect())
+
+
+def test_second_writer_of_a_version_is_refused(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "two-writers")
+    rows = spark.range(20).withColumnRenamed("id", "k")
+    SnapshotTable(spark, path, ["k"], buckets=2).upsert(rows.where("k < 10"), lambda d: d.distinct())
+
+    def meanwhile(df):
+        # Another writer commits the same version while this one merges.
+        SnapshotTable(spark, path, ["k"]).upsert(rows.where("k = 10"), lambda d: d.distinct())
+        return df.distinct()
+
+    with pytest.raises(FileExistsError):
+        SnapshotTable(spark, path, ["k"]).upsert(rows.where("k > 10"), meanwhile)
+    assert sorted(r.k for r in SnapshotTable(spark, path).read().collect()) == list(range(11))
+
+
+def test_interrupted_manifest_counts_as_not_committed(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "broken-manifest")
+    table = SnapshotTable(spark, path, ["k"], buckets=2)
+    table.upsert(spark.range(5).withColumnRenamed("id", "k"), lambda d: d.distinct())
+    # Made up for the test: what a writer leaves that stopped while writing its manifest and the pointer.
+    for name in ("_manifest-v=000000002.json.0a1b.tmp", "_newest"):
+        with open(os.path.join(path, name), "w") as file:
+            file.write("")
+        crc = os.path.join(path, f".{name}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
+    assert table.latest_version() == 1
+    table.upsert(spark.range(5, 8).withColumnRenamed("id", "k"), lambda d: d.distinct())
+    assert table.latest_version() == 2 and table.read().count() == 8
+
+
+def test_buckets_grow_with_the_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(curated, "TARGET_BUCKET_ROWS", 10)
+    monkeypatch.setattr(curated, "MIN_BUCKETS", 2)
+    path = os.path.join(scratch_dir, "growing")
+    for part in range(4):
+        rows = spark.range(50 * part, 50 * part + 50).withColumnRenamed("id", "k")
+        table = SnapshotTable(spark, path, ["k"], buckets=2)
+        table.upsert(rows, lambda d: d.distinct())
+    assert table.buckets >= 5
+    assert sorted(r.k for r in table.read().collect()) == list(range(200))
+    assert set(table.manifest(table.latest_version())) <= set(range(table.buckets))
