@@ -192,11 +192,14 @@ def min_label_components(links: DataFrame) -> DataFrame:
     table with itself on the label; the component's minimum is a hot label,
     which adaptive execution splits when the table is too large to broadcast.
     """
-    links = links.select("left", "right").distinct().repartition("left").checkpoint()
+    # Spread by both ends, as distinct() leaves them: no task holds all links of a node.
+    links = links.select("left", "right").distinct().checkpoint()
     labels = links.select(F.col("left").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
+        # Checkpointed, so that the next join reads plain shuffles: Spark splits their
+        # skewed parts, but not those below an aggregate on the same key.
         right_labels = (
-            links.join(labels.withColumnRenamed("node", "left"), "left").groupBy("right").agg(F.min("label").alias("label"))
+            links.join(labels.withColumnRenamed("node", "left"), "left").groupBy("right").agg(F.min("label").alias("label")).checkpoint()
         )
         pulled = (
             links.join(right_labels, "right").groupBy(F.col("left").alias("node")).agg(F.min("label").alias("_pulled"))

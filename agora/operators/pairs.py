@@ -8,24 +8,22 @@ number of distinct products:
 - *Small orders* (at most ``large_order`` products) list their pairs through a
   self-join on the order.  This costs at most ``large_order`` times their
   lines.
-- *Large orders* never list pairs.  Every product in one carries a
-  *signature*: the sorted ids of the large orders holding it.  Two products
-  share exactly ``size(array_intersect(sig_a, sig_b))`` large orders.  A pair
-  found in a small order adds that number to its small-order count.  A pair
-  found in no small order lives only in large orders: products with equal
-  signatures form a group, and only group pairs whose signatures share enough
-  large orders are expanded into product pairs, each of which then meets the
-  threshold, so nothing is listed that is not part of the result.
-
-There are at most (lines / ``large_order``) large orders, so signatures are
-short, and with few large orders there are few distinct signatures.  Products
-in fewer than ``min_orders`` orders are dropped first: a pair is never more
-frequent than either of its products (the Apriori rule), so this loses no pair.
+- *Large orders* never list pairs.  Products found in exactly the same large
+  orders share a *signature*, a digest of those orders.  Two signatures share
+  as many large orders as their rows ``(signature, order)`` have in common,
+  which is counted once per pair of signatures.  A pair found in a small order
+  adds that number to its small-order count.  A pair found in no small order
+  lives only in large orders: it is expanded from signatures that share enough
+  large orders, so nothing is listed that is not part of the result.
+
+No row holds a list of orders.  Products in fewer than ``min_orders`` orders are
+dropped first: a pair is never more frequent than either of its products (the
+Apriori rule), so this loses no pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Orders with more distinct products than this never list their pairs.
@@ -63,38 +61,41 @@ def small_order_pairs(basket_rows: DataFrame, large_order: int = LARGE_ORDER_PRO
 
 
 def large_order_signatures(basket_rows: DataFrame, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
-    """``(product_id, signature)``: the sorted large orders holding each product found in one."""
-    large = basket_rows.where(F.col("basket_size") > large_order)
-    return large.groupBy("product_id").agg(F.array_sort(F.collect_set("order_id")).alias("signature"))
-
+    """``(product_id, signature)``: a digest of the large orders holding each product found in one.
 
-def shared_orders(sig_a: Column, sig_b: Column) -> Column:
-    """Large orders two signatures share; 0 when either product is in none."""
-    return F.when(sig_a.isNull() | sig_b.isNull(), F.lit(0)).otherwise(F.size(F.array_intersect(sig_a, sig_b)))
+    The digest is their number and two exclusive ors of their 64-bit hashes.
+    """
+    large = basket_rows.where(F.col("basket_size") > large_order)
+    digest = F.struct(
+        F.count(F.lit(1)).alias("orders"),
+        F.bit_xor(F.xxhash64("order_id")).alias("first"),
+        F.bit_xor(F.xxhash64(F.lit("second"), "order_id")).alias("second"),
+    )
+    return large.groupBy("product_id").agg(digest.alias("signature"))
 
 
-def signature_pairs(signatures: DataFrame, min_shared: int = 1) -> DataFrame:
-    """``(sig_1 <= sig_2, shared, members_1, members_2)`` for signatures sharing ``min_shared`` or more large orders.
+def signature_pairs(basket_rows: DataFrame, signatures: DataFrame, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
+    """``(sig_1 <= sig_2, shared, members_1, members_2)`` for signatures sharing ``shared`` large orders, one at least.
 
     ``members`` counts the products holding a signature.
     """
-    groups = signatures.groupBy("signature").agg(F.count(F.lit(1)).alias("members"))
-    spread = groups.select("signature", F.explode("signature").alias("_large"))
-    one = spread.select(F.col("signature").alias("sig_1"), "_large")
-    two = spread.select(F.col("signature").alias("sig_2"), "_large")
-    met = one.join(two, "_large").where(F.col("sig_1") <= F.col("sig_2")).select("sig_1", "sig_2").distinct()
-    met = met.withColumn("shared", F.size(F.array_intersect("sig_1", "sig_2"))).where(F.col("shared") >= min_shared)
-    return met.join(groups.select(F.col("signature").alias("sig_1"), F.col("members").alias("members_1")), "sig_1").join(
-        groups.select(F.col("signature").alias("sig_2"), F.col("members").alias("members_2")), "sig_2"
-    )
-
-
-def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """``pairs`` plus ``large_orders``: the large orders holding both products."""
+    groups = signatures.groupBy("signature").agg(F.count(F.lit(1)).alias("members"), F.min("product_id").alias("product_id"))
+    large = basket_rows.where(F.col("basket_size") > large_order).select("order_id", "product_id")
+    # One product of each signature tells its orders.
+    held = large.join(groups, "product_id").select("order_id", "signature", "members")
+    one = held.select("order_id", F.col("signature").alias("sig_1"), F.col("members").alias("members_1"))
+    two = held.select("order_id", F.col("signature").alias("sig_2"), F.col("members").alias("members_2"))
+    met = one.join(two, "order_id").where(F.col("sig_1") <= F.col("sig_2"))
+    return met.groupBy("sig_1", "sig_2", "members_1", "members_2").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def _in_large_orders(pairs: DataFrame, signatures: DataFrame, met: DataFrame) -> DataFrame:
+    """``(product_a, product_b, large_orders)`` for those of ``pairs`` that also share large orders."""
     sig_a = signatures.select(F.col("product_id").alias("product_a"), F.col("signature").alias("_sig_a"))
     sig_b = signatures.select(F.col("product_id").alias("product_b"), F.col("signature").alias("_sig_b"))
-    joined = pairs.join(sig_a, "product_a", "left").join(sig_b, "product_b", "left")
-    return joined.withColumn("large_orders", shared_orders(F.col("_sig_a"), F.col("_sig_b"))).drop("_sig_a", "_sig_b")
+    both = pairs.join(sig_a, "product_a").join(sig_b, "product_b")
+    both = both.select("product_a", "product_b", F.least("_sig_a", "_sig_b").alias("sig_1"), F.greatest("_sig_a", "_sig_b").alias("sig_2"))
+    return both.join(met, ["sig_1", "sig_2"]).select("product_a", "product_b", F.col("shared").alias("large_orders"))
 
 
 def copurchase_pairs(items: DataFrame, min_orders: int = 1, large_order: int = LARGE_ORDER_PRODUCTS) -> DataFrame:
@@ -102,13 +103,14 @@ def copurchase_pairs(items: DataFrame, min_orders: int = 1, large_order: int = L
     rows = baskets(items, min_orders)
     small = small_order_pairs(rows, large_order)
     signatures = large_order_signatures(rows, large_order)
-    found = _with_signatures(small, signatures).select(
-        "product_a", "product_b", (F.col("small_orders") + F.col("large_orders")).alias("orders_together")
+    met = signature_pairs(rows, signatures, large_order)
+    found = small.join(_in_large_orders(small, signatures, met), ["product_a", "product_b"], "left").select(
+        "product_a", "product_b", (F.col("small_orders") + F.coalesce("large_orders", F.lit(0))).alias("orders_together")
     )
     products = signatures.select("product_id", "signature")
     one = products.select(F.col("product_id").alias("_p1"), F.col("signature").alias("sig_1"))
     two = products.select(F.col("product_id").alias("_p2"), F.col("signature").alias("sig_2"))
-    groups = signature_pairs(signatures, max(min_orders, 1)).select("sig_1", "sig_2", "shared")
+    groups = met.where(F.col("shared") >= min_orders).select("sig_1", "sig_2", "shared")
     expanded = (
         groups.join(one, "sig_1")
         .join(two, "sig_2")
@@ -134,13 +136,14 @@ def copurchase_degrees(items: DataFrame, large_order: int = LARGE_ORDER_PRODUCTS
     rows = baskets(items)
     nodes = rows.select("product_id").distinct()
     signatures = large_order_signatures(rows, large_order)
-    small = _with_signatures(small_order_pairs(rows, large_order), signatures).where(F.col("large_orders") == 0)
+    met = signature_pairs(rows, signatures, large_order)
+    pairs = small_order_pairs(rows, large_order)
+    small = pairs.join(_in_large_orders(pairs, signatures, met), ["product_a", "product_b"], "left_anti")
     outside = (
         small.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_outside"))
     )
-    met = signature_pairs(signatures)
     reach = (
         met.select(F.col("sig_1").alias("signature"), F.col("members_2").alias("_m"))
         .unionByName(met.where(F.col("sig_1") != F.col("sig_2")).select(F.col("sig_2").alias("signature"), F.col("members_1").alias("_m")))

@@ -15,8 +15,8 @@ def copurchase_product_rank(items: DataFrame, damping: float = 0.85) -> DataFram
 
     Edge weight is the number of distinct orders holding both products; nodes
     are products sharing an order with another product.  The rank is iterated
-    on the order-product memberships and the degree counted from signatures
-    of large orders, so no order's product pairs are ever listed.
+    on the order-product memberships, without listing pairs.  The degree lists
+    the pairs of small orders and counts those of large ones by signature.
     """
     memberships = order_products(items).select(F.col("order_id").alias("group"), F.col("product_id").alias("node"))
     ranked = group_pagerank(memberships, damping).select(F.col("node").alias("product_id"), "rank_value")
