@@ -79,3 +79,9 @@ def distinct_lines(items: DataFrame) -> DataFrame:
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Payments once per ``(order_id, payment_sequential)``; repeats are copies."""
     return payments.dropDuplicates(["order_id", "payment_sequential"])
+
+
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews without exact copies; their texts are replaced by digests, so that no text is shuffled."""
+    texts = [c for c in reviews.columns if c.startswith("review_comment_")]
+    return reviews.withColumns({c: F.sha2(c, 256) for c in texts}).distinct()

@@ -131,7 +131,7 @@ def late_ratio_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame
         "order_count",
         "late_count",
         rounded_ratio(F.col("order_count"), F.col("late_count")).alias("orders_per_late"),
-    ).orderBy("customer_unique_id")
+    )
 
 
 def late_ratio_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
         F.datediff(as_of, F.col("last_purchase").cast("date")).alias("recency_days"),
         "frequency",
         "monetary",
-    ).orderBy("customer_unique_id")
+    )
 
 
 def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +248,7 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
         F.col("_second.purchased_at").alias("second_purchase"),
         whole_days(F.col("_first.purchased_at"), F.col("_second.purchased_at")).alias("days_to_second"),
         "order_count",
-    ).orderBy("customer_unique_id")
+    )
 
 
 def repeat_purchase_interval_job(spark: SparkSession, root: str) -> DataFrame:

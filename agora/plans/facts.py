@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.dates import parse_time, whole_days
 from agora.functions.numbers import exact_mean
-from agora.operators.versions import distinct_lines, distinct_payments, latest_order_versions
+from agora.operators.versions import distinct_lines, distinct_payments, distinct_reviews, latest_order_versions
 from agora.plans.common import result_money
 from agora.plans.delivery import is_late_text
 from agora.sources.tables import Tables
@@ -38,7 +38,7 @@ def order_facts(
         F.count(F.lit(1)).alias("payment_count"), result_money(F.sum("payment_value")).alias("paid_value")
     )
     reviewed = (
-        reviews.distinct()
+        distinct_reviews(reviews)
         .groupBy("order_id")
         .agg(
             F.count_distinct("review_id").alias("review_count"),

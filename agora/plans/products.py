@@ -143,7 +143,7 @@ def category_translation_revenue_job(spark: SparkSession, root: str) -> DataFram
 
 def product_copurchase_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of different products found together in at least ``min_orders`` orders."""
-    return copurchase_pairs(items, min_orders).orderBy(F.desc("orders_together"), "product_a", "product_b")
+    return copurchase_pairs(items, min_orders)
 
 
 def product_copurchase_pairs_job(spark: SparkSession, root: str) -> DataFrame:

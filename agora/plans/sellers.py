@@ -9,7 +9,7 @@ from agora.functions.dates import parse_time, whole_days
 from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.ranking import rank_within_group
 from agora.operators.shares import order_rows, payments_per_order, reviews_per_order
-from agora.operators.versions import distinct_lines, latest_order_versions
+from agora.operators.versions import distinct_lines, distinct_reviews, latest_order_versions
 from agora.plans.common import is_delivered, result_money
 from agora.plans.delivery import is_late_text
 from agora.sources.tables import Tables
@@ -88,7 +88,7 @@ def avg_item_price_by_seller(items: DataFrame) -> DataFrame:
     grouped = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_count"), F.sum("price").alias("_p"))
     return grouped.select(
         "seller_id", "item_count", exact_mean(F.col("_p"), F.col("item_count"), total_scale=2).alias("avg_price")
-    ).orderBy("seller_id")
+    )
 
 
 def avg_item_price_by_seller_job(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +109,7 @@ def seller_scorecard(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -
     )
     seller_orders = lines.select("seller_id", "order_id").distinct()
     scores = (
-        reviews.distinct()
+        distinct_reviews(reviews)
         .select("order_id", "review_score")
         .join(seller_orders, "order_id")
         .groupBy("seller_id")
@@ -123,7 +123,7 @@ def seller_scorecard(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -
         "line_count",
         "items_value",
         exact_mean(F.col("_s"), F.col("_n")).alias("avg_score"),
-    ).orderBy("seller_id")
+    )
 
 
 def seller_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +167,7 @@ def seller_late_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
     return grouped.select(
         "seller_id", "order_count", "late_count", percent_of(F.col("late_count"), F.col("order_count")).alias("late_pct")
-    ).orderBy("seller_id")
+    )
 
 
 def seller_late_rate_job(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +254,7 @@ def seller_on_time_handover(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
     return grouped.select(
         "seller_id", "line_count", "late_count", percent_of(F.col("late_count"), F.col("line_count")).alias("late_pct")
-    ).orderBy("seller_id")
+    )
 
 
 def seller_on_time_handover_job(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +317,7 @@ def seller_cancellation_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
     grouped = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("order_count"), F.count_if("_ended").alias("ended_count"))
     return grouped.select(
         "seller_id", "order_count", "ended_count", percent_of(F.col("ended_count"), F.col("order_count")).alias("ended_pct")
-    ).orderBy("seller_id")
+    )
 
 
 def seller_cancellation_rate_job(spark: SparkSession, root: str) -> DataFrame:
