@@ -28,6 +28,8 @@ from agora.workspace import run_folder
 
 #: Pages per archive, at most.
 PAGES = 5_000
+#: Compressed bytes handed to the decompressor at once.
+PIECE = 16 << 10
 
 _EMPTY_MEMBER = zlib.compressobj(1, zlib.DEFLATED, 31).flush()
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
@@ -92,12 +94,15 @@ def write_archives(pages: DataFrame, folder: str, pages_per_archive: int = PAGES
 
 def _unzipped(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member at ``at`` and where it ends, or None if it is damaged."""
-    reader = zlib.decompressobj(31)
+    reader, view, content = zlib.decompressobj(31), memoryview(data), []
     try:
-        content = reader.decompress(memoryview(data)[at:])
+        # Piece by piece: the reader copies all that it is given beyond the member's end.
+        while at < len(data) and not reader.eof:
+            content.append(reader.decompress(view[at : at + PIECE]))
+            at += PIECE
     except zlib.error:
         return None
-    return (content, len(data) - len(reader.unused_data)) if reader.eof else None
+    return (b"".join(content), min(at, len(data)) - len(reader.unused_data)) if reader.eof else None
 
 
 def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
