@@ -87,7 +87,8 @@ def ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     nothing until the corpus has shown them often.  Without any trusted
     document all weights are 0.
     """
-    # No broadcast hint: the ids grow with the corpus, so Spark decides by their size.
+    # No broadcast hint: the ids grow with the corpus.  Where they are too many to
+    # broadcast, the texts are shuffled once to meet them.
     marks = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("_trusted", F.lit(1))
     counts = (
         docs.select("doc_id", "text")
