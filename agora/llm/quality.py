@@ -10,8 +10,8 @@ buckets are counted, and the score is the mean log-likelihood ratio of the
 document's n-grams.
 
 Everything is a Spark SQL expression.  The corpus is read once for the counts,
-and the verdict is then a row-wise expression, so filtering needs no join and
-no shuffle of texts.
+for which each word's bucket number is shuffled.  The verdict is then a row-wise
+expression, so filtering needs no join, and texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -87,16 +87,17 @@ def ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     nothing until the corpus has shown them often.  Without any trusted
     document all weights are 0.
     """
-    # No broadcast hint: the ids grow with the corpus.  Where they are too many to
-    # broadcast, the texts are shuffled once to meet them.
+    # Trusted ids grow with the corpus, so they are never broadcast.  What is
+    # shuffled to meet them is one small bucket number per word, not the texts.
     marks = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("_trusted", F.lit(1))
+    width = "smallint" if buckets <= 1 << 15 else "int"
+    found = F.transform(words_of(F.col("text")), lambda w: ngram_bucket(w, buckets).cast(width))
     counts = (
-        docs.select("doc_id", "text")
-        .join(marks, "doc_id", "left")
+        docs.select("doc_id", found.alias("buckets"))
+        .join(marks.hint("merge"), "doc_id", "left")
         # explode() would first filter on the size of the array and so split every text twice.
-        .select("_trusted", F.explode_outer(words_of(F.col("text"))).alias("word"))
-        .where(F.col("word").isNotNull())
-        .select("_trusted", ngram_bucket(F.col("word"), buckets).alias("bucket"))
+        .select("_trusted", F.explode_outer("buckets").alias("bucket"))
+        .where(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target"))
     )
