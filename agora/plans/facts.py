@@ -84,6 +84,6 @@ def order_facts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_order_facts(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the order fact table to ``out_path`` (replacing it) and return it as written."""
-    order_facts_table(spark, root).write.mode("overwrite").parquet(out_path)
+    """Write the order fact table to the new folder ``out_path`` and return it as written."""
+    order_facts_table(spark, root).write.parquet(out_path)
     return spark.read.parquet(out_path)

@@ -11,6 +11,7 @@ rows of the written results.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from agora.plans import customers, delivery, sales, sellers
 from agora.sources.tables import SCHEMAS, Tables, table_path
-from agora.workspace import _fs_and_path, path_exists, read_text, run_folder, write_text
+from agora.workspace import _fs_and_path, list_names, path_exists, read_text, run_folder, write_text
 
 REPORT_TABLES = ("shop_orders", "shop_customers", "order_items", "order_payments", "order_reviews", "products", "sellers")
 
@@ -73,6 +74,15 @@ def snapshot_manifest(spark: SparkSession, root: str, out: str) -> dict[str, lis
     return {name: [f["path"] for f in files] for name, files in manifest.items()}
 
 
+def finished_folder(spark: SparkSession, out: str, name: str) -> str | None:
+    """Where the result of analysis ``name`` lies; None if no attempt has finished.
+
+    Each attempt writes a folder of its own, so one that was cut off is left alone.
+    """
+    attempts = (f"{out}/{name}/{attempt}" for attempt in sorted(list_names(spark, f"{out}/{name}")))
+    return next((folder for folder in attempts if path_exists(spark, f"{folder}/_SUCCESS")), None)
+
+
 def marketplace_report_run(spark: SparkSession, root: str, out: str, only: list[str] | None = None) -> DataFrame:
     """Run (or finish) the report into ``out``; returns ``(analysis, row_count)`` per analysis.
 
@@ -85,11 +95,10 @@ def marketplace_report_run(spark: SparkSession, root: str, out: str, only: list[
     for name, analysis in REPORT_ANALYSES.items():
         if only is not None and name not in only:
             continue
-        folder = f"{out}/{name}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
-            analysis(tables).write.mode("overwrite").parquet(folder)
+        if finished_folder(spark, out, name) is None:
+            analysis(tables).write.parquet(f"{out}/{name}/{uuid.uuid4().hex[:12]}")
     counts = [
-        spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"))
+        spark.read.parquet(finished_folder(spark, out, name)).agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"))
         for name in REPORT_ANALYSES
         if only is None or name in only
     ]

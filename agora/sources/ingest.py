@@ -4,8 +4,8 @@ Per table: read with the declared schema, collapse exact repeats, check each
 remaining row, and write two tables: the curated rows (date texts as
 zone-less timestamps, ``''`` as NULL, money as ``decimal(12,2)``, everything
 else unchanged) and the quarantined rows (raw values plus the failing column
-and reason).  Outputs are replaced on every run, so a rerun gives the same
-tables.  Checked rows are persisted once and feed both writes.
+and reason).  Every run writes into a new folder and gives the same tables for
+the same extracts.  Checked rows are persisted once and feed both writes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from agora.functions.numbers import money
 from agora.sources.tables import DATE_COLUMNS, MONEY_COLUMNS, SCHEMAS, read_table
 from agora.workspace import run_folder
 
+#: The extracts of the shop itself; located zip codes are reference data and used as they come.
+INGESTED = tuple(name for name in SCHEMAS if name != "geolocation")
+
 
 def rejection(name: str) -> Column:
     """``(column, reason)`` of the first failed check of a row of table ``name``, NULL if it passes."""
@@ -58,12 +61,9 @@ def ingest_table(spark: SparkSession, root: str, name: str, out: str) -> DataFra
     raw = read_table(spark, root, name)
     checked = raw.distinct().withColumn("_reject", rejection(name)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked.where(F.col("_reject").isNull()).select(*curated_columns(name)).distinct().write.mode("overwrite").parquet(
-            f"{out}/curated/{name}"
-        )
-        checked.where(F.col("_reject").isNotNull()).select(*raw.columns, "_reject.reject_column", "_reject.reject_reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/quarantine/{name}")
+        checked.where(F.col("_reject").isNull()).select(*curated_columns(name)).distinct().write.parquet(f"{out}/curated/{name}")
+        held_back = checked.where(F.col("_reject").isNotNull())
+        held_back.select(*raw.columns, "_reject.reject_column", "_reject.reject_reason").write.parquet(f"{out}/quarantine/{name}")
     finally:
         checked.unpersist()
     read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
@@ -77,10 +77,13 @@ def ingest_table(spark: SparkSession, root: str, name: str, out: str) -> DataFra
 
 
 def ingest_marketplace_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Ingest all eight extracts under ``root`` into ``out``; one summary row per table."""
-    rows = [ingest_table(spark, root, name, out) for name in SCHEMAS]
+    """Ingest the extracts under ``root`` into the new folder ``out``; one summary row per table.
+
+    Nothing is replaced: a second run takes another folder.
+    """
+    rows = [ingest_table(spark, root, name, out) for name in INGESTED]
     summary = reduce(DataFrame.unionByName, rows).coalesce(1)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 

@@ -1,4 +1,4 @@
-"""The eight marketplace extracts: declared schemas and loading.
+"""The marketplace extracts: declared schemas and loading.
 
 Each extract is one Parquet table named as below under a root folder.  Reads
 always pass the declared schema, so a changed column type fails at once
@@ -88,6 +88,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_category_name", _S),
         ("product_category_name_english", _S),
     ),
+    "geolocation": _schema(
+        ("geolocation_id", _L),
+        ("geolocation_zip_code_prefix", _S),
+        ("geolocation_lat", _D),
+        ("geolocation_lng", _D),
+    ),
 }
 
 # Columns holding money as DOUBLE whole cents in the extracts.

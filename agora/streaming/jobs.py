@@ -197,6 +197,43 @@ def run_order_current_state(spark, source, checkpoint, table_path, once=True, ma
     return _start(rows, checkpoint, "append", batch, once)
 
 
+def _one_case(rows: DataFrame) -> DataFrame:
+    """Cases merged per review and order: the least score, late if any row says so."""
+    return rows.groupBy("review_id", "order_id").agg(F.min("lowest_score").alias("lowest_score"), F.max("is_late").alias("is_late"))
+
+
+def run_low_review_cases(spark, reviews, orders, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
+    """One case per review of two stars or less and its order, whichever of the two arrives first.
+
+    The streams are joined without a time limit, so both sides stay in the
+    state store: a review waits for its order however long.  Merging a case
+    again changes nothing, so repeated rows and replayed batches are harmless.
+    """
+    table = SnapshotTable(spark, table_path, ["review_id", "order_id"], buckets)
+    low = (
+        extract_stream(spark, reviews, "order_reviews", max_files_per_trigger)
+        .where(F.col("review_score") <= 2)
+        .select("review_id", "order_id", F.col("review_score").alias("lowest_score"))
+    )
+    arrived, due = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    late = is_delivered() & (arrived != "") & (due != "") & later_text(arrived, due)
+    known = extract_stream(spark, orders, "shop_orders", max_files_per_trigger).select(
+        "order_id", F.coalesce(late, F.lit(False)).alias("is_late")
+    )
+
+    def batch(updates: DataFrame, batch_id: int) -> None:
+        # Kept because a commit reads its batch twice; counted first so that the join's state
+        # moves on in every partition even if the batch was committed before a restart.
+        cases = _one_case(updates).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cases.count()
+            table.upsert(cases, _one_case, version=batch_id + 1)
+        finally:
+            cases.unpersist()
+
+    return _start(low.join(known, "order_id").select("review_id", "order_id", "lowest_score", "is_late"), checkpoint, "append", batch, once)
+
+
 def run_orders_incremental_load(spark, source, table_path, checkpoint, once=True, max_files_per_trigger=None):
     """Append each distinct order row once to a Parquet table.
 
@@ -249,6 +286,13 @@ def streaming_order_current_state_job(spark: SparkSession, root: str) -> DataFra
     return _run_to_completion(spark, "order-current-state", root, "shop_orders", run_order_current_state)
 
 
+def streaming_low_review_cases_job(spark: SparkSession, root: str) -> DataFrame:
+    orders = f"{root.rstrip('/')}/shop_orders.parquet"
+    start = lambda session, reviews, checkpoint, table: run_low_review_cases(session, reviews, orders, checkpoint, table)
+    result = _run_to_completion(spark, "low-review-cases", root, "order_reviews", start)
+    return result.select("review_id", "order_id", "lowest_score", "is_late")
+
+
 def orders_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "orders-incremental-load")
     query = run_orders_incremental_load(

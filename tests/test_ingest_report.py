@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from agora.plans.report import REPORT_ANALYSES, marketplace_report_run
+import pytest
+from pyspark.errors import AnalysisException
+
+from agora.plans.report import REPORT_ANALYSES, finished_folder, marketplace_report_run
 from agora.plans.sql import reference_sql
-from agora.sources.ingest import ingest_marketplace_tables
-from agora.sources.tables import SCHEMAS
+from agora.sources.ingest import INGESTED, ingest_marketplace_tables
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -17,7 +19,7 @@ def test_ingest_laws_and_rerun(spark, data_dir, scratch_dir):
     first = {r.table_name: r for r in ingest_marketplace_tables(spark, root, out).collect()}
     for r in first.values():
         assert r.rows_read == r.rows_written + r.rows_quarantined + r.duplicates_dropped
-    for name in SCHEMAS:
+    for name in INGESTED:
         curated = spark.read.parquet(f"{out}/curated/{name}")
         assert curated.count() == curated.distinct().count()
     quarantine = spark.read.parquet(f"{out}/quarantine/shop_orders")
@@ -25,8 +27,12 @@ def test_ingest_laws_and_rerun(spark, data_dir, scratch_dir):
     typed = dict(spark.read.parquet(f"{out}/curated/shop_orders").dtypes)
     assert typed["order_purchase_timestamp"] == "timestamp_ntz"
     assert dict(spark.read.parquet(f"{out}/curated/order_payments").dtypes)["payment_value"] == "decimal(12,2)"
-    second = {r.table_name: r for r in ingest_marketplace_tables(spark, root, out).collect()}
+    second = {r.table_name: r for r in ingest_marketplace_tables(spark, root, out + "-again").collect()}
     assert second == first
+    with pytest.raises(AnalysisException, match="already exists"):
+        ingest_marketplace_tables(spark, root, out)
+    kept = {r.table_name: r.rows_written for r in first.values()}
+    assert {name: spark.read.parquet(f"{out}/curated/{name}").count() for name in INGESTED} == kept
 
 
 def test_report_finishes_after_a_stop(spark, data_dir, scratch_dir):
@@ -34,10 +40,11 @@ def test_report_finishes_after_a_stop(spark, data_dir, scratch_dir):
     out = os.path.join(scratch_dir, "report")
     names = list(REPORT_ANALYSES)
     marketplace_report_run(spark, root, out, only=names[:5])
-    done = {n: os.path.getmtime(os.path.join(out, n, "_SUCCESS")) for n in names[:5]}
+    done = {n: finished_folder(spark, out, n) for n in names[:5]}
+    os.makedirs(os.path.join(out, names[5], "0-cut-off"))  # an attempt that was stopped while writing
     summary = marketplace_report_run(spark, root, out).collect()
-    for n, stamp in done.items():
-        assert os.path.getmtime(os.path.join(out, n, "_SUCCESS")) == stamp
+    for n, folder in done.items():
+        assert finished_folder(spark, out, n) == folder and len(os.listdir(os.path.join(out, n))) == 1
     assert_same_rows(summary, duckdb_rows(root, reference_sql("marketplace_report_run")))
     for n in ("order_status_mix", "weekday_sales"):
-        assert_same_rows(spark.read.parquet(os.path.join(out, n)).collect(), duckdb_rows(root, reference_sql(n)))
+        assert_same_rows(spark.read.parquet(finished_folder(spark, out, n)).collect(), duckdb_rows(root, reference_sql(n)))
