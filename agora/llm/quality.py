@@ -2,16 +2,16 @@
 
 A document first has to pass two plain rules (enough words, not mostly repeated
 passages).  Then it is scored by how much more likely its character n-grams
-are under the trusted documents than under the whole corpus.  Every word gives
-one n-gram, its last three characters: endings are frequent enough to be
-counted well in any language, and symbols, shouting or table bars hung onto
-words show there.  N-grams are hashed into buckets, two multinomials over the
-buckets are counted, and the score is the mean log-likelihood ratio of the
-document's n-grams.
+are under the trusted documents than under the whole corpus.  Every three
+characters in a row are an n-gram, white space included, so junk shows wherever
+it stands: around words, inside them, or as one long string without a space.
+N-grams are hashed into buckets, two multinomials over the buckets are counted,
+and the score is the mean log-likelihood ratio of the document's n-grams.
 
 Everything is a Spark SQL expression.  The corpus is read once for the counts,
-for which each word's bucket number is shuffled.  The verdict is then a row-wise
-expression, so filtering needs no join, and texts are never shuffled.
+for which the texts are shuffled to the trusted ids: compressed, they are smaller
+than their n-grams.  The verdict is then a row-wise expression, so filtering
+needs no join.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ BUCKETS = 1 << 14
 NGRAM = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_SCORE = -1.0
+#: Labelled good text scores above -0.1, labelled poor text below -0.6.
+MIN_SCORE = -0.3
 
 
 def words_of(text: Column) -> Column:
@@ -38,9 +39,28 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
 
 
-def ngram_bucket(word: Column, buckets: int = BUCKETS) -> Column:
-    """Hash bucket of the n-gram that ends a word."""
-    return F.pmod(F.xxhash64(F.substring(word, -NGRAM, NGRAM)), F.lit(buckets)).cast("int")
+def _units(text: Column) -> Column:
+    """The text with two bytes for each character, so that any n-gram is found without reading from the start."""
+    return F.encode(F.coalesce(text, F.lit("")), "UTF-16BE")
+
+
+def _ngram_starts(units: Column) -> Column:
+    """Where the n-grams of ``units`` start; null if it is too short for one."""
+    size = F.octet_length(units)
+    return F.when(size >= 2 * NGRAM, F.sequence(F.lit(1), size - (2 * NGRAM - 1), F.lit(2)))
+
+
+def _ngram_bucket(units: Column, start: Column, buckets: int = BUCKETS) -> Column:
+    """Hash bucket of the n-gram at ``start``."""
+    return F.pmod(F.xxhash64(F.substring(units, start, F.lit(2 * NGRAM))), F.lit(buckets)).cast("int")
+
+
+def _score(text: Column, weights: Column) -> Column:
+    """Mean weight of the text's n-grams, 0 without any."""
+    # As a lambda's variable the bytes are held; a column's would be copied for every n-gram.
+    total = lambda units: F.aggregate(_ngram_starts(units), F.lit(0.0), lambda acc, k: acc + F.get(weights, _ngram_bucket(units, k)))
+    mean = lambda units: total(units) / (F.octet_length(units) / 2 - (NGRAM - 1))
+    return F.coalesce(F.get(F.transform(F.array(_units(text)), mean), F.lit(0)), F.lit(0.0))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -82,23 +102,21 @@ def ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     """``(bucket, weight)``: the log ratio of trusted to raw probability.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` holds the ids of trusted
-    documents.  Both counts cover every document they speak of.  A bucket's trusted
-    probability is smoothed towards its raw one, so unseen n-grams weigh
-    nothing until the corpus has shown them often.  Without any trusted
-    document all weights are 0.
+    documents.  Both counts cover every n-gram of every document they speak of.  A
+    bucket's trusted probability is smoothed towards its raw one, so unseen
+    n-grams weigh nothing until the corpus has shown them often.  Without any
+    trusted document all weights are 0.
     """
-    # Trusted ids grow with the corpus, so they are never broadcast.  What is
-    # shuffled to meet them is one small bucket number per word, not the texts.
+    # Trusted ids grow with the corpus, so they are never broadcast.
     marks = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("_trusted", F.lit(1))
-    width = "smallint" if buckets <= 1 << 15 else "int"
-    found = F.transform(words_of(F.col("text")), lambda w: ngram_bucket(w, buckets).cast(width))
     counts = (
-        docs.select("doc_id", found.alias("buckets"))
-        .join(marks.hint("merge"), "doc_id", "left")
-        # explode() would first filter on the size of the array and so split every text twice.
-        .select("_trusted", F.explode_outer("buckets").alias("bucket"))
-        .where(F.col("bucket").isNotNull())
-        .groupBy("bucket")
+        docs.select("doc_id", "text")
+        .join(marks.hint("shuffle_hash"), "doc_id", "left")
+        .select("_trusted", _units(F.col("text")).alias("units"))
+        # explode() would first filter on the size of the array and so build it twice.
+        .select("_trusted", "units", F.explode_outer(_ngram_starts(F.col("units"))).alias("start"))
+        .where(F.col("start").isNotNull())
+        .groupBy(_ngram_bucket(F.col("units"), F.col("start"), buckets).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target"))
     )
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
@@ -106,7 +124,7 @@ def ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     full = written(full, "ngram-counts")  # read three times below, counted once
     sums = full.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
     raw_sum, target_sum = sums.select("raw").scalar(), sums.select("target").scalar()
-    ratio = F.log((F.col("target") + 1) / (target_sum + buckets)) - F.log((F.col("raw") + 1) / (raw_sum + buckets))
+    ratio = F.log((F.col("target") + 1) / (F.col("raw") * target_sum / raw_sum + 1))
     return full.select("bucket", F.when(target_sum > 0, ratio).otherwise(0.0).alias("weight"))
 
 
@@ -135,7 +153,6 @@ def judged(docs: DataFrame, weights: Column) -> DataFrame:
     rows = rows.select("doc", "words", F.length(F.bin(F.size("words"))).alias("width"))
     rows = rows.select("doc", "words", "width", _marked_windows("words", "width").alias("marked"))
     rows = rows.select("doc", "words", _repeated("marked", "width").alias("starts"))
-    total = F.aggregate("words", F.lit(0.0), lambda acc, w: acc + F.get(weights, ngram_bucket(w)))
     measured = rows.select(
         "doc",
         F.size("words").cast("long").alias("n_words"),
@@ -143,7 +160,7 @@ def judged(docs: DataFrame, weights: Column) -> DataFrame:
         F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
         duplicate_lines(text).alias("n_dup_lines"),
         _covered("starts").alias("n_repeat_words"),
-        (total / F.greatest(F.size("words"), F.lit(1))).alias("score"),
+        _score(text, weights).alias("score"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from base64 import b64encode
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -166,6 +167,24 @@ def test_quality(spark, docs, empty):
     assert quality.good_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_junk_counts_wherever_it_stands(spark):
+    # Made-up junk in front of words, inside them, and as one long string without a space.
+    def spoiled(kind, k):
+        words = _text(k, 80).split()
+        if kind == "front":
+            return " ".join("%%%" + w for w in words)
+        if kind == "middle":
+            return " ".join(w[:2] + "%%%" + w[2:] for w in words)
+        return " ".join(words) + " " + b64encode(np.random.default_rng(k).bytes(3000)).decode() + "ing"
+
+    rows = [(k, _text(k, 80), "clean") for k in range(200)]
+    rows += [(1000 * n + k, spoiled(kind, k), kind) for n, kind in enumerate(("front", "middle", "unbroken"), 1) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(100)], "doc_id long, quality int, toxic int")
+    kept = quality.good_documents(docs, labels).groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in kept} == {"clean": 200}
+
+
 def test_mixing_meets_its_targets(spark, empty):
     # Made-up texts: a third insult someone.
     rows = [(k, _text(k, 80) + (" scum idiot" if k % 3 == 0 else ""), k % 3 == 0) for k in range(300)]
