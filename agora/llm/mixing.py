@@ -78,10 +78,12 @@ def memberships(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
     return docs.mapInArrow(score, f"{schema}, tokens long, posteriors array<double>")
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+def _rates(posteriors: np.ndarray, steps: list[np.ndarray], whole: int | None = None) -> np.ndarray:
+    """The rates after ``steps``.  With a domain ``whole``, its documents stay at 1 and no other rises above 1."""
     rates = np.ones(len(posteriors))
+    low, high = (0.0, np.inf) if whole is None else ((posteriors[:, whole] >= 0.5).astype(float), 1.0)
     for step in steps:
-        rates = np.maximum(0.0, rates - posteriors @ step)
+        rates = np.clip(rates - posteriors @ step, low, high)
     return rates
 
 
@@ -89,7 +91,7 @@ def _posteriors(batch, n: int) -> np.ndarray:
     return batch["posteriors"].flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
 
 
-def fitted_steps(members: DataFrame, targets: dict[str, float]) -> list[np.ndarray]:
+def fitted_steps(members: DataFrame, targets: dict[str, float], whole: int | None = None) -> list[np.ndarray]:
     """The steps that take all rates from 1 to the fit.
 
     The mixture's size is such that the domain with the largest target keeps
@@ -104,7 +106,7 @@ def fitted_steps(members: DataFrame, targets: dict[str, float]) -> list[np.ndarr
             total = np.zeros(n)
             for batch in batches:
                 p = _posteriors(batch, n)
-                total += (_rates(p, steps) * batch["tokens"].to_numpy()) @ p
+                total += (_rates(p, steps, whole) * batch["tokens"].to_numpy()) @ p
             yield pa.RecordBatch.from_pydict({"domain": pa.array(range(n), pa.int32()), "tokens": pa.array(total)})
 
         sums = members.select("tokens", "posteriors").mapInArrow(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
@@ -124,22 +126,29 @@ def fitted_steps(members: DataFrame, targets: dict[str, float]) -> list[np.ndarr
     raise RuntimeError(f"rates did not settle in {MOST_ROUNDS} rounds")
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], whole: str | None = None) -> DataFrame:
     """The columns of ``docs`` but ``text``, with ``tokens``, ``posteriors``, ``rate`` and ``copies``.
 
     ``docs`` has ``doc_id``, ``text`` and ``row``; ``labelled`` has ``doc_id`` and
     ``domain``.  ``copies`` is the rate rounded up or down by a hash of the row,
     so that it is the rate on average.  Null and blank texts count one token.
     Without labelled documents all domains are alike.
+
+    Documents judged to be of the domain ``whole`` count fully as such and occur
+    once; the others are only thinned out, never repeated.
     """
     domains = list(targets)
-    members = written(memberships(docs, domain_classifier(docs, labelled, domains)), "domain-memberships")
-    steps = fitted_steps(members, targets)
-    n = len(domains)
+    n, kept = len(domains), None if whole is None else domains.index(whole)
+    members = memberships(docs, domain_classifier(docs, labelled, domains))
+    if kept is not None:
+        sure = F.array(*[F.lit(float(k == kept)) for k in range(n)])
+        members = members.withColumn("posteriors", F.when(F.get("posteriors", F.lit(kept)) >= 0.5, sure).otherwise(F.col("posteriors")))
+    members = written(members, "domain-memberships")
+    steps = fitted_steps(members, targets, kept)
 
     def rate(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_posteriors(batch, n), steps))], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_posteriors(batch, n), steps, kept))], [*batch.schema.names, "rate"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.schema.fields)
     chance = F.pmod(F.xxhash64("row", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -156,11 +165,10 @@ def mixed_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detoxified_mixture(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as a mixture with few toxic tokens wants them, with the columns of ``docs``."""
+    """The rows of ``docs`` without the toxic text beyond its target share; clean text stays, and no row is repeated."""
     copy = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents-to-mix")
     rows = copy.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
-    found = mixed(rows, labels.select("doc_id", toxicity_domain().alias("domain")), TOXICITY_TARGETS)
+    found = mixed(rows, labels.select("doc_id", toxicity_domain().alias("domain")), TOXICITY_TARGETS, whole="clean")
     # Written, so that Spark knows their size and moves the texts only if it has to.
-    changed = written(found.where("copies <> 1").select("row", "copies"), "changed-copies")
-    times = F.coalesce("copies", F.lit(1))
-    return copy.join(changed, "row", "left").select("doc", F.explode(F.array_repeat(F.lit(0), times)).alias("copy")).select("doc.*")
+    dropped = written(found.where("copies = 0").select("row"), "dropped-rows")
+    return copy.join(dropped, "row", "left_anti").select("doc.*")

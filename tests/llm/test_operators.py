@@ -198,6 +198,18 @@ def test_mixing_meets_its_targets(spark, empty):
     assert mixing.detoxified_mixture(empty, none).count() == 0
 
 
+@pytest.mark.parametrize("toxic", [5, 300])
+def test_toxic_text_is_only_thinned_out(spark, toxic):
+    # Made-up texts: the first ones insult someone.
+    rows = [(k, _text(k, 80) + (" scum idiot" if k < toxic else "")) for k in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1, int(k < toxic)) for k in range(1000)], "doc_id long, quality int, toxic int")
+    times = Counter(r.doc_id for r in mixing.detoxified_mixture(docs, labels).collect())
+    assert set(times.values()) == {1} and all(k in times for k in range(toxic, 1000))
+    left = sum(k < toxic for k in times)
+    assert left == 5 if toxic == 5 else 5 <= left <= 25  # 2 % of what is left are 14
+
+
 def test_mixing_takes_odd_rows(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert mixing.detoxified_mixture(docs, none).columns == docs.columns
