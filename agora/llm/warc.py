@@ -9,7 +9,8 @@ serves as separator and the file is a plain series of members.
 The reader checks each record: its compression, version line, lengths and
 digests.  After a failed check it looks for the next place where a member or an
 uncompressed version line starts and holds, goes on from there, and reports the
-bytes between as a quarantined gap.
+bytes between as a quarantined gap.  It does the same within the content of a
+member, of which damage leaves what was decompressed before it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ PIECE = 16 << 10
 _EMPTY_MEMBER = zlib.compressobj(1, zlib.DEFLATED, 31).flush()
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
@@ -92,17 +94,30 @@ def write_archives(pages: DataFrame, folder: str, pages_per_archive: int = PAGES
     records.write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_archive).text(folder)
 
 
-def _unzipped(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``at`` and where it ends, or None if it is damaged."""
-    reader, view, content = zlib.decompressobj(31), memoryview(data), []
+def _unzipped(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """The content of the gzip member at ``at``, where it ends, and whether it is whole; damage ends it early."""
+    reader, view, content, start = zlib.decompressobj(31), memoryview(data), [], at
     try:
         # Piece by piece: the reader copies all that it is given beyond the member's end.
         while at < len(data) and not reader.eof:
             content.append(reader.decompress(view[at : at + PIECE]))
             at += PIECE
     except zlib.error:
-        return None
-    return (b"".join(content), min(at, len(data)) - len(reader.unused_data)) if reader.eof else None
+        return _before_damage(view, start, at)
+    return b"".join(content), min(at, len(data)) - len(reader.unused_data), reader.eof
+
+
+def _before_damage(view: memoryview, start: int, at: int) -> tuple[bytes, int, bool]:
+    """As ``_unzipped``, for a member whose damage shows in the piece at ``at``: an error discards all that its call decompressed."""
+    reader = zlib.decompressobj(31)
+    content = [reader.decompress(view[start:at])]
+    try:
+        while at < len(view):
+            content.append(reader.decompress(view[at : at + 1]))
+            at += 1
+    except zlib.error:
+        pass
+    return b"".join(content), at, False
 
 
 def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -124,23 +139,41 @@ def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     return headers, payload, end
 
 
+def _records(content: bytes):
+    """Yield ``(headers, payload)`` for each sound record in a member's content and ``(None, bytes)`` for what lies between."""
+    at, gap = 0, None
+    while at < len(content):
+        parsed = _parsed(content, at)
+        if parsed is None:
+            gap = at if gap is None else gap
+            following = _VERSION_LINE.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if gap is not None:
+            yield None, content[gap:at]
+            gap = None
+        yield parsed[:2]
+        at = parsed[2]
+    if gap is not None:
+        yield None, content[gap:]
+
+
 def salvaged(data: bytes):
-    """Yield ``(offset, end, headers, payload)`` for each sound record and ``(offset, end, None, None)`` for each gap."""
+    """Yield ``(offset, end, headers, payload)`` for each sound record and ``(offset, end, None, bytes)`` for each gap.
+
+    Records and gaps within a gzip member have the member's place; such a gap
+    holds its decompressed bytes.  Other gaps have None.
+    """
     at, gap = 0, None
     while at < len(data):
         found, end = [], None
         if data.startswith(_MEMBER, at):
-            member_at = _unzipped(data, at)
-            if member_at is not None:
-                content, end = member_at
-                inner = 0
-                while inner < len(content):
-                    parsed = _parsed(content, inner)
-                    if parsed is None:
-                        end = None
-                        break
-                    found.append(parsed[:2])
-                    inner = parsed[2]
+            content, stop, whole = _unzipped(data, at)
+            found = list(_records(content))
+            if any(headers is not None for headers, _ in found) or whole and not content:
+                # A member cut short runs into the next one.
+                following = -1 if whole else data.find(_MEMBER, at + 1, stop + len(_MEMBER))
+                end = stop if following < 0 else following
         else:
             parsed = _parsed(data, at)
             if parsed is not None:
@@ -192,7 +225,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records and gaps of all archives in ``folder``, as ``archive, offset, end, record_type, ...``.
 
     A gap has ``record_type`` ``gap`` and spans the quarantined bytes ``offset`` to
-    ``end``.  Each archive is read by one task and must fit into its memory.
+    ``end``, or is the ``payload`` if it lies within the gzip member there.  Each archive is read by one task and must fit into its memory.
     """
     return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(_read, _SCHEMA)
 

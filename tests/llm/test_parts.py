@@ -109,6 +109,20 @@ def test_reader_salvages_what_follows_damage():
     assert [(a, b) for a, b, h, _ in found if h is None] == [(first, first + len(members[2])), (len(data) - 4, len(data))]
 
 
+def test_reader_salvages_records_within_a_member():
+    rng = np.random.default_rng(5)
+    payloads = [rng.bytes(9000) for _ in range(5)]
+    records = [warc.record("response", {"WARC-Payload-Digest": "sha1:" + warc.payload_digest(p)}, p) for p in payloads]
+    bad = records[2].replace(payloads[2][:9], b"corrupted")  # deliberately corrupted
+    whole = warc.member(b"".join([*records[:2], bad, *records[3:]]))
+    assert [(h is None, p) for *_, h, p in warc.salvaged(whole)] == [(k == 2, bad if k == 2 else p) for k, p in enumerate(payloads)]
+    sound, last = warc.member(b"".join(records)), _archive([b"last"])[0]
+    broken = sound[:30_000] + b"\xff" * 20_000  # deliberately corrupted
+    for data in (sound[:30_000], sound[:30_000] + last, broken + last):
+        found = [p for *_, h, p in warc.salvaged(data) if h is not None]
+        assert found == payloads[:3] + [b"last"] * data.endswith(last)
+
+
 def test_large_record_still_ends_with_zero():
     data = warc.member(bytes(17 << 20))
     assert data[-1] == 0 and warc._unzipped(data, 0)[0] == bytes(17 << 20)
