@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+    |<(?P<raw>script|style|noscript|template|title|svg|iframe)(?=[\s/>]|\Z).*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
     |<[!?/][^>]*>?
     |(?P<text>[^<]+|<)""",

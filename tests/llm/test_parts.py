@@ -134,6 +134,11 @@ def test_blocks_of_broken_html():
     assert leaf_blocks("") == []
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", "<svg class='icon' />", "<svg-icon>", "<title-bar>", "<template-card x='1'>", "<svg a='/'><path/>x</svg>", "<svg\n>x</svg>"])
+def test_text_after_skipped_elements_stays(tag):
+    assert [b.text for b in leaf_blocks(f"<p>a</p>{tag}<p>b</p><svg><path/>x</svg><p>c</p>")] == ["a", "b", "c"]
+
+
 def test_labeller_finds_main_text_of_unseen_pages():
     words = [f"w{k}" for k in range(500)]
     labeller = trained_labeller(words, layouts=400)
