@@ -31,11 +31,15 @@ _FOUND = re.compile(
     rf"""
     (?P<email>(?<![\w.+%-])[\w.+%-]{{1,64}}@[A-Za-z0-9-]{{1,63}}(?:\.[A-Za-z0-9-]{{1,63}}){{1,8}})
     |(?P<hex>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}})(?![0-9A-Za-z]))
+    |(?P<iban>(?<![0-9A-Za-z])[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}|(?:[ -][0-9A-Z]{{4}}){{2,12}}(?:[ -][0-9A-Z]{{1,3}})?)(?![0-9A-Za-z]))
     |(?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\.?\d))
     |(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))
     |(?P<date>(?<![\d./-])(?:\d{{4}}-\d\d-\d\d|\d\d([./])\d\d\g<dot>\d{{4}})(?![./-]?\d))
     |(?P<ssn>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d-]))
-    |(?P<card>(?<![\d.])(?:\d{{4}}([ -])\d{{4}}\g<gap>\d{{4}}\g<gap>\d{{4}}|\d{{13,19}})(?!\d))
+    |(?P<card>(?<![\d.])(?:
+        \d{{4}}([ -])(?:\d{{4}}\g<gap>\d{{4}}\g<gap>\d{{4}}(?:\g<gap>\d{{1,3}}(?![ ./-]?\d))?|\d{{6}}\g<gap>\d{{4,5}}|\d{{5}}\g<gap>\d{{6}}|\d{{4}}\g<gap>\d{{5}})
+        |\d{{6}}[ -]\d{{7,13}}|\d{{13,19}})(?!\d))
+    |(?P<national>(?<![\w.+/-])(?:(?:1[ .-])?(?:\(\d{{3}}\)[ ]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\(0\d{{1,4}}\)[ ]?\d{{3,4}}[ -]?\d{{3,4}}|0\d{{1,4}}[ /-]\d{{3,4}}[ -]?\d{{3,5}})(?![.-]?\d))
     """.replace(r"([./])", r"(?P<dot>[./])").replace(r"([ -])", r"(?P<gap>[ -])").replace(r"\g<dot>", "(?P=dot)").replace(r"\g<gap>", "(?P=gap)"),
     re.VERBOSE,
 )
@@ -81,12 +85,45 @@ def check_digit(digits: str) -> int:
     return -sum(doubled) % 10
 
 
+def _refilled(text: str, new: str) -> str:
+    """``text`` with its letters and digits replaced by those of ``new``, in order."""
+    changed = iter(new)
+    return re.sub(r"[0-9A-Za-z]", lambda _: next(changed), text)
+
+
+def _beginnings(text: str):
+    """``text``, then without its last group, and so on: another number may follow the one that is meant."""
+    ends = [*(m.start() for m in re.finditer("[ -]", text)), len(text)]
+    return (text[:end] for end in reversed(ends))
+
+
 def _card(text: str, key: bytes) -> str:
+    for own in _beginnings(text):
+        digits = re.sub(r"\D", "", own)
+        if 13 <= len(digits) <= 19 and check_digit(digits[:-1]) == int(digits[-1]) and len(set(digits)) > 1:
+            new = _characters(digits[:-1], key, "card")
+            return _refilled(own, new + str(check_digit(new))) + text[len(own) :]
+    return text
+
+
+def _remainder(iban: str) -> int:
+    """What the account number leaves when divided by 97; 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
+def _iban(text: str, key: bytes) -> str:
+    for own in _beginnings(text):
+        plain = re.sub("[ -]", "", own)
+        if 15 <= len(plain) <= 34 and _remainder(plain) == 1:
+            new = _characters(plain[4:], key, f"iban {plain[:2]}")
+            return _refilled(own, f"{plain[:2]}{98 - _remainder(plain[:2] + '00' + new):02d}{new}") + pseudonymised(text[len(own) :], key)[0]
+    return text[:2] + pseudonymised(text[2:], key)[0]  # other numbers may stand in it
+
+
+def _national(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
-        return text
-    changed = iter((new := _characters(digits[:-1], key, "card")) + str(check_digit(new)))
-    return re.sub(r"\d", lambda _: next(changed), text)
+    kept = 1 if digits[0] == "0" or len(digits) == 11 else 0  # the prefix for calls within the country
+    return _refilled(text, digits[:kept] + _characters(digits[kept:], key, "national"))
 
 
 def _date(text: str, key: bytes) -> str:
@@ -136,7 +173,7 @@ def _hex(text: str, key: bytes) -> str:
     return _characters(text, key, "hex", (digits,))
 
 
-_KINDS = {"card": _card, "date": _date, "ip": _ip, "phone": _phone, "ssn": _ssn, "email": _email, "hex": _hex}
+_KINDS = {"card": _card, "date": _date, "ip": _ip, "phone": _phone, "ssn": _ssn, "email": _email, "hex": _hex, "iban": _iban, "national": _national}
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
@@ -88,7 +89,32 @@ def test_pseudonyms_keep_the_format_and_link_equal_values():
     assert spaced == plain and pseudonyms.check_digit(plain[:-1]) == int(plain[-1]) and plain != "4111111111111111"
 
 
-@pytest.mark.parametrize("text", ["4111111111111112", "2001-02-30", "999.1.1.1", "000-12-3456", "version 3.0", "no numbers", "", "12345"])
+# Made-up personal data: phone, card and account numbers.
+@pytest.mark.parametrize("text", ["(555) 010-4477", "555-010-4477", "1-555-010-4477", "030/1234567", "(030) 1234 567"])
+def test_national_phone_numbers_are_replaced(text):
+    new, count = pseudonyms.pseudonymised(f"call {text}.", KEY)
+    assert count == 1 and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {text}.")
+
+
+@pytest.mark.parametrize("text", ["3782 822463 10005", "3782-822463-10005", "3056 930902 5904", "4111 1111 1111 1111", "4222 2222 22222"])
+def test_cards_in_any_grouping_are_replaced(text):
+    new, count = pseudonyms.pseudonymised(f"{text} 12 times", KEY)
+    digits = re.sub(r"\D", "", new.removesuffix(" 12 times"))
+    assert count == 1 and new.endswith(" 12 times") and pseudonyms.check_digit(digits[:-1]) == int(digits[-1])
+    assert digits == pseudonyms.pseudonymised(re.sub(r"\D", "", text), KEY)[0]
+
+
+@pytest.mark.parametrize("text", ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "AT61 1904 3002 3457 3201"])
+def test_account_numbers_are_replaced(text):
+    new, count = pseudonyms.pseudonymised(f"to {text} now", KEY)
+    plain = new[3:-4].replace(" ", "")
+    assert count == 1 and plain[:2] == text[:2] and pseudonyms._remainder(plain) == 1
+    assert pseudonyms.pseudonymised(text.replace(" ", ""), KEY)[0] == plain
+    card = "4111 1111 1111 1111"
+    assert card not in pseudonyms.pseudonymised(f"{text} {card}", KEY)[0] and card not in pseudonyms.pseudonymised(f"AB12 {card}", KEY)[0]
+
+
+@pytest.mark.parametrize("text", ["4111111111111112", "2001-02-30", "999.1.1.1", "000-12-3456", "version 3.0", "no numbers", "", "12345", "GB83 WEST 1234 5698 7654 32"])
 def test_invalid_values_stay(text):
     assert pseudonyms.pseudonymised(text, KEY) == (text, 0)
 
