@@ -2,7 +2,8 @@
 
 The tokenizer never joins a word with what stands before the space in front of
 it, so a text may be cut there and each word encoded on its own.  Words repeat
-a lot; each is encoded once per process and then looked up.
+a lot; each is encoded once per process and then looked up.  Texts that quote an
+added token, such as an end mark, are encoded whole: it has an id of its own.
 """
 
 from __future__ import annotations
@@ -34,8 +35,24 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def _added_tokens(path: str) -> re.Pattern | None:
+    """Finds the added tokens of the tokenizer file at ``path`` in a text; None if it has none."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens") or []
+    return re.compile("|".join(re.escape(t["content"]) for t in added)) if added else None
+
+
+def _whole_encoder(path: str):
+    """``text -> ids`` for the tokenizer file at ``path``, added tokens included."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _encoder(path: str):
-    """``text -> ids`` for the tokenizer file at ``path``; special tokens' names are ordinary text.
+    """``text -> ids`` for the tokenizer file at ``path`` and texts without added tokens.
 
     If merges are ranked as their results are numbered, the vocabulary alone
     says which merge comes first, and a faster library can apply it.
@@ -50,12 +67,7 @@ def _encoder(path: str):
         of, results = _byte_of(), set(merged)
         ranks = {bytes(of[c] for c in token): k for token, k in vocabulary.items() if k < 256 or k in results}
         return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return _whole_encoder(path)
 
 
 class TokenIds(dict):
@@ -64,12 +76,16 @@ class TokenIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self._encode = _encoder(path)
+        self._added = _added_tokens(path)
+        self._encode_whole = _whole_encoder(path) if self._added else None
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = array("I", self._encode(" " + word)).tobytes()
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if self._added and self._added.search(text):
+            return array("I", self._encode_whole(text)).tobytes()
         if _LOOSE_SPACE.search(text):
             return array("I", self._encode(text)).tobytes()
         if len(self) > MEMORY:

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from agora.llm import chat, covering, pseudonyms, warc
+from agora.llm import chat, covering, pseudonyms, tokens, warc
 from agora.llm.bin_slack import closest_fill, fillings
 from agora.llm.block_labeller import block_vector
 from agora.llm.html_blocks import leaf_blocks
@@ -76,6 +76,18 @@ def test_formatted_turns_read_back(role, text):
     assert chat.unescaped(formatted[start:end]) == text
 
 
+def test_quoted_added_tokens_keep_their_id(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    model = Tokenizer(models.BPE({c: b for c, b in tokens._byte_of().items()}, []))
+    model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    model.add_special_tokens(["<|endoftext|>"])
+    model.save(path := f"{tmp_path}/tokenizer.json")
+    encode = tokens.TokenIds(path)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y z", "a < b |> c", ""):
+        assert np.frombuffer(encode(text), "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_permutation_hits_every_value_once():
     assert sorted(pseudonyms.permuted(v, 1000, KEY, "x") for v in range(1000)) == list(range(1000))
 
