@@ -16,6 +16,8 @@ from functools import lru_cache
 
 #: Words remembered per process; beyond that the memory starts anew.
 MEMORY = 400_000
+#: Longer words are encoded each time, so the memory is bounded in bytes too.
+LONGEST = 64
 
 #: How byte-level tokenizers of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 
 
-def _byte_of() -> dict[str, int]:
+def byte_of() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
 
     Printable Latin-1 characters stand for themselves, the other bytes in order
@@ -42,17 +44,18 @@ def _added_tokens(path: str) -> re.Pattern | None:
     return re.compile("|".join(re.escape(t["content"]) for t in added)) if added else None
 
 
-def _whole_encoder(path: str):
-    """``text -> ids`` for the tokenizer file at ``path``, added tokens included."""
+def _whole_encoder(path: str, plain: bool = False):
+    """``text -> ids`` for the tokenizer file at ``path``; added tokens have their own ids unless ``plain``."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _encoder(path: str):
-    """``text -> ids`` for the tokenizer file at ``path`` and texts without added tokens.
+def plain_encoder(path: str):
+    """``text -> ids`` for the tokenizer file at ``path``; added tokens are ordinary text.
 
     If merges are ranked as their results are numbered, the vocabulary alone
     says which merge comes first, and a faster library can apply it.
@@ -64,10 +67,10 @@ def _encoder(path: str):
     if all(a < b for a, b in zip([255, *merged], merged)):
         import tiktoken
 
-        of, results = _byte_of(), set(merged)
+        of, results = byte_of(), set(merged)
         ranks = {bytes(of[c] for c in token): k for token, k in vocabulary.items() if k < 256 or k in results}
         return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return _whole_encoder(path)
+    return _whole_encoder(path, plain=True)
 
 
 class TokenIds(dict):
@@ -75,12 +78,14 @@ class TokenIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self._encode = _encoder(path)
+        self._encode = plain_encoder(path)
         self._added = _added_tokens(path)
         self._encode_whole = _whole_encoder(path) if self._added else None
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self._encode(" " + word)).tobytes()
+        ids = array("I", self._encode(" " + word)).tobytes()
+        if len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:

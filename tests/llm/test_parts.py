@@ -79,7 +79,7 @@ def test_formatted_turns_read_back(role, text):
 def test_quoted_added_tokens_keep_their_id(tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
-    model = Tokenizer(models.BPE({c: b for c, b in tokens._byte_of().items()}, []))
+    model = Tokenizer(models.BPE({c: b for c, b in tokens.byte_of().items()}, []))
     model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     model.add_special_tokens(["<|endoftext|>"])
     model.save(path := f"{tmp_path}/tokenizer.json")
