@@ -57,6 +57,11 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.extract(F.lit("DAY"), span) * 24 + F.extract(F.lit("HOUR"), span)
 
 
+def seconds_since_1970(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp, fractions dropped (long)."""
+    return F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a zone-less timestamp, as a date."""
     return F.trunc(ts.cast("date"), "month")

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.dates import parse_time
+
 ORDER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -85,3 +87,9 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews without exact copies; their texts are replaced by digests, so that no text is shuffled."""
     texts = [c for c in reviews.columns if c.startswith("review_comment_")]
     return reviews.withColumns({c: F.sha2(c, 256) for c in texts}).distinct()
+
+
+def current_purchases(orders: DataFrame) -> DataFrame:
+    """``(order_id, customer_id, purchased_at)`` of orders whose current version has a valid purchase time."""
+    times = latest_order_versions(orders).select("order_id", "customer_id", parse_time(F.col("order_purchase_timestamp")).alias("purchased_at"))
+    return times.where(F.col("purchased_at").isNotNull())

@@ -151,12 +151,11 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
     """Recency, frequency and monetary value per person.
 
     Each order counts once in its current version and each payment once.
-    ``as_of`` is the day after the latest valid purchase among the current
-    orders, computed as a scalar subquery; recency is whole days from the date
-    of the person's last purchase to it.
+    ``as_of`` is the day after the latest valid purchase among all rows,
+    computed as a scalar subquery; recency is whole days from the date of the
+    person's last purchase to it.
     """
-    current = latest_order_versions(orders)
-    latest_day = current.select(F.max(parse_time(F.col("order_purchase_timestamp")).cast("date"))).scalar()
+    latest_day = orders.select(F.max(parse_time(F.col("order_purchase_timestamp")).cast("date"))).scalar()
     as_of = F.date_add(latest_day, 1)
     paid = distinct_payments(payments).groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
     per_order = _current_purchases(orders, customers).join(paid, "order_id", "left")
@@ -223,14 +222,14 @@ def monthly_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
 def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For persons with two or more orders with a valid purchase: first two purchase times and days between.
 
-    Orders are taken once, in their current version.  The first two purchases
+    Orders are taken once, in the latest of their versions that has a valid
+    purchase time.  The first two purchases
     come from two ``min`` aggregates over (time, order) rather than a sort per
     person, so a person with very many orders never lands whole in one sorted
     task.
     """
     bought = (
-        _current_purchases(orders, customers)
-        .where(F.col("purchased_at").isNotNull())
+        _current_purchases(orders.where(parse_time(F.col("order_purchase_timestamp")).isNotNull()), customers)
         .select("customer_unique_id", "order_id", F.struct("purchased_at", "order_id").alias("_p"))
     )
     first = bought.groupBy("customer_unique_id").agg(

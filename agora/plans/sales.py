@@ -9,7 +9,7 @@ from agora.functions.dates import month_start, parse_time, weekday_name, weekday
 from agora.functions.numbers import exact_mean
 from agora.functions.numbers import percent_of
 from agora.operators.shares import order_rows, payments_per_order, share_of_total
-from agora.operators.versions import distinct_payments, latest_order_versions
+from agora.operators.versions import current_purchases, distinct_lines, distinct_payments, latest_order_versions
 from agora.plans.common import is_delivered, result_money
 from agora.sources.tables import Tables
 
@@ -344,3 +344,48 @@ def order_value_quantiles(
 def order_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return order_value_quantiles(t.shop_orders, t.order_payments)
+
+
+def sales_cube(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, orders and item value for every combination of category, customer state and purchase month, with all subtotals.
+
+    A subtotal leaves its dimension NULL and sets the dimension's ``all_`` flag,
+    which a stored NULL doesn't.  An order has one state and one month but
+    may have several categories; one of them is marked, so that orders are counted
+    once where categories are totalled.  Lines are summed to the finest cells first,
+    and only these are repeated for the eight groupings.
+    """
+    dimensions = ["category", "customer_state", "order_month"]
+    homes = customers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state")
+    placed = current_purchases(orders).join(homes, "customer_id").select("order_id", "customer_state", month_start(F.col("purchased_at")).alias("order_month"))
+    per_category = (
+        distinct_lines(items)
+        .select("order_id", "product_id", "price")
+        .join(products.select("product_id", F.col("product_category_name").alias("category")), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("price").alias("_value"))
+    )
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    cells = (
+        per_category.withColumn("_first", first.cast("int"))
+        .join(placed, "order_id")
+        .groupBy(*dimensions)
+        .agg(F.sum("_lines").alias("_lines"), F.sum("_value").alias("_value"), F.count(F.lit(1)).alias("_orders"), F.sum("_first").alias("_firsts"))
+    )
+    flags = dict(zip(("all_categories", "all_states", "all_months"), dimensions))
+    cube = cells.cube(*dimensions).agg(
+        *((F.grouping(c) == 1).alias(flag) for flag, c in flags.items()),
+        *(F.sum(c).alias(c) for c in ("_lines", "_orders", "_firsts", "_value")),
+    )
+    return cube.where("_lines is not null").select(
+        *dimensions,
+        *flags,
+        F.col("_lines").alias("line_count"),
+        F.when(F.col("all_categories"), F.col("_firsts")).otherwise(F.col("_orders")).alias("order_count"),
+        result_money(F.col("_value")).alias("items_value"),
+    )
+
+
+def sales_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sales_cube(t.shop_orders, t.shop_customers, t.order_items, t.products)

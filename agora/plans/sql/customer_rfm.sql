@@ -10,7 +10,7 @@ WITH cur AS (SELECT * EXCLUDE (rn) FROM (
                order_estimated_delivery_date DESC NULLS LAST, customer_id DESC NULLS LAST, order_status DESC NULLS LAST) AS rn
     FROM shop_orders) WHERE rn = 1),
 o AS (SELECT order_id, customer_id, CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS t FROM cur),
-as_of_day AS (SELECT CAST(max(t) AS DATE) + 1 AS d FROM o),
+as_of_day AS (SELECT CAST(max(CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END) AS DATE) + 1 AS d FROM shop_orders),
 c AS (SELECT DISTINCT ON (customer_id) * FROM shop_customers),
 p AS (SELECT order_id, sum(CAST(payment_value AS DECIMAL(12,2))) AS paid
       FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM order_payments) GROUP BY order_id),

@@ -1,4 +1,4 @@
--- Persons with two or more current orders with a valid purchase: first two purchase times and days between.
+-- Persons with two or more orders, each in the latest version that has a valid purchase: first two purchase times and days between.
 WITH cur AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY order_id
@@ -8,7 +8,8 @@ WITH cur AS (SELECT * EXCLUDE (rn) FROM (
                order_delivered_customer_date DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
                order_approved_at DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
                order_estimated_delivery_date DESC NULLS LAST, customer_id DESC NULLS LAST, order_status DESC NULLS LAST) AS rn
-    FROM shop_orders) WHERE rn = 1),
+    FROM shop_orders
+    WHERE CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END IS NOT NULL) WHERE rn = 1),
 c AS (SELECT DISTINCT ON (customer_id) * FROM shop_customers),
 j AS (SELECT c.customer_unique_id, o.order_id, CASE WHEN regexp_full_match(o.order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(o.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS t FROM cur o JOIN c ON c.customer_id = o.customer_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY t, order_id) AS k,
