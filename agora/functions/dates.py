@@ -62,6 +62,13 @@ def seconds_since_1970(ts: Column) -> Column:
     return F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def time_from_seconds(seconds: Column) -> Column:
+    """Zone-less timestamp of seconds since 1970-01-01 00:00:00; NULL stays NULL."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    days = F.floor(seconds / F.lit(86400))
+    return start + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), (seconds - days * 86400).cast("decimal(18,6)"))
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a zone-less timestamp, as a date."""
     return F.trunc(ts.cast("date"), "month")

@@ -10,7 +10,8 @@ import pytest
 from agora.plans.sql import reference_sql
 from agora.sources.curated import SnapshotTable
 from agora.sources.tables import read_table
-from agora.streaming import jobs
+from agora.streaming import jobs, timeouts
+from tests.fixtures import frame
 from tests.oracle import assert_same_rows, duckdb_rows
 
 STREAMS = {
@@ -92,3 +93,32 @@ def test_replayed_batch_after_published_snapshot(spark, data_dir, scratch_dir, n
     assert SnapshotTable(spark, result).versions() == before
     got = SnapshotTable(spark, result).read().collect()
     assert_same_rows(got, duckdb_rows(root, reference_sql(name)))
+
+
+def test_stage_timeouts_survive_restarts_and_late_rows(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    files = _arrival_files(spark, root, "shop_orders", scratch_dir, parts=4)
+    landing, checkpoint, changes = (os.path.join(scratch_dir, n) for n in ("landing", "checkpoint", "changes"))
+    _land(files[:2], landing)
+    timeouts.run_stage_timeouts(spark, landing, checkpoint, changes, max_files_per_trigger=1).awaitTermination()
+    early = timeouts.current_alerts(spark.read.parquet(changes)).count()
+    _land(files[2:], landing)
+    timeouts.run_stage_timeouts(spark, landing, checkpoint, changes).awaitTermination()
+    told = spark.read.parquet(changes)
+    assert told.count() == told.select("order_id", "change").distinct().count() and early > 0
+    assert_same_rows(timeouts.current_alerts(told).collect(), duckdb_rows(root, reference_sql("order_stage_timeouts")))
+
+
+def test_silent_orders_are_alerted_and_alerts_withdrawn(spark, scratch_dir):
+    # Made-up orders, one file after the other: 1 stays silent while 2 moves the clock on, then 1 turns out to be approved in time.
+    landing, checkpoint, changes = (os.path.join(scratch_dir, n) for n in ("landing", "checkpoint", "changes"))
+    at = lambda day: f"2018-03-{day:02d} 12:00:00"
+    arrivals = [(1, "created", at(1), None), (2, "created", at(8), None), (1, "canceled", at(1), None), (3, "canceled", at(2), at(10))]
+    seen = []
+    for order_id, status, bought, approved in arrivals:
+        rows = [{"order_id": order_id, "order_status": status, "order_purchase_timestamp": bought, "order_approved_at": approved}]
+        frame(spark, "shop_orders", rows).coalesce(1).write.mode("append").parquet(landing)
+        timeouts.run_stage_timeouts(spark, landing, checkpoint, changes).awaitTermination()
+        told = timeouts.current_alerts(spark.read.schema(timeouts._CHANGES).parquet(changes)).collect()
+        seen.append(sorted((r.order_id, r.stage, str(r.deadline), r.ended_at and str(r.ended_at)) for r in told))
+    assert seen == [[], [(1, "approval", at(8), None)], [], []]
