@@ -11,7 +11,7 @@ from agora.operators.sampling import stratified_sample
 from agora.operators.versions import latest_order_versions
 from agora.plans.common import is_delivered
 from agora.plans.delivery import delivery_band, delivery_days, is_late_text
-from agora.sources.curated import SnapshotTable
+from agora.sources.changes import merged_table
 from agora.sources.tables import Tables
 from agora.workspace import run_folder
 
@@ -131,15 +131,14 @@ def stratified_order_sample_job(spark: SparkSession, root: str) -> DataFrame:
     return stratified_order_sample(Tables(spark, root).shop_orders)
 
 
-def upsert_latest_orders(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge a batch of order versions into the curated current-orders table and return it.
+def upsert_latest_orders(batch: DataFrame, target: str, current: DataFrame | None = None) -> DataFrame:
+    """The current version of every order after ``batch``, written to the new folder ``target``.
 
-    Re-running with the same batch commits an identical snapshot.
+    ``current`` is the table so far.  Merging the same batch again gives the same table.
     """
-    return SnapshotTable(spark, table_path, ["order_id"]).upsert(batch, latest_order_versions)
+    return merged_table(latest_order_versions, batch, target, current)
 
 
 def orders_latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the order extract into a fresh curated table and return the current versions."""
-    table = run_folder(spark, "orders-latest")
-    return upsert_latest_orders(spark, Tables(spark, root).shop_orders, table)
+    """The order extract merged into a new table of current versions."""
+    return upsert_latest_orders(Tables(spark, root).shop_orders, run_folder(spark, "orders-latest"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agora.functions.dates import month_start, parse_time, whole_hours
 from agora.functions.numbers import exact_mean, percent_of
 from agora.operators.shares import reviews_per_order, share_of_total
-from agora.sources.curated import SnapshotTable
+from agora.sources.changes import merged_table
 from agora.sources.tables import Tables
 from agora.workspace import run_folder
 
@@ -88,15 +88,17 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return best.select("review_id", "order_id", *[F.col(f"_v.{c}").alias(c) for c in REVIEW_COLUMNS[2:]])
 
 
-def upsert_latest_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge a batch of review rows into the curated reviews table keyed by review and order."""
-    return SnapshotTable(spark, table_path, ["review_id", "order_id"]).upsert(batch.select(*REVIEW_COLUMNS), latest_reviews)
+def upsert_latest_reviews(batch: DataFrame, target: str, current: DataFrame | None = None) -> DataFrame:
+    """The latest version of every review and order pair after ``batch``, written to the new folder ``target``.
+
+    ``current`` is the table so far.  Merging the same batch again gives the same table.
+    """
+    return merged_table(latest_reviews, batch.select(*REVIEW_COLUMNS), target, current)
 
 
 def reviews_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the review extract into a fresh curated table and return it."""
-    table = run_folder(spark, "reviews-latest")
-    return upsert_latest_reviews(spark, Tables(spark, root).order_reviews, table)
+    """The review extract merged into a new table of latest versions."""
+    return upsert_latest_reviews(Tables(spark, root).order_reviews, run_folder(spark, "reviews-latest"))
 
 
 # Days a survey may stay unanswered before it counts as backlog.

@@ -1 +1 @@
-"""Table schemas, loading and curated ingest."""
+"""Table schemas, loading and curated ingest and tables kept current."""

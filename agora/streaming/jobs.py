@@ -1,23 +1,16 @@
 """Streaming jobs: extract files arrive in a folder and results stay current.
 
 Each job reads one extract as a file stream with its declared schema, keeps
-its progress in a checkpoint folder, and either appends to a Parquet table
-(the file sink's log makes that exactly-once) or upserts into a
-:class:`~agora.sources.curated.SnapshotTable` from ``foreachBatch``.  The
-snapshot for micro-batch ``b`` is always built from snapshot ``b - 1`` and
-batch ``b``, so a batch replayed after a failure rewrites the same snapshot;
-only the buckets holding the batch's keys are read and rewritten.
-
-No job sets a watermark: the contracts count rows however late they arrive,
-so aggregation state is kept for every key.  The keys are small (statuses,
-months, payment types, days, seller-days) except where a job must remember
-every line or order; there the state store should be the RocksDB provider
-on a cluster.
-
-Result tables keyed by orders or seller-days grow with the whole history;
-their ``run_*`` functions take ``buckets`` to fix the table's bucket count
-when it is created (by default it is sized from the first micro-batch, which
-suits a table loaded in one batch, not a long-lived stream).
+its progress in a checkpoint folder, and appends to a Parquet folder: either
+new rows through the file sink, or what a micro-batch changed (see
+``agora.sources.changes``).  ``newest_rows`` with the job's ``RESULT_KEYS`` makes
+the current table of the changes; for order versions ``latest_order_versions``
+does, for service cases ``current_cases``.
+
+No job sets a watermark: rows count however late they arrive, so aggregation
+state is kept for every key.  The keys are small (statuses, months, payment
+types, days, seller-days) except where a job must remember every line or
+order; there the state store should be the RocksDB provider on a cluster.
 
 ``run_*`` functions start a query and return its ``StreamingQuery``;
 ``*_job(spark, root)`` run one over an extract folder to completion and
@@ -31,13 +24,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from agora.functions.dates import later_text, month_start, parse_time
 from agora.functions.numbers import exact_mean
 from agora.operators.versions import latest_order_versions
 from agora.plans.common import is_delivered, result_money
-from agora.sources.curated import SnapshotTable
+from agora.sources.changes import append_changes, newest_rows
 from agora.sources.tables import SCHEMAS, with_money
 from agora.workspace import is_directory, run_folder
 
@@ -65,42 +57,32 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch: Callable[[DataFrame
     return writer.start()
 
 
-# Bucket count for result tables keyed by a small domain (statuses, months,
-# payment types, days): the whole table stays a handful of small files.
-SMALL_KEY_BUCKETS = 16
-
+def _appended(folder: str, finish: Callable[[DataFrame], DataFrame] = lambda d: d) -> Callable[[DataFrame, int], None]:
+    return lambda updates, batch_id: append_changes(finish(updates), batch_id, folder)
 
-def _keyed_upsert(
-    spark: SparkSession, table_path: str, keys: list[str], finish: Callable[[DataFrame], DataFrame], buckets: int | None = None
-):
-    table = SnapshotTable(spark, table_path, keys, buckets)
 
-    def batch(updates: DataFrame, batch_id: int) -> None:
-        # The commit reads the micro-batch twice (its buckets, then its rows);
-        # keeping its changed keys avoids re-running the stateful aggregation.
-        # Counting first runs the aggregation over every partition even when a
-        # replayed batch finds its snapshot already committed.
-        changed = finish(updates).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            changed.count()
-            table.replace_keys(changed, batch_id + 1)
-        finally:
-            changed.unpersist()
+#: What identifies a row of each job's current table.
+RESULT_KEYS = {
+    "order_status_counts": ["status"],
+    "monthly_orders": ["window_start"],
+    "payment_totals": ["payment_type"],
+    "late_delivery_alerts": ["order_id"],
+    "daily_seller_revenue": ["seller_id", "day"],
+    "review_score_by_day": ["day"],
+}
 
-    return batch
 
-
-def run_order_status_counts(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_order_status_counts(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """Running order rows per stored status."""
     counts = (
         extract_stream(spark, source, "shop_orders", max_files_per_trigger)
         .groupBy(F.col("order_status").alias("status"))
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    return _start(counts, checkpoint, "update", _keyed_upsert(spark, table_path, ["status"], lambda d: d, SMALL_KEY_BUCKETS), once)
+    return _start(counts, checkpoint, "update", _appended(changes), once)
 
 
-def run_monthly_orders(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_monthly_orders(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """Order rows per calendar month of a valid purchase time; a late row still lands in its month."""
     rows = extract_stream(spark, source, "shop_orders", max_files_per_trigger)
     counts = (
@@ -109,20 +91,20 @@ def run_monthly_orders(spark, source, checkpoint, table_path, once=True, max_fil
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    return _start(counts, checkpoint, "update", _keyed_upsert(spark, table_path, ["window_start"], lambda d: d, SMALL_KEY_BUCKETS), once)
+    return _start(counts, checkpoint, "update", _appended(changes), once)
 
 
-def run_payment_totals(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_payment_totals(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """Running payment rows and exact value per payment type."""
     totals = (
         extract_stream(spark, source, "order_payments", max_files_per_trigger)
         .groupBy("payment_type")
         .agg(F.count(F.lit(1)).alias("payment_count"), result_money(F.sum("payment_value")).alias("revenue"))
     )
-    return _start(totals, checkpoint, "update", _keyed_upsert(spark, table_path, ["payment_type"], lambda d: d, SMALL_KEY_BUCKETS), once)
+    return _start(totals, checkpoint, "update", _appended(changes), once)
 
 
-def run_late_delivery_alerts(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
+def run_late_delivery_alerts(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """One alert row per order with a delivered row whose delivery text is after its estimate text.
 
     The alert keeps the triggering row with the greatest delivery, then
@@ -146,10 +128,10 @@ def run_late_delivery_alerts(spark, source, checkpoint, table_path, once=True, m
             "alert_count",
         )
 
-    return _start(alerts, checkpoint, "update", _keyed_upsert(spark, table_path, ["order_id"], finish, buckets), once)
+    return _start(alerts, checkpoint, "update", _appended(changes, finish), once)
 
 
-def run_daily_seller_revenue(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
+def run_daily_seller_revenue(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """Lines and item value per seller and day of the shipping deadline, each line once.
 
     Repeated lines are dropped by the stream's deduplication state on
@@ -162,10 +144,10 @@ def run_daily_seller_revenue(spark, source, checkpoint, table_path, once=True, m
         .groupBy("seller_id", "day")
         .agg(F.count(F.lit(1)).alias("line_count"), result_money(F.sum("price")).alias("items_value"))
     )
-    return _start(daily, checkpoint, "update", _keyed_upsert(spark, table_path, ["seller_id", "day"], lambda d: d, buckets), once)
+    return _start(daily, checkpoint, "update", _appended(changes), once)
 
 
-def run_review_score_by_day(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None):
+def run_review_score_by_day(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """Reviews and mean score per review creation day; state keeps exact sums, the table the rounded mean."""
     reviews = extract_stream(spark, source, "order_reviews", max_files_per_trigger)
     daily = (
@@ -178,38 +160,31 @@ def run_review_score_by_day(spark, source, checkpoint, table_path, once=True, ma
     def finish(d: DataFrame) -> DataFrame:
         return d.select("day", "review_count", exact_mean(F.col("_s"), F.col("_n")).alias("avg_score"))
 
-    return _start(daily, checkpoint, "update", _keyed_upsert(spark, table_path, ["day"], finish, SMALL_KEY_BUCKETS), once)
+    return _start(daily, checkpoint, "update", _appended(changes, finish), once)
 
 
-def run_order_current_state(spark, source, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
+def run_order_current_state(spark, source, checkpoint, changes, once=True, max_files_per_trigger=None):
     """One current row per order as versions arrive; an older version never replaces a newer one.
 
-    Each micro-batch is merged with the previous snapshot by the same rule as
-    the batch snapshot, which is order-independent, so arrival order and
-    batch sizes do not change the table.
+    The rule is the same as for a whole extract and doesn't depend on order, so the
+    versions that win their micro-batch are kept and compared when the table is read.
     """
-    table = SnapshotTable(spark, table_path, ["order_id"], buckets)
     rows = extract_stream(spark, source, "shop_orders", max_files_per_trigger)
+    return _start(rows, checkpoint, "append", _appended(changes, latest_order_versions), once)
 
-    def batch(updates: DataFrame, batch_id: int) -> None:
-        table.upsert(updates, latest_order_versions, version=batch_id + 1)
-
-    return _start(rows, checkpoint, "append", batch, once)
 
-
-def _one_case(rows: DataFrame) -> DataFrame:
+def current_cases(rows: DataFrame) -> DataFrame:
     """Cases merged per review and order: the least score, late if any row says so."""
     return rows.groupBy("review_id", "order_id").agg(F.min("lowest_score").alias("lowest_score"), F.max("is_late").alias("is_late"))
 
 
-def run_low_review_cases(spark, reviews, orders, checkpoint, table_path, once=True, max_files_per_trigger=None, buckets=None):
+def run_low_review_cases(spark, reviews, orders, checkpoint, changes, once=True, max_files_per_trigger=None):
     """One case per review of two stars or less and its order, whichever of the two arrives first.
 
     The streams are joined without a time limit, so both sides stay in the
     state store: a review waits for its order however long.  Merging a case
     again changes nothing, so repeated rows and replayed batches are harmless.
     """
-    table = SnapshotTable(spark, table_path, ["review_id", "order_id"], buckets)
     low = (
         extract_stream(spark, reviews, "order_reviews", max_files_per_trigger)
         .where(F.col("review_score") <= 2)
@@ -221,17 +196,7 @@ def run_low_review_cases(spark, reviews, orders, checkpoint, table_path, once=Tr
         "order_id", F.coalesce(late, F.lit(False)).alias("is_late")
     )
 
-    def batch(updates: DataFrame, batch_id: int) -> None:
-        # Kept because a commit reads its batch twice; counted first so that the join's state
-        # moves on in every partition even if the batch was committed before a restart.
-        cases = _one_case(updates).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cases.count()
-            table.upsert(cases, _one_case, version=batch_id + 1)
-        finally:
-            cases.unpersist()
-
-    return _start(low.join(known, "order_id").select("review_id", "order_id", "lowest_score", "is_late"), checkpoint, "append", batch, once)
+    return _start(low.join(known, "order_id").select("review_id", "order_id", "lowest_score", "is_late"), checkpoint, "append", _appended(changes, current_cases), once)
 
 
 def run_orders_incremental_load(spark, source, table_path, checkpoint, once=True, max_files_per_trigger=None):
@@ -248,49 +213,45 @@ def run_orders_incremental_load(spark, source, table_path, checkpoint, once=True
     return writer.start(table_path)
 
 
-def _run_to_completion(spark: SparkSession, name: str, root: str, table: str, start) -> DataFrame:
+def _all_changes(spark: SparkSession, name: str, root: str, table: str, start) -> DataFrame:
+    """What a stream over the whole extract ``table`` wrote."""
     folder = run_folder(spark, name)
-    query = start(spark, f"{root.rstrip('/')}/{table}.parquet", f"{folder}/checkpoint", f"{folder}/table")
-    query.awaitTermination()
-    result = SnapshotTable(spark, f"{folder}/table").read()
-    if result is None:
-        raise RuntimeError(f"{name}: the stream committed no batch")
-    return result
+    start(spark, f"{root.rstrip('/')}/{table}.parquet", f"{folder}/checkpoint", f"{folder}/changes").awaitTermination()
+    return spark.read.parquet(f"{folder}/changes")
 
 
 def streaming_order_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "order-status-counts", root, "shop_orders", run_order_status_counts)
+    return newest_rows(_all_changes(spark, "order-status-counts", root, "shop_orders", run_order_status_counts), RESULT_KEYS["order_status_counts"])
 
 
 def streaming_monthly_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "monthly-orders", root, "shop_orders", run_monthly_orders)
+    return newest_rows(_all_changes(spark, "monthly-orders", root, "shop_orders", run_monthly_orders), RESULT_KEYS["monthly_orders"])
 
 
 def streaming_payment_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "payment-totals", root, "order_payments", run_payment_totals)
+    return newest_rows(_all_changes(spark, "payment-totals", root, "order_payments", run_payment_totals), RESULT_KEYS["payment_totals"])
 
 
 def streaming_late_delivery_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "late-delivery-alerts", root, "shop_orders", run_late_delivery_alerts)
+    return newest_rows(_all_changes(spark, "late-delivery-alerts", root, "shop_orders", run_late_delivery_alerts), RESULT_KEYS["late_delivery_alerts"])
 
 
 def streaming_daily_seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "daily-seller-revenue", root, "order_items", run_daily_seller_revenue)
+    return newest_rows(_all_changes(spark, "daily-seller-revenue", root, "order_items", run_daily_seller_revenue), RESULT_KEYS["daily_seller_revenue"])
 
 
 def streaming_review_score_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "review-score-by-day", root, "order_reviews", run_review_score_by_day)
+    return newest_rows(_all_changes(spark, "review-score-by-day", root, "order_reviews", run_review_score_by_day), RESULT_KEYS["review_score_by_day"])
 
 
 def streaming_order_current_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run_to_completion(spark, "order-current-state", root, "shop_orders", run_order_current_state)
+    return latest_order_versions(_all_changes(spark, "order-current-state", root, "shop_orders", run_order_current_state))
 
 
 def streaming_low_review_cases_job(spark: SparkSession, root: str) -> DataFrame:
     orders = f"{root.rstrip('/')}/shop_orders.parquet"
-    start = lambda session, reviews, checkpoint, table: run_low_review_cases(session, reviews, orders, checkpoint, table)
-    result = _run_to_completion(spark, "low-review-cases", root, "order_reviews", start)
-    return result.select("review_id", "order_id", "lowest_score", "is_late")
+    start = lambda session, reviews, checkpoint, changes: run_low_review_cases(session, reviews, orders, checkpoint, changes)
+    return current_cases(_all_changes(spark, "low-review-cases", root, "order_reviews", start))
 
 
 def orders_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:

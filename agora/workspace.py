@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -53,7 +52,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or manifest), replacing it."""
+    """Write a small text file (such as a manifest), replacing it."""
     fs, hpath = _fs_and_path(spark, path)
     out = fs.create(hpath, True)
     try:
@@ -62,22 +61,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file that appears whole or not at all; raises FileExistsError if ``path`` exists."""
-    part = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
-    write_text(spark, part, text)
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (part, path))
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    no_overwriting = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-    try:
-        files.rename(source, target, no_overwriting)
-    except Py4JJavaError as error:
-        if path_exists(spark, path):
-            raise FileExistsError(path) from error
-        raise
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

@@ -10,7 +10,6 @@ import pytest
 
 from agora.plans import campaigns, geography, reconciliation
 from agora.plans.sql import reference_sql
-from agora.sources.curated import SnapshotTable
 from agora.sources.tables import read_table
 from agora.streaming import jobs
 from tests.fixtures import frame
@@ -86,5 +85,5 @@ def test_low_reviews_wait_for_their_orders(spark, data_dir, scratch_dir):
     _land(reviews[2:], at("reviews"))
     run()
     run()
-    got = SnapshotTable(spark, at("cases")).read().select("review_id", "order_id", "lowest_score", "is_late").collect()
+    got = jobs.current_cases(spark.read.parquet(at("cases"))).collect()
     assert_same_rows(got, duckdb_rows(root, reference_sql("streaming_low_review_cases")))

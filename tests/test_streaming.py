@@ -6,9 +6,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from agora.operators.versions import latest_order_versions
+from agora.plans.orders import upsert_latest_orders
+from agora.plans.reviews import latest_reviews, upsert_latest_reviews
 from agora.plans.sql import reference_sql
-from agora.sources.curated import SnapshotTable
+from agora.sources.changes import newest_rows
 from agora.sources.tables import read_table
 from agora.streaming import jobs, timeouts
 from tests.fixtures import frame
@@ -25,6 +29,12 @@ STREAMS = {
 }
 
 
+def _current(spark, name, changes):
+    keys = jobs.RESULT_KEYS.get(name.removeprefix("streaming_"))
+    rows = spark.read.parquet(changes)
+    return newest_rows(rows, keys) if keys else latest_order_versions(rows)
+
+
 def _arrival_files(spark, root, table, scratch, parts=6):
     """The table split into ``parts`` files, newest rows first, so early rows arrive late."""
     staging = os.path.join(scratch, "staging", table)
@@ -52,7 +62,7 @@ def test_stream_with_restart_matches_batch(spark, data_dir, scratch_dir, name):
     _land(files[2:], landing)
     run(spark, landing, checkpoint, result, max_files_per_trigger=2).awaitTermination()
     run(spark, landing, checkpoint, result).awaitTermination()
-    got = SnapshotTable(spark, result).read().collect()
+    got = _current(spark, name, result).collect()
     assert_same_rows(got, duckdb_rows(root, reference_sql(name)))
 
 
@@ -71,7 +81,7 @@ def test_incremental_load_keeps_each_distinct_row_once(spark, data_dir, scratch_
 
 
 @pytest.mark.parametrize("name", ["streaming_order_status_counts", "streaming_order_current_state"])
-def test_replayed_batch_after_published_snapshot(spark, data_dir, scratch_dir, name):
+def test_replayed_batch_changes_nothing(spark, data_dir, scratch_dir, name):
     table, run = STREAMS[name]
     root = f"{data_dir}/odd"
     files = _arrival_files(spark, root, table, scratch_dir)
@@ -80,18 +90,18 @@ def test_replayed_batch_after_published_snapshot(spark, data_dir, scratch_dir, n
     result = os.path.join(scratch_dir, "result")
     _land(files, landing)
     run(spark, landing, checkpoint, result, max_files_per_trigger=2).awaitTermination()
-    # Forget the last batch's commit, as if the run stopped after the snapshot
-    # was published but before the stream recorded the batch as done.
+    # Forget the last batch's commit, as if the run stopped after its rows
+    # were written but before the stream recorded the batch as done.
     commits = os.path.join(checkpoint, "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     os.remove(os.path.join(commits, str(last)))
     checksum = os.path.join(commits, f".{last}.crc")
     if os.path.exists(checksum):
         os.remove(checksum)
-    before = SnapshotTable(spark, result).versions()
+    before = spark.read.parquet(result).count()
     run(spark, landing, checkpoint, result, max_files_per_trigger=2).awaitTermination()
-    assert SnapshotTable(spark, result).versions() == before
-    got = SnapshotTable(spark, result).read().collect()
+    assert spark.read.parquet(result).count() > before
+    got = _current(spark, name, result).collect()
     assert_same_rows(got, duckdb_rows(root, reference_sql(name)))
 
 
@@ -122,3 +132,20 @@ def test_silent_orders_are_alerted_and_alerts_withdrawn(spark, scratch_dir):
         told = timeouts.current_alerts(spark.read.schema(timeouts._CHANGES).parquet(changes)).collect()
         seen.append(sorted((r.order_id, r.stage, str(r.deadline), r.ended_at and str(r.ended_at)) for r in told))
     assert seen == [[], [(1, "approval", at(8), None)], [], []]
+
+
+def test_orders_merge_in_any_batches(spark, data_dir, scratch_dir):
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    table = None
+    for k, remainder in enumerate((1, 0, 2, 0)):  # the last batch comes twice
+        table = upsert_latest_orders(orders.where(F.xxhash64("customer_id", "order_status") % 3 == F.lit(remainder)), f"{scratch_dir}/{k}", table)
+    rest = upsert_latest_orders(orders, f"{scratch_dir}/all", table)
+    assert_same_rows(rest.collect(), latest_order_versions(orders).collect())
+
+
+def test_reviews_merge_in_any_batches(spark, data_dir, scratch_dir):
+    reviews = read_table(spark, f"{data_dir}/odd", "order_reviews")
+    table = None
+    for k, part in enumerate((2, 0, 1, 0)):
+        table = upsert_latest_reviews(reviews.where(F.pmod(F.xxhash64("review_answer_timestamp"), F.lit(3)) == part), f"{scratch_dir}/{k}", table)
+    assert_same_rows(table.collect(), latest_reviews(reviews).collect())
