@@ -114,7 +114,7 @@ class BlockLabeller:
             slopes["x" + way], slopes["h" + way] = dx, dh_weights
         return slopes
 
-    def train(self, pages: list[np.ndarray], wanted: list[np.ndarray], steps: int = 400, batch: int = 24, seed: int = 0) -> None:
+    def train(self, pages: list[np.ndarray], wanted: list[np.ndarray], steps: int = 900, batch: int = 24, seed: int = 0) -> None:
         """Fit to pages with a 0 or 1 for each block; the same input gives the same weights."""
         rng, mean, square = np.random.default_rng(seed), {}, {}
         for step in range(1, steps + 1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -27,6 +28,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
 
+#: Names in a block's path at most, those nearest to it.
+NEAREST = 40
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]  # tag names and words of class, id and role, from the outside in
     text: str
@@ -34,9 +39,15 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, character references decoded and white space runs made one space."""
+    """The page's blocks in order, character references decoded and white space runs made one space.
+
+    Time grows in proportion to the page, however broken it is: behind the last
+    ``>`` no tag can end, so all of it is text, and an end tag without an open
+    element isn't looked for.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = 0
 
@@ -48,13 +59,18 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    last = page.rfind(">")
     for token in _TOKEN.finditer(page):
         text = token["text"]
+        unfinished = text == "<" and token.start() > last
         if text is not None:
+            text = page[token.start() :] if unfinished else text
             text = unescape(text) if "&" in text else text
             parts.append(text)
             if links:
                 linked += len(text)
+            if unfinished:
+                break
             continue
         tag = token["tag"]
         if tag is None:
@@ -70,15 +86,16 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         if closes:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                while (ended := stack.pop()[0]) != tag:
+                    opened[ended] -= 1
+                opened[tag] -= 1
             continue
         if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in SIBLINGS):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
+        opened[tag] += 1
         attributes = token["attributes"]
         names = _WORD.findall(" ".join("".join(x) for x in _NAMES.findall(attributes)).lower()) if "=" in attributes else []
-        stack.append((tag, (*(stack[-1][1] if stack else ()), tag, *("." + n for n in names))))
+        stack.append((tag, (*(stack[-1][1] if stack else ()), tag, *("." + n for n in names))[-NEAREST:]))
     end_block()
     return blocks

@@ -5,36 +5,29 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agora.llm.block_labeller import BlockLabeller, block_vector
 from agora.llm.corpus import read_corpus
 from agora.llm.html_blocks import leaf_blocks
-from agora.llm.page_layouts import made_page
+from agora.llm.page_layouts import made_page, made_words
 
-#: Pages whose words fill the layouts that the labeller is trained on, at most, and words taken from them.
-WORD_PAGES, TRAINING_WORDS = 100, 20_000
-LAYOUTS = 800
+#: Made-up pages that the labeller is trained on.
+LAYOUTS = 1200
 #: Pages labelled together.
 TOGETHER = 256
 
 
-def trained_labeller(words: list[str], layouts: int = LAYOUTS) -> BlockLabeller:
-    """A labeller trained on made-up layouts filled with ``words``."""
+def trained_labeller(layouts: int = LAYOUTS) -> BlockLabeller:
+    """A labeller trained on made-up layouts alone: the same for every corpus."""
     rng = np.random.default_rng(7)
-    made = [made_page(rng, words or ["text"]) for _ in range(layouts)]
+    words = made_words(rng)
+    made = [made_page(rng, words) for _ in range(layouts)]
     pages = [np.array([block_vector(b) for b in leaf_blocks(html)]) for html, _ in made]
     labeller = BlockLabeller()
     labeller.train(pages, [np.array(labels, np.float32) for _, labels in made])
     return labeller
 
 
-def corpus_words(pages: DataFrame) -> list[str]:
-    """Words of a few pages: those with the smallest hashes of their html."""
-    some = pages.where("html is not null").select(F.substring("html", 1, 50_000).alias("html")).orderBy(F.xxhash64("html")).limit(WORD_PAGES).collect()
-    return [w for r in some for b in leaf_blocks(r["html"]) for w in b.text.split()][:TRAINING_WORDS]
-
-
 def main_texts(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row of ``pages``; a null html, or one without main text, gives an empty text."""
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
@@ -55,5 +48,4 @@ def main_texts(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
 def main_texts_job(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
-    pages = read_corpus(spark, root, "pages")
-    return main_texts(pages, trained_labeller(corpus_words(pages)))
+    return main_texts(read_corpus(spark, root, "pages"), trained_labeller())

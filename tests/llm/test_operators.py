@@ -243,5 +243,6 @@ def test_pseudonymised_and_main_texts(spark, docs, empty):
     assert pseudonyms.pseudonymised_texts(empty, b"x").count() == 0
     page = "<nav><a href='/'>home</a></nav><article><h1>T</h1><p>Some  text.</p></article><footer>c</footer>"
     pages = spark.createDataFrame([(1, "u", page), (1, "u", page), (2, None, None), (None, "u", "")], "page_id long, url string, html string")
-    out = main_text.main_texts(pages, main_text.trained_labeller(WORDS)).collect()
+    out = main_text.main_texts(pages, main_text.trained_labeller()).collect()
     assert Counter((r.page_id, r.text, r.n_chars) for r in out) == Counter([(1, "T Some text.", 12)] * 2 + [(2, "", 0), (None, "", 0)])
+    assert main_text.main_texts(pages.limit(0), main_text.trained_labeller(50)).count() == 0

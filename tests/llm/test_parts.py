@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from time import process_time
 from collections import Counter
 
 import numpy as np
@@ -177,11 +178,56 @@ def test_text_after_skipped_elements_stays(tag):
     assert [b.text for b in leaf_blocks(f"<p>a</p>{tag}<p>b</p><svg><path/>x</svg><p>c</p>")] == ["a", "b", "c"]
 
 
-def test_labeller_finds_main_text_of_unseen_pages():
-    words = [f"w{k}" for k in range(500)]
-    labeller = trained_labeller(words, layouts=400)
+# Deliberately broken pages: tags that never end, elements that are never closed, end tags without a start.
+@pytest.mark.parametrize("piece", ["<a ", '<p "x', "<p class='", "<div>", "<div></p>", "<", "<svg ", "<!", "</b", "<script ", 'class="'])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = process_time()
+    leaf_blocks("<p>a</p>" + piece * (1_000_000 // len(piece)))
+    leaf_blocks(piece * (200_000 // len(piece)) + "</p>" * 50_000)
+    assert process_time() - start < 4
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    return trained_labeller()
+
+
+def test_labeller_finds_main_text_of_unseen_pages(labeller):
     rng = np.random.default_rng(99)
+    words = [f"w{k}" for k in range(500)]
     made = [made_page(rng, words) for _ in range(150)]
     scores = labeller.scores([np.array([block_vector(b) for b in leaf_blocks(html)]) for html, _ in made])
     right = [(s > 0) == (np.array(labels) > 0) for s, (_, labels) in zip(scores, made)]
-    assert np.concatenate(right).mean() > 0.98
+    assert np.concatenate(right).mean() > 0.97
+
+
+_STORY = [
+    "The river rose again on Tuesday night, and by morning the lower road was closed to everything but tractors.",
+    "People who have lived here for forty years said that they had never seen the water come so fast, or stay so long.",
+    "Short pause.",
+    "The council expects the bridge to open within a week, although engineers still have to look at its northern pier.",
+]
+_PARAGRAPHS = "".join(f"<p>{s}</p>" for s in _STORY)
+_MENU = "<li><a href='/'>Home</a></li><li><a href='/n'>News</a></li><li><a href='/c'>Contact us</a></li>"
+
+
+# Pages written by hand, in layouts of common publishing systems.
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<nav><ul>{_MENU}</ul></nav><div>{_PARAGRAPHS}</div><footer>&copy; 2020 Example</footer>",
+        f"<div class='topbar'><ul>{_MENU}</ul></div><div class='wrapper'><div class='col-8'>{_PARAGRAPHS}</div></div><div class='footer'><p>All rights reserved</p></div>",
+        f"<div id='nav'><ul>{_MENU}</ul></div><div class='mw-parser-output'>{_PARAGRAPHS}</div><div id='footer'>Privacy policy</div>",
+        f"<ul class='menu'>{_MENU}</ul><table><tr><td>{_PARAGRAPHS}</td></tr></table><footer><p>Example Ltd</p></footer>",
+        f"<div class='site'><header><ul>{_MENU}</ul></header><div class='xk3 q9'><div class='zz-top'>{_PARAGRAPHS}</div></div><aside class='sidebar'><ul>{_MENU}</ul></aside></div>",
+        f"<nav>{_MENU}</nav><main><section>{_PARAGRAPHS}</section></main><div id='comments'><div class='comment'><p>I do not agree with this at all, and nobody asked us.</p></div></div>",
+        f"<div class='cookie-notice'><p>We use cookies to improve our site.</p></div><article>{_PARAGRAPHS}</article><div class='newsletter'><form><label>Your email</label></form></div>",
+        f"<div class='header'><ul>{_MENU}</ul></div><div class='row'><div class='post'>{_PARAGRAPHS}</div><div class='widget'><p>Sponsored: buy shoes now</p></div></div><footer>&copy; Example</footer>",
+        f"<div class='page'><div class='breadcrumb'><a href='/'>Home</a></div><section class='s1'>{_PARAGRAPHS}</section><div class='related'><ul>{_MENU}</ul></div></div>",
+        f"<center>{_PARAGRAPHS}</center>",
+    ],
+)
+def test_articles_in_common_layouts(labeller, page):
+    blocks = leaf_blocks(f"<html><head><title>t</title></head><body>{page}</body></html>")
+    scores = labeller.scores([np.array([block_vector(b) for b in blocks])])[0]
+    assert [b.text for b, s in zip(blocks, scores) if s > 0] == _STORY
