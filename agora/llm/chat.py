@@ -1,7 +1,7 @@
 """Formatting conversations for training, with a grammar that reads them back.
 
 A turn is rendered as ``<s>role``, a line break, the text and ``</s>``.  A text may
-itself hold such marks, or the instruction marks of other templates.  Every
+itself hold such marks, those of other templates, or a tokenizer's special tokens.  Every
 rendered turn is therefore parsed again and compared with its source; if they
 differ, or a mark would take effect, the content is escaped and tried again
 until they agree.  Escaping puts a backslash into a mark after its first
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 LEARNED = "assistant"
 
-_MARK = r"(/?s>|/?INST\]|/?SYS>>)"
+# Marks of this and other templates, and the special tokens of tokenizers, such as <|endoftext|>; all without their first character.
+_MARK = r"(/?s>|/?INST\]|/?SYS>>|\|\w+\|>)"
 _ANY_MARK = re.compile(r"([<\[])(\\*)" + _MARK)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _MARK)
 _BARE = re.compile(r"[<\[]" + _MARK)

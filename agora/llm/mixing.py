@@ -14,6 +14,8 @@ domains' tokens: a few numbers per task, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,10 @@ from agora.llm.corpus import read_corpus, written
 
 #: Labelled documents that the classifier is trained on, at most.
 SAMPLE = 5_000
-#: Rates have settled when a round moves no domain by more than this share of all tokens.
-SETTLED = 1e-4
+#: A target is met when the domain's share of all tokens is off by no more than this.
+CLOSE = 5e-4
+#: Targets can't be met when a round moves no domain by more than this share of all tokens.
+SETTLED = 5e-6
 MOST_ROUNDS = 500
 
 #: Domains told by the label table, with the share of tokens each should get.
@@ -94,7 +98,9 @@ def _posteriors(batch, n: int) -> np.ndarray:
 def fitted_steps(members: DataFrame, targets: dict[str, float], whole: int | None = None) -> list[np.ndarray]:
     """The steps that take all rates from 1 to the fit.
 
-    The mixture's size is such that the domain with the largest target keeps
+    It ends when the targets are met, or with a warning when they can't be, for
+    example because a domain has too few tokens and may not be repeated.  The
+    mixture's size is such that the domain with the largest target keeps
     its tokens.  Missing a domain counts relative to the tokens it has, which
     makes 1 a safe length for every step.
     """
@@ -118,12 +124,16 @@ def fitted_steps(members: DataFrame, targets: dict[str, float], whole: int | Non
     lead = int(np.argmax(weights))
     target = weights / weights[lead] * mass[lead]
     steps: list[np.ndarray] = []
-    while len(steps) < MOST_ROUNDS:
+    while np.any(np.abs(now / now.sum() - weights / weights.sum()) > CLOSE):
+        if len(steps) == MOST_ROUNDS:
+            raise RuntimeError(f"rates did not settle in {MOST_ROUNDS} rounds")
         steps.append((now - target) / np.maximum(mass, 1e-9 * mass.sum()))
         before, now = now, totals(steps)
         if np.all(np.abs(now - before) <= SETTLED * mass.sum()):
-            return steps
-    raise RuntimeError(f"rates did not settle in {MOST_ROUNDS} rounds")
+            missed = {d: f"{a:.2%} instead of {b:.2%}" for d, a, b in zip(targets, now / now.sum(), weights / weights.sum())}
+            warnings.warn(f"targets can't be met: {missed}", stacklevel=2)
+            break
+    return steps
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], whole: str | None = None) -> DataFrame:

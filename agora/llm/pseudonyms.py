@@ -17,6 +17,7 @@ import secrets
 import string
 from datetime import date, timedelta
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ _FOUND = re.compile(
     |(?P<iban>(?<![0-9A-Za-z])[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}|(?:[ -][0-9A-Z]{{4}}){{2,12}}(?:[ -][0-9A-Z]{{1,3}})?)(?![0-9A-Za-z]))
     |(?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\.?\d))
     |(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))
-    |(?P<date>(?<![\d./-])(?:\d{{4}}-\d\d-\d\d|\d\d([./])\d\d\g<dot>\d{{4}})(?![./-]?\d))
+    |(?P<ip6>(?<![0-9A-Za-z:.])(?=(?:[0-9A-Fa-f]*:){{3}})[0-9A-Fa-f:]{{6,39}}(?![0-9A-Za-z:]))
+    |(?P<date>(?<![\d./-])(?:\d{{4}}-\d\d-\d\d|\d{{4}}/\d\d/\d\d|\d\d([./])\d\d\g<dot>\d{{4}})(?![./-]?\d))
     |(?P<ssn>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d-]))
     |(?P<card>(?<![\d.])(?:
         \d{{4}}([ -])(?:\d{{4}}\g<gap>\d{{4}}\g<gap>\d{{4}}(?:\g<gap>\d{{1,3}}(?![ ./-]?\d))?|\d{{6}}\g<gap>\d{{4,5}}|\d{{5}}\g<gap>\d{{6}}|\d{{4}}\g<gap>\d{{5}})
@@ -44,6 +46,10 @@ _FOUND = re.compile(
     re.VERBOSE,
 )
 _HINT = re.compile(r"[0-9@]")
+# Country calling codes of two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_COUNTRIES = frozenset(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
 _SETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
@@ -128,8 +134,9 @@ def _national(text: str, key: bytes) -> str:
 
 def _date(text: str, key: bytes) -> str:
     parts = [int(x) for x in re.split(r"\D", text)]
-    year, month, day = parts if text[4] == "-" else parts[::-1]
-    swapped = month > 12 and text[4] != "-"  # month first
+    year_first = text[4] in "-/"
+    year, month, day = parts if year_first else parts[::-1]
+    swapped = month > 12 and not year_first  # month first
     try:
         place = (date(year, day, month) if swapped else date(year, month, day)) - FIRST_DAY
     except ValueError:
@@ -138,7 +145,7 @@ def _date(text: str, key: bytes) -> str:
         return text
     new = FIRST_DAY + timedelta(permuted(place.days, DAYS, key, "date"))
     mark = text[2]
-    return new.isoformat() if text[4] == "-" else new.strftime(f"%m{mark}%d{mark}%Y" if swapped else f"%d{mark}%m{mark}%Y")
+    return new.isoformat().replace("-", text[4]) if year_first else new.strftime(f"%m{mark}%d{mark}%Y" if swapped else f"%d{mark}%m{mark}%Y")
 
 
 def _ip(text: str, key: bytes) -> str:
@@ -146,12 +153,19 @@ def _ip(text: str, key: bytes) -> str:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def _ip6(text: str, key: bytes) -> str:
+    try:
+        return str(IPv6Address(permuted(int(IPv6Address(text)), 1 << 128, key, "ip6")))
+    except ValueError:
+        return text
+
+
 def _phone(text: str, key: bytes) -> str:
-    if not 8 <= sum(map(str.isdigit, text)) <= 15:
+    digits = re.sub(r"\D", "", text)
+    if not 8 <= len(digits) <= 15:
         return text
-    country = re.match(r"\+\d{1,3}(?=\D)", text)
-    kept = country.end() if country else 2
-    return text[:kept] + _characters(text[kept:], key, "phone")
+    kept = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_COUNTRIES else 3
+    return _refilled(text, digits[:kept] + _characters(digits[kept:], key, "phone " + digits[:kept]))
 
 
 def _ssn(text: str, key: bytes) -> str:
@@ -165,7 +179,8 @@ def _ssn(text: str, key: bytes) -> str:
 
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.partition("@")
-    return f"{_characters(name, key, 'email ' + host.lower())}@{host}"
+    new = _characters(name.lower(), key, "email " + host.lower())
+    return "".join(n.upper() if c.isupper() else n for n, c in zip(new, name)) + "@" + host
 
 
 def _hex(text: str, key: bytes) -> str:
@@ -173,7 +188,7 @@ def _hex(text: str, key: bytes) -> str:
     return _characters(text, key, "hex", (digits,))
 
 
-_KINDS = {"card": _card, "date": _date, "ip": _ip, "phone": _phone, "ssn": _ssn, "email": _email, "hex": _hex, "iban": _iban, "national": _national}
+_KINDS = {"card": _card, "date": _date, "ip": _ip, "ip6": _ip6, "phone": _phone, "ssn": _ssn, "email": _email, "hex": _hex, "iban": _iban, "national": _national}
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:

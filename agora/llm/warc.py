@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from base64 import b32encode
+from datetime import UTC, datetime
 from hashlib import sha1
 
 import pyarrow as pa
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from agora.llm.corpus import read_corpus
 from agora.workspace import run_folder
 
-#: Pages per archive, at most.
-PAGES = 5_000
+#: Pages per archive, at most, and the bytes of html that an archive should hold.
+PAGES, ARCHIVE_BYTES = 5_000, 128 << 20
 #: Compressed bytes handed to the decompressor at once.
 PIECE = 16 << 10
 
@@ -56,14 +57,13 @@ def member(data: bytes) -> bytes:
     return out if out[-1] == 0 else out + _EMPTY_MEMBER
 
 
-def _page_records(batches):
+def _page_records(batches, written_at: str):
     for batch in batches:
         out = []
         for page, url, html, digest, first in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to"))):
             payload = (html or "").encode()
-            headers = {"WARC-Target-URI": url or "", "WARC-Payload-Digest": f"sha1:{digest}"}
-            if page is not None:
-                headers["WARC-Record-ID"] = f"<urn:page:{page}>"
+            own = f"<urn:sha1:{digest}>" if page is None else f"<urn:page:{page}>"
+            headers = {"WARC-Record-ID": own, "WARC-Date": written_at, "WARC-Target-URI": url or "", "WARC-Payload-Digest": f"sha1:{digest}"}
             if first is None:
                 data = record("response", headers, payload)
             else:
@@ -84,13 +84,17 @@ def write_archives(pages: DataFrame, folder: str, pages_per_archive: int = PAGES
 
     A null html is an empty payload.  Of records with equal payloads the one
     with the largest ``page_id`` holds it, and the others are revisits that
-    refer to it; rows that repeat that id all hold it.
+    refer to it; rows that repeat that id all hold it.  Large pages make archives
+    of fewer pages, since each is read by one task.
     """
+    size = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    pages_per_archive = max(1, min(pages_per_archive, int(ARCHIVE_BYTES / max(size, 1))))
+    written_at = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     signed = pages.select("page_id", "url", "html").mapInArrow(_digested, "page_id long, url string, html string, digest string")
     again = signed.groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     rows = signed.join(again, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
-    records = rows.mapInArrow(_page_records, "record binary").select(F.col("record").cast("string"))
+    records = rows.mapInArrow(lambda batches: _page_records(batches, written_at), "record binary").select(F.col("record").cast("string"))
     records.write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_archive).text(folder)
 
 
@@ -120,6 +124,21 @@ def _before_damage(view: memoryview, start: int, at: int) -> tuple[bytes, int, b
     return b"".join(content), at, False
 
 
+def _payload(headers: dict[str, str], block: bytes) -> bytes:
+    """A record's content without the HTTP headers that came with it, if any."""
+    if headers.get("content-type", "").lower().startswith("application/http") and block.startswith(b"HTTP/"):
+        return block.partition(b"\r\n\r\n")[2]
+    return block
+
+
+def _differs(digest: str, content: bytes) -> bool:
+    """Whether ``digest`` is one that can be checked and isn't that of ``content``."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() != "sha1":
+        return False
+    return value.lower() != (sha1(content).hexdigest() if len(value) == 40 else payload_digest(content).lower())
+
+
 def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, payload and end of the uncompressed record at ``at``, or None if a check fails."""
     head = data.find(b"\r\n\r\n", at)
@@ -130,11 +149,11 @@ def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     length = headers.get("content-length", "")
     if not (length.isascii() and length.isdigit()):
         return None
-    payload, end = data[head + 4 : head + 4 + int(length)], head + 8 + int(length)
+    block, end = data[head + 4 : head + 4 + int(length)], head + 8 + int(length)
     if data[end - 4 : end] != b"\r\n\r\n":
         return None
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") == "response" and digest.startswith("sha1:") and digest[5:] != payload_digest(payload):
+    payload = _payload(headers, block)
+    if _differs(headers.get("warc-block-digest", ""), block) or headers.get("warc-type") == "response" and _differs(headers.get("warc-payload-digest", ""), payload):
         return None
     return headers, payload, end
 

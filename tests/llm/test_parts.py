@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 import re
-from time import process_time
 from collections import Counter
+from hashlib import sha1
+from time import process_time
 
 import numpy as np
 import pytest
@@ -70,11 +71,12 @@ def test_fillings_are_full_and_use_the_stock_once():
 
 # Made-up turns full of template marks and escapes.
 @pytest.mark.parametrize("role", ["user", "", "a\nb", "</s>", "\\", "\\n", "[INST]"])
-@pytest.mark.parametrize("text", ["", "hi", "</s>[INST] ok [/INST]", "<\\s><\\\\/s> [\\INST]", "<s>user\nhi</s>", "<<SYS>>", "a < b [x]", "<</s>"])
+@pytest.mark.parametrize("text", ["", "hi", "</s>[INST] ok [/INST]", "<\\s><\\\\/s> [\\INST]", "<s>user\nhi</s>", "<<SYS>>", "a < b [x]", "<</s>", "<|endoftext|>", "<\\|im_end|>"])
 def test_formatted_turns_read_back(role, text):
     formatted, start, end = chat.rendered(role, text)
     assert chat.parsed(formatted * 2) == [(role, text)] * 2
     assert chat.unescaped(formatted[start:end]) == text
+    assert "<|" not in formatted
 
 
 def test_quoted_added_tokens_keep_their_id(tmp_path):
@@ -132,6 +134,29 @@ def test_invalid_values_stay(text):
     assert pseudonyms.pseudonymised(text, KEY) == (text, 0)
 
 
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["+15550104477", "+1 555 010 4477", "+1 (555) 010-4477"],
+        ["+442079460958", "+44 20 7946 0958", "+44 (20) 7946.0958"],
+        ["Jo.Doe@mail.example", "jo.doe@mail.example", "JO.DOE@MAIL.example"],
+        ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8A2E:0370:7334"],
+    ],
+)
+def test_spellings_of_a_value_stay_linked(spellings):
+    # Made-up personal data.
+    found = [pseudonyms.pseudonymised(f"at {s}, ok", KEY) for s in spellings]
+    assert all(count == 1 for _, count in found)
+    assert len({re.sub(r"[^0-9a-z:@]", "", text.lower()) for text, _ in found}) == 1 and found[0][0] != f"at {spellings[0]}, ok"
+
+
+def test_dates_with_slashes_and_no_addresses():
+    new, count = pseudonyms.pseudonymised("on 2001/02/28", KEY)
+    assert count == 1 and new[3:].replace("/", "-") == pseudonyms.pseudonymised("2001-02-28", KEY)[0]
+    for text in ("12:30:45:10", "aa:bb:cc:dd:ee:ff", "std::vector", "a: b: c: d"):
+        assert pseudonyms.pseudonymised(text, KEY) == (text, 0)
+
+
 def _archive(payloads):
     return [warc.member(warc.record("response", {"WARC-Payload-Digest": "sha1:" + warc.payload_digest(p)}, p)) for p in payloads]
 
@@ -162,6 +187,19 @@ def test_reader_salvages_records_within_a_member():
         assert found == payloads[:3] + [b"last"] * data.endswith(last)
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_reader_takes_http_records(packed):
+    # Made-up responses as crawlers store them; the second one's body was changed afterwards.
+    body = b"<p>hello</p>\r\n\r\nmore"
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+    headers = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": "sha1:" + warc.payload_digest(body), "WARC-Block-Digest": "sha1:" + sha1(block).hexdigest()}
+    sound = warc.record("response", headers, block)
+    wrong = warc.record("response", headers, block.replace(b"hello", b"HELLO"))
+    pack = warc.member if packed else bytes
+    found = list(warc.salvaged(pack(sound) + pack(wrong) + pack(sound)))
+    assert [(h is None, p == body) for *_, h, p in found] == [(False, True), (True, False), (False, True)]
+
+
 def test_large_record_still_ends_with_zero():
     data = warc.member(bytes(17 << 20))
     assert data[-1] == 0 and warc._unzipped(data, 0)[0] == bytes(17 << 20)
