@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from agora.llm.corpus import read_corpus
 from agora.workspace import run_folder
 
-#: Pages per archive, at most, and the bytes of html that an archive should hold.
-PAGES, ARCHIVE_BYTES = 5_000, 128 << 20
+#: Pages per archive, at most.
+PAGES = 5_000
 #: Compressed bytes handed to the decompressor at once.
 PIECE = 16 << 10
 
@@ -84,11 +84,9 @@ def write_archives(pages: DataFrame, folder: str, pages_per_archive: int = PAGES
 
     A null html is an empty payload.  Of records with equal payloads the one
     with the largest ``page_id`` holds it, and the others are revisits that
-    refer to it; rows that repeat that id all hold it.  Large pages make archives
-    of fewer pages, since each is read by one task.
+    refer to it; rows that repeat that id all hold it.  Each archive is read by one
+    task, so very large pages call for fewer ``pages_per_archive``.
     """
-    size = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
-    pages_per_archive = max(1, min(pages_per_archive, int(ARCHIVE_BYTES / max(size, 1))))
     written_at = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     signed = pages.select("page_id", "url", "html").mapInArrow(_digested, "page_id long, url string, html string, digest string")
     again = signed.groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
