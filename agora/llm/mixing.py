@@ -28,8 +28,8 @@ from agora.llm.corpus import read_corpus, written
 SAMPLE = 5_000
 #: A target is met when the domain's share of all tokens is off by no more than this.
 CLOSE = 5e-4
-#: Targets can't be met when a round moves no domain by more than this share of all tokens.
-SETTLED = 5e-6
+#: Further rounds aren't worth it when one moves no domain by more than this share of all tokens.
+SETTLED = 5e-5
 MOST_ROUNDS = 500
 
 #: Domains told by the label table, with the share of tokens each should get.
@@ -98,7 +98,7 @@ def _posteriors(batch, n: int) -> np.ndarray:
 def fitted_steps(members: DataFrame, targets: dict[str, float], whole: int | None = None) -> list[np.ndarray]:
     """The steps that take all rates from 1 to the fit.
 
-    It ends when the targets are met, or with a warning when they can't be, for
+    It ends when the targets are met, or with a warning when further rounds hardly help, for
     example because a domain has too few tokens and may not be repeated.  The
     mixture's size is such that the domain with the largest target keeps
     its tokens.  Missing a domain counts relative to the tokens it has, which
@@ -131,7 +131,7 @@ def fitted_steps(members: DataFrame, targets: dict[str, float], whole: int | Non
         before, now = now, totals(steps)
         if np.all(np.abs(now - before) <= SETTLED * mass.sum()):
             missed = {d: f"{a:.2%} instead of {b:.2%}" for d, a, b in zip(targets, now / now.sum(), weights / weights.sum())}
-            warnings.warn(f"targets can't be met: {missed}", stacklevel=2)
+            warnings.warn(f"targets not met: {missed}", stacklevel=2)
             break
     return steps
 
