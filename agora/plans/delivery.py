@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.dates import later_text, parse_time, whole_days
+from agora.functions.dates import later_text, parse_time, seconds_since_1970, whole_days
 from agora.functions.numbers import exact_mean, percent_of
+from agora.operators.medians import exact_medians
 from agora.operators.shares import reviews_per_order
 from agora.operators.versions import latest_order_versions
 from agora.plans.common import is_delivered
@@ -17,6 +18,13 @@ from agora.sources.tables import Tables
 DELIVERY_BOUNDS = (7, 14, 20)
 DELIVERY_LABELS = ("01 - up to 7 days", "02 - 8 to 14 days", "03 - 15 to 20 days", "04 - over 20 days")
 
+#: The stages of a delivery, each with the columns of its start and end.
+DELIVERY_STAGES = {
+    "approval": ("order_purchase_timestamp", "order_approved_at"),
+    "handling": ("order_approved_at", "order_delivered_carrier_date"),
+    "transport": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+}
+
 
 def is_late_text() -> Column:
     """Delivery text after the estimate text; NULL when either is NULL, so '' is never late."""
@@ -163,3 +171,50 @@ def delivery_days_quantiles_by_state(orders: DataFrame, customers: DataFrame, ac
 def delivery_days_quantiles_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return delivery_days_quantiles_by_state(t.shop_orders, t.shop_customers)
+
+
+def late_delivery_causes(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The stage that delayed each late order most, against what is usual in the buyer's state.
+
+    Usual is a stage's median time over the state's punctual orders, or over all
+    punctual orders where the state has none.  ``cause`` is ``none`` if no stage
+    took longer than usual; the earlier stage wins ties.
+
+    Columns: order_id, customer_state, cause, excess_hours.
+    """
+    texts = [*(start for start, _ in DELIVERY_STAGES.values()), "order_delivered_customer_date", "order_estimated_delivery_date"]
+    homes = customers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state")
+    timed = (
+        latest_order_versions(orders)
+        .where(is_delivered())
+        .select("order_id", "customer_id", *(seconds_since_1970(parse_time(F.col(c))).alias(c) for c in texts))
+        .dropna(subset=texts)
+        .join(homes, "customer_id")
+        .select(
+            "order_id",
+            "customer_state",
+            (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
+            *((F.col(end) - F.col(start)).alias(stage) for stage, (start, end) in DELIVERY_STAGES.items()),
+        )
+    )
+    punctual = timed.where(~F.col("_late")).unpivot(["customer_state"], list(DELIVERY_STAGES), "_stage", "_seconds")
+    medians = [F.max(F.when(F.col("_stage") == stage, F.col("median"))).alias(stage) for stage in DELIVERY_STAGES]
+    anywhere = exact_medians(punctual, ["_stage"], "_seconds").agg(F.struct(*medians)).scalar()
+    by_state = (
+        exact_medians(punctual, ["customer_state", "_stage"], "_seconds")
+        .groupBy(F.col("customer_state").alias("_state"))
+        .agg(F.struct(*medians).alias("_usual"))
+    )
+    late = timed.where("_late").join(by_state, F.col("customer_state").eqNullSafe(F.col("_state")), "left")
+    usual = F.coalesce(F.col("_usual"), anywhere)
+    excess = late.select("order_id", "customer_state", *((F.col(stage) - usual[stage]).alias(stage) for stage in DELIVERY_STAGES))
+    longest = F.greatest(*DELIVERY_STAGES)
+    cause = F.when(longest <= 0, "none")
+    for stage in DELIVERY_STAGES:
+        cause = cause.when(F.col(stage) == longest, stage)
+    return excess.select("order_id", "customer_state", cause.alias("cause"), (longest / 3600).alias("excess_hours"))
+
+
+def late_delivery_causes_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return late_delivery_causes(t.shop_orders, t.shop_customers)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora.operators.breaks import level_shifts
+from agora.operators.medians import exact_medians
 from agora.operators.nearest import nearest_places
-from agora.plans import audiences, timelines
+from agora.plans import audiences, delivery, timelines
 from agora.sources.tables import Tables
 from tests.fixtures import frame
 
@@ -132,3 +133,25 @@ def test_nearest_across_the_date_line_and_poles(spark):
     assert [found[1, k] for k in (1, 2, 3)] == [10, 14, 11] and [found[2, k] for k in (1, 2)] == [12, 13] and len(found) == 9
     assert nearest_places(homes, shops.limit(2), "id", "shop", 3).count() == 6
     assert nearest_places(homes.limit(0), shops, "id", "shop", 3).count() == nearest_places(homes, shops.limit(0), "id", "shop", 3).count() == 0
+
+
+def test_medians_of_uneven_groups(spark):
+    values = {"even": [4, 1, 3, 9], "odd": [7, 7, -2], None: [5], "skewed": [1] * 50 + [8] * 50, "empty": [None]}
+    rows = spark.createDataFrame([(key, v) for key, vs in values.items() for v in vs], "key string, v long")
+    assert {r.key: r.median for r in exact_medians(rows, ["key"], "v").collect()} == {"even": 3.5, "odd": 7.0, None: 5.0, "skewed": 4.5}
+
+
+def test_cause_of_late_deliveries(spark):
+    at = lambda hour: f"2018-01-{1 + hour // 24:02d} {hour % 24:02d}:00:00"
+    # Hours of approval, handover, delivery and the estimate after the purchase.
+    hours = {1: (2, 10, 20, 90), 2: (4, 12, 22, 90), 3: (8, 21, 31, 30), 4: (3, 11, 21, 20), 5: (8, 16, 31, 30)}
+    state = {1: "SP", 2: "SP", 3: "SP", 4: "SP", 5: None}
+    orders = [
+        {"order_id": o, "customer_id": o, "order_status": "delivered", "order_purchase_timestamp": at(0), "order_approved_at": at(a), "order_delivered_carrier_date": at(h), "order_delivered_customer_date": at(d), "order_estimated_delivery_date": at(e)}
+        for o, (a, h, d, e) in hours.items()
+    ]
+    customers = frame(spark, "shop_customers", [{"customer_id": o, "customer_state": s} for o, s in state.items()])
+    found = lambda rows: {r.order_id: (r.cause, r.excess_hours) for r in delivery.late_delivery_causes(frame(spark, "shop_orders", rows), customers).collect()}
+    # Order 3 loses 5 hours in approval and 5 in handling; order 5's state has no punctual order.
+    assert found(orders) == {3: ("approval", 5.0), 4: ("none", 0.0), 5: ("approval", 5.0)}
+    assert found(orders[2:]) == {o: (None, None) for o in (3, 4, 5)} and found([]) == {}
