@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora.functions.dates import month_start, parse_time
+from agora.operators.sampling import stratified_sample
 from agora.operators.versions import distinct_payments, latest_order_versions
 from agora.plans import customers, delivery, orders, products, sales
 from agora.sources.tables import Tables
@@ -98,3 +99,19 @@ def test_stratified_sample_sizes(t):
     for status, n in sizes.items():
         k = got.get(status, 0)
         assert abs(k - 0.1 * n) <= 3 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+def test_large_stratum_is_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(8000).select("id", F.when(F.col("id") >= 8, "delivered").alias("status"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = stratified_sample(rows, "status", "id", 0.5).groupBy("status", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    delivered = [r["count"] for r in kept if r.status == "delivered"]
+    assert abs(sum(delivered) - 3996) <= 2 and max(delivered) < 2000
+    assert sum(r["count"] for r in kept if r.status is None) == 4
