@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from agora.operators import nearest
 from agora.operators.breaks import level_shifts
 from agora.operators.medians import exact_medians
 from agora.operators.nearest import nearest_places
@@ -135,6 +136,26 @@ def test_nearest_across_the_date_line_and_poles(spark):
     assert nearest_places(homes.limit(0), shops, "id", "shop", 3).count() == nearest_places(homes, shops.limit(0), "id", "shop", 3).count() == 0
 
 
+def test_crowded_places_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, km = np.random.default_rng(2), nearest.great_circle_km
+    homes, shops = rng.uniform(0, 0.4, (300, 2)), rng.uniform(0, 0.4, (2000, 2))
+    homes[0] = (30, 30)  # a remote one
+    shops[:50] = shops[0]
+    measured = spark.sparkContext.accumulator(0)
+
+    def counted(distance):
+        measured.add(1)
+        return distance
+
+    monkeypatch.setattr(nearest, "great_circle_km", lambda *place: F.udf(counted, "double")(km(*place)))
+    table = lambda places, name: spark.createDataFrame([(k, float(a), float(b)) for k, (a, b) in enumerate(places)], f"{name} long, lat double, lng double")
+    found = {(r.id, r.rank): r.shop for r in nearest_places(table(homes, "id"), table(shops, "shop"), "id", "shop", 5).collect()}
+    (lat1, lng1), (lat2, lng2) = np.radians(homes).T[:, :, None], np.radians(shops).T[:, None]
+    half = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lng2 - lng1) / 2) ** 2
+    assert found == {(k, rank + 1): shop for k, row in enumerate(np.argsort(half, axis=1, kind="stable")[:, :5].tolist()) for rank, shop in enumerate(row)}
+    assert measured.value < len(homes) * len(shops) / 4
+
+
 def test_medians_of_uneven_groups(spark):
     values = {"even": [4, 1, 3, 9], "odd": [7, 7, -2], None: [5], "skewed": [1] * 50 + [8] * 50, "empty": [None]}
     rows = spark.createDataFrame([(key, v) for key, vs in values.items() for v in vs], "key string, v long")
