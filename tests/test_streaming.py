@@ -134,6 +134,25 @@ def test_silent_orders_are_alerted_and_alerts_withdrawn(spark, scratch_dir):
     assert seen == [[], [(1, "approval", at(8), None)], [], []]
 
 
+def test_newer_rows_replace_waiting_deadlines(spark, scratch_dir):
+    # Made-up orders: 1 is canceled before its deadline, 2 stays silent, 3 moves the clock on.
+    landing, checkpoint, changes = (os.path.join(scratch_dir, n) for n in ("landing", "checkpoint", "changes"))
+    at = lambda day: f"2018-03-{day:02d} 12:00:00"
+    for arrivals in ([(1, "created", at(1)), (2, "created", at(2))], [(1, "canceled", None)], [(3, "created", at(10))]):
+        rows = [{"order_id": order_id, "order_status": status, "order_purchase_timestamp": bought} for order_id, status, bought in arrivals]
+        frame(spark, "shop_orders", rows).coalesce(1).write.mode("append").parquet(landing)
+        query = timeouts.run_stage_timeouts(spark, landing, checkpoint, changes)
+        query.awaitTermination()
+    told = lambda: sorted((r.order_id, r.change, len(r.alerts)) for r in spark.read.schema(timeouts._CHANGES).parquet(changes).collect())
+    assert told() == [(2, 1, 1)]
+    # Millions of orders need state that Spark keeps itself, without calling Python for each.
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    # A micro-batch that is repeated after a stop tells nothing twice.
+    again = spark.createDataFrame([(3, [], 0)], f"order_id long, {timeouts._ALERTS}, latest long")
+    timeouts._tell(again, 2, checkpoint, changes)
+    assert told() == [(2, 1, 1)]
+
+
 def test_orders_merge_in_any_batches(spark, data_dir, scratch_dir):
     orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
     table = None
