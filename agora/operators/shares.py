marketplace_report_run: compute steps that analyses share once a run

Symptom: the fifteen analyses each read and joined the extracts anew, 24.2 million rows read for 0.11 GB of extracts, with payments per order summed six times.
Evidence: 1479 CPU seconds a GB, 466 MB shuffled and a longest task of 14 s at 0.11 GB; the scans and sums of the same tables came back in the plan of one analysis after another.
Fix: payments, reviews, delivered rows and category lines per order, delivered orders by seller, and deliveries with their buyers are now functions that the analyses call, and the report persists them on disk until its last analysis is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1700 -> 1624 s, shuffle 4.73 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 579 -> 243 MB; at 6 GB of input CPU 6443 -> 4622 s, shuffle 28.56 -> 15.45 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 21.61 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1795 -> 1564 s, shuffle 4.61 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.56 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 575 -> 210 MB.

@@ -38,6 +38,17 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
     )
 
 
+def category_lines_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per ``order_id`` and named product ``category``: its ``lines`` and their ``price_sum``."""
+    return (
+        items.select("order_id", "product_id", "price")
+        .join(products.select("product_id", "product_category_name"), "product_id")
+        .where(F.col("product_category_name").isNotNull())
+        .groupBy("order_id", F.col("product_category_name").alias("category"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"))
+    )
+
+
 def order_rows(orders: DataFrame) -> DataFrame:
     """Per ``order_id``: how many rows of ``orders`` carry it."""
     return orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("order_rows"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from agora.functions.dates import month_start, parse_time, whole_days
 from agora.functions.numbers import exact_mean, percent_of, rounded_ratio
 from agora.functions.text import fold_text
-from agora.operators.shares import order_rows, payments_per_order, reviews_per_order, share_of_total
+from agora.operators.shares import category_lines_per_order, order_rows, payments_per_order, reviews_per_order, share_of_total
 from agora.operators.versions import distinct_lines, distinct_payments, latest_order_versions
 from agora.plans.common import result_money
-from agora.plans.delivery import is_late_text
+from agora.plans.delivery import deliveries_with_buyers, is_late_text
 from agora.sources.tables import Tables
 
 
@@ -25,13 +25,7 @@ def category_review_scores(
     row).  Reviews and order rows are reduced per order first and weighted by
     the lines.  Worst first.
     """
-    lines = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "product_category_name"), "product_id")
-        .where(F.col("product_category_name").isNotNull())
-        .groupBy("order_id", F.col("product_category_name").alias("category"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    lines = category_lines_per_order(items, products)
     joined = lines.join(reviews_per_order(reviews), "order_id").join(order_rows(orders), "order_id")
     weight = F.col("lines") * F.col("order_rows")
     grouped = joined.groupBy("category").agg(
@@ -85,10 +79,7 @@ def purchase_frequency(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Lowest frequency first.
     """
-    joined = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id", "customer_unique_id"), "customer_id"
-    )
-    per_person = joined.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("orders_per_customer"))
+    per_person = deliveries_with_buyers(orders, customers).groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("orders_per_customer"))
     grouped = per_person.groupBy("orders_per_customer").agg(F.count(F.lit(1)).alias("customer_count"))
     return grouped.select(
         "orders_per_customer", "customer_count", share_of_total("customer_count").alias("customer_pct")

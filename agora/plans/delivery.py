@@ -69,19 +69,31 @@ def late_delivery_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return late_delivery_summary(Tables(spark, root).shop_orders)
 
 
+def deliveries(orders: DataFrame) -> DataFrame:
+    """Per order row: its ids, whether it is ``delivered`` and has a delivery date, its delivery ``days`` and lateness."""
+    return orders.select(
+        "order_id",
+        "customer_id",
+        is_delivered().alias("delivered"),
+        F.col("order_delivered_customer_date").isNotNull().alias("dated"),
+        delivery_days().alias("days"),
+        is_late_text().alias("late"),
+    )
+
+
+def deliveries_with_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The :func:`deliveries`, each with the ``customer_state`` and person of its account rows."""
+    return deliveries(orders).join(customers.select("customer_id", "customer_state", "customer_unique_id"), "customer_id")
+
+
 def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: mean whole delivery days (one place) over delivered rows, and rows kept.
 
     Slowest first.
     """
-    kept = (
-        orders.where(is_delivered())
-        .select("customer_id", delivery_days().alias("_days"))
-        .where(F.col("_days").isNotNull())
-    )
-    joined = kept.join(customers.select("customer_id", "customer_state"), "customer_id")
+    joined = deliveries_with_buyers(orders, customers).where(F.col("delivered") & F.col("days").isNotNull())
     grouped = joined.groupBy(F.col("customer_state").alias("state")).agg(
-        F.sum("_days").alias("_total"), F.count(F.lit(1)).alias("order_count")
+        F.sum("days").alias("_total"), F.count(F.lit(1)).alias("order_count")
     )
     return grouped.select(
         "state", exact_mean(F.col("_total"), F.col("order_count"), digits=1).alias("avg_delivery_days"), "order_count"
@@ -104,13 +116,9 @@ def score_by_delivery_band(
     Reviews are reduced per order before the join; each delivered order row
     adds its order's review rows and score totals.  In band order.
     """
-    kept = (
-        orders.where(is_delivered())
-        .select("order_id", delivery_days().alias("_days"))
-        .where(F.col("_days").isNotNull())
-    )
+    kept = deliveries(orders).where(F.col("delivered") & F.col("days").isNotNull())
     joined = kept.join(reviews_per_order(reviews), "order_id")
-    grouped = joined.groupBy(delivery_band(F.col("_days"), bounds, labels).alias("delivery_band")).agg(
+    grouped = joined.groupBy(delivery_band(F.col("days"), bounds, labels).alias("delivery_band")).agg(
         F.sum("score_sum").alias("_score_sum"),
         F.sum("score_n").alias("_score_n"),
         F.sum("review_rows").alias("review_count"),
@@ -130,12 +138,9 @@ def late_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Highest percentage first.
     """
-    kept = orders.where(is_delivered() & F.col("order_delivered_customer_date").isNotNull()).select(
-        "customer_id", is_late_text().alias("_late")
-    )
-    joined = kept.join(customers.select("customer_id", "customer_state"), "customer_id")
+    joined = deliveries_with_buyers(orders, customers).where(F.col("delivered") & F.col("dated"))
     grouped = joined.groupBy(F.col("customer_state").alias("state")).agg(
-        F.count(F.lit(1)).alias("order_count"), F.count_if("_late").alias("late_count")
+        F.count(F.lit(1)).alias("order_count"), F.count_if("late").alias("late_count")
     )
     return grouped.select(
         "state", "order_count", "late_count", percent_of(F.col("late_count"), F.col("order_count")).alias("late_pct")

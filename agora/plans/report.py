@@ -4,8 +4,9 @@ The first start records a manifest of the input files (path, size and
 modification time); every analysis, and every restart, reads exactly those
 files, so all results describe the same snapshot and a changed file stops the
 run.  Each analysis is written to its own folder; one whose folder is
-complete (``_SUCCESS``) is not redone after a stop.  The summary counts the
-rows of the written results.
+complete (``_SUCCESS``) is not redone after a stop.  Steps that several
+analyses have in common, such as payments per order, are computed once a run.
+The summary counts the rows of the written results.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.operators.shares import category_lines_per_order, order_rows, payments_per_order, reviews_per_order
 from agora.plans import customers, delivery, sales, sellers
+from agora.plans.common import is_delivered
 from agora.sources.tables import SCHEMAS, Tables, table_path
 from agora.workspace import _fs_and_path, list_names, path_exists, read_text, run_folder, write_text
 
@@ -43,6 +47,17 @@ REPORT_ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "revenue_by_seller_state": lambda t: sellers.revenue_by_seller_state(t.order_items, t.sellers, t.order_payments, t.shop_orders),
 }
 
+# Steps that several analyses of the report have in common; later steps may build on earlier ones.
+SHARED_STEPS: tuple[Callable[[Tables], DataFrame], ...] = (
+    lambda t: payments_per_order(t.order_payments),
+    lambda t: reviews_per_order(t.order_reviews),
+    lambda t: order_rows(t.shop_orders.where(is_delivered())),
+    lambda t: category_lines_per_order(t.order_items, t.products),
+    lambda t: sellers.delivered_orders_by_seller(t.order_items, t.order_payments, t.shop_orders),
+    lambda t: delivery.deliveries(t.shop_orders),
+    lambda t: delivery.deliveries_with_buyers(t.shop_orders, t.shop_customers),
+)
+
 
 def _list_files(spark: SparkSession, path: str) -> list[dict]:
     """The data files of a table, in sub-folders too, but none that Spark takes for hidden."""
@@ -92,11 +107,17 @@ def marketplace_report_run(spark: SparkSession, root: str, out: str, only: list[
     files = snapshot_manifest(spark, root, out)
     files.update({name: [table_path(root, name)] for name in SCHEMAS if name not in files})
     tables = Tables(spark, root, files)
-    for name, analysis in REPORT_ANALYSES.items():
-        if only is not None and name not in only:
-            continue
-        if finished_folder(spark, out, name) is None:
-            analysis(tables).write.parquet(f"{out}/{name}/{uuid.uuid4().hex[:12]}")
+    # Spark puts a persisted step in place of the same step of an analysis.  Kept on disk, it takes no memory from the joins.
+    shared = [step(tables).persist(StorageLevel.DISK_ONLY) for step in SHARED_STEPS]
+    try:
+        for name, analysis in REPORT_ANALYSES.items():
+            if only is not None and name not in only:
+                continue
+            if finished_folder(spark, out, name) is None:
+                analysis(tables).write.parquet(f"{out}/{name}/{uuid.uuid4().hex[:12]}")
+    finally:
+        for step in reversed(shared):
+            step.unpersist()
     counts = [
         spark.read.parquet(finished_folder(spark, out, name)).agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"))
         for name in REPORT_ANALYSES

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from agora.functions.dates import month_start, parse_time, weekday_name, weekday_number
 from agora.functions.numbers import exact_mean
 from agora.functions.numbers import percent_of
-from agora.operators.shares import order_rows, payments_per_order, share_of_total
+from agora.operators.shares import category_lines_per_order, order_rows, payments_per_order, share_of_total
 from agora.operators.versions import current_purchases, distinct_lines, distinct_payments, latest_order_versions
 from agora.plans.common import is_delivered, result_money
+from agora.plans.delivery import deliveries_with_buyers
 from agora.sources.tables import Tables
 
 
@@ -37,10 +38,8 @@ def revenue_by_customer_state(orders: DataFrame, customers: DataFrame, payments:
     which is what joining every payment row and summing gives.  Columns: state,
     order_count, revenue, avg_order_value.  Highest revenue first.
     """
-    delivered = orders.where(is_delivered()).select("order_id", "customer_id")
-    joined = delivered.join(payments_per_order(payments), "order_id").join(
-        customers.select("customer_id", "customer_state"), "customer_id"
-    )
+    delivered = deliveries_with_buyers(orders, customers).where("delivered").select("order_id", "customer_state")
+    joined = delivered.join(payments_per_order(payments), "order_id")
     grouped = joined.groupBy(F.col("customer_state").alias("state")).agg(
         F.count_distinct("order_id").alias("order_count"), result_money(F.sum("pay_value")).alias("revenue")
     )
@@ -88,13 +87,7 @@ def top_categories_by_revenue(
     revenue, avg_item_price.  NULL revenue ranks highest; ties go to the
     smaller category.
     """
-    lines = (
-        items.select("order_id", "product_id", "price")
-        .join(products.select("product_id", "product_category_name"), "product_id")
-        .where(F.col("product_category_name").isNotNull())
-        .groupBy("order_id", F.col("product_category_name").alias("category"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"))
-    )
+    lines = category_lines_per_order(items, products)
     delivered = order_rows(orders.where(is_delivered()))
     joined = lines.join(payments_per_order(payments), "order_id").join(delivered, "order_id")
     weight = F.col("order_rows") * F.col("pay_rows")

@@ -15,6 +15,12 @@ from agora.plans.delivery import is_late_text
 from agora.sources.tables import Tables
 
 
+def delivered_orders_by_seller(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and paid, delivered order: the seller's ``lines``, the order's payments and its ``order_rows``."""
+    lines = items.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    return lines.join(payments_per_order(payments), "order_id").join(order_rows(orders.where(is_delivered())), "order_id")
+
+
 def top_sellers_with_scores(
     items: DataFrame, payments: DataFrame, orders: DataFrame, reviews: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -26,12 +32,7 @@ def top_sellers_with_scores(
     order row.  Those weights are applied to per-order totals.  NULL revenue
     ranks highest; ties go to the smaller seller id.
     """
-    lines = items.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
-    joined = (
-        lines.join(payments_per_order(payments), "order_id")
-        .join(order_rows(orders.where(is_delivered())), "order_id")
-        .join(reviews_per_order(reviews), "order_id", "left")
-    )
+    joined = delivered_orders_by_seller(items, payments, orders).join(reviews_per_order(reviews), "order_id", "left")
     rows = F.col("lines") * F.col("order_rows")
     review_factor = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
     score_weight = rows * F.col("pay_rows")
@@ -61,8 +62,7 @@ def revenue_by_seller_state(items: DataFrame, sellers: DataFrame, payments: Data
     An order's payments count once per line of the seller (and per delivered
     order row).  Highest total first.
     """
-    lines = items.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
-    joined = lines.join(payments_per_order(payments), "order_id").join(order_rows(orders.where(is_delivered())), "order_id")
+    joined = delivered_orders_by_seller(items, payments, orders)
     # Summed before it meets the sellers, so a seller with many orders brings one row to that join.
     sold = joined.groupBy("seller_id").agg(F.sum(F.col("pay_value") * (F.col("lines") * F.col("order_rows"))).alias("_sold"))
     places = sellers.groupBy("seller_id", "seller_state").agg(F.count(F.lit(1)).alias("_rows"))

@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from agora.plans.report import REPORT_ANALYSES, finished_folder, marketplace_report_run
+from agora.plans.report import REPORT_ANALYSES, SHARED_STEPS, finished_folder, marketplace_report_run
 from agora.plans.sql import reference_sql
 from agora.sources.ingest import INGESTED, ingest_marketplace_tables
+from agora.sources.tables import Tables
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -46,5 +47,16 @@ def test_report_finishes_after_a_stop(spark, data_dir, scratch_dir):
     for n, folder in done.items():
         assert finished_folder(spark, out, n) == folder and len(os.listdir(os.path.join(out, n))) == 1
     assert_same_rows(summary, duckdb_rows(root, reference_sql("marketplace_report_run")))
-    for n in ("order_status_mix", "weekday_sales"):
+    for n in names:
         assert_same_rows(spark.read.parquet(finished_folder(spark, out, n)).collect(), duckdb_rows(root, reference_sql(n)))
+
+
+def test_report_shares_steps_between_analyses(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/odd")
+    for step in SHARED_STEPS:
+        kept = step(tables).persist()
+        try:
+            plans = {n: analysis(tables)._jdf.queryExecution().withCachedData().toString() for n, analysis in REPORT_ANALYSES.items()}
+        finally:
+            kept.unpersist()
+        assert sum("InMemoryRelation" in plan for plan in plans.values()) > 1
