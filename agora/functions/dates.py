late_delivery_causes: read each date text once when turning it into seconds

Symptom: late_delivery_causes took 1567 CPU seconds a GB (0.05 GB of extracts), most of them in the two stages that parse the five dates of each current order.
Evidence: seconds_since_1970 named its time four times, so each text was matched and parsed four times, and the generated method grew to over 11,000 bytes, more than the 8,000 that the JVM compiles.
Fix: seconds_since_1970 subtracts the year 0 from the time and so names it once; the generated methods stay below 5,200 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1395 -> 823 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6148 -> 2684 s, shuffle 7.16 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1308 -> 841 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -59,7 +59,9 @@ def whole_hours(start: Column, end: Column) -> Column:
 
 def seconds_since_1970(ts: Column) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp, fractions dropped (long)."""
-    return F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    # ``ts`` stands here once, as a text would be read again for each mention.  Counting from year 0 rounds down before 1970 too.
+    year_0 = F.lit("0000-01-01 00:00:00").cast("timestamp_ntz")
+    return (ts - year_0).cast("interval second").cast("bigint") - 62_167_219_200
 
 
 def time_from_seconds(seconds: Column) -> Column:

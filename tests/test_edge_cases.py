@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from agora.functions.dates import parse_time, weekday_name, weekday_number, whole_days
+from agora.functions.dates import parse_time, seconds_since_1970, weekday_name, weekday_number, whole_days
 from agora.plans import customers, delivery, orders, sales, sellers
 from tests.fixtures import frame
 
@@ -245,3 +245,18 @@ def test_review_trend_counts_a_survey_once_per_category(spark):
     ).collect()
     month = dt.date(2018, 3, 1)
     assert [tuple(r) for r in got] == [("garden", month, 1, D("4.00")), ("toys", month, 1, D("4.00"))]
+
+
+def test_seconds_read_each_text_once(spark):
+    expected = {
+        "2018-11-04 00:30:00": 1541291400,
+        "1969-12-31 23:59:58.5": -2,
+        "0000-01-01 00:00:01": -62167219199,
+        "9999-12-31 23:59:59": 253402300799,
+        "": None,
+        None: None,
+    }
+    texts = spark.createDataFrame([(t,) for t in expected], "text string")
+    assert {r.text: r.s for r in texts.select("text", seconds_since_1970(F.col("text").try_cast("timestamp_ntz")).alias("s")).collect()} == expected
+    plan = texts.select(seconds_since_1970(parse_time(F.col("text"))).alias("s"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 1
